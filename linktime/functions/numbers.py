@@ -4,7 +4,7 @@ The functions that take many names build one SQL expression. With hundreds of co
 quicker than a call into the JVM for every node of the expression tree.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +35,23 @@ def double_array(names: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<double>)")
 
 
+def sub_array(array: str, names: Sequence[str], wanted: Iterable[str]) -> Column:
+    """The ``wanted`` entries of an array column whose entries are called ``names``."""
+    positions = {name: position for position, name in enumerate(names)}
+    return F.expr(f"array({', '.join(f'{quoted(array)}[{positions[name]}]' for name in wanted)})")
+
+
 def null_count(names: Iterable[str]) -> Column:
     """How many of the columns are null. NaN is not null."""
     return F.expr(_balanced("+", [f"int({quoted(name)} IS NULL)" for name in names]))
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns. Unlike Spark's own, it also depends on which are null."""
+    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
+    return F.expr(f"xxhash64({values})")
+
+
 def _all(test: str, names: Iterable[str]) -> Column:
     return F.expr(_balanced("AND", [test.format(quoted(name)) for name in names]))
 

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from linktime.columns import FeatureSet
 from linktime.schemas import require_columns
 
 FEATURES = "features"
@@ -40,10 +38,3 @@ def as_vectors(rows: DataFrame) -> DataFrame:
     """Turn ``features`` into a vector if they are an array, as they are in samples."""
     is_array = FEATURES in rows.columns and isinstance(rows.schema[FEATURES].dataType, ArrayType)
     return rows.withColumn(FEATURES, array_to_vector(FEATURES)) if is_array else rows
-
-
-def narrow_features(samples: DataFrame, present: FeatureSet, wanted: FeatureSet) -> DataFrame:
-    """Cut the ``features`` of samples down to a subset, keeping every sample."""
-    positions = {name: position for position, name in enumerate(present.names)}
-    picks = ", ".join(f"{FEATURES}[{positions[name]}]" for name in wanted.names)
-    return samples if wanted == present else samples.withColumn(FEATURES, F.expr(f"array({picks})"))

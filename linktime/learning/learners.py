@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.linalg import Vectors
@@ -12,11 +12,13 @@ from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from linktime.columns import LABEL, WINDOW_KEY, prediction_column
+from linktime.columns import LABEL, prediction_column
 from linktime.learning.features import FEATURES, as_vectors
 from linktime.operators.split import SEED
+from linktime.settings import cores
+from linktime.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +40,8 @@ HISTOGRAM_LEAF_ROWS = 20
 
 # Every tree level is a job in which each task sends a full set of histograms, so tasks must not be
 # too small; and a task keeps its binned rows in memory, so they must not be too large.
-_MIN_TASK_ROWS = 8_000
-_MAX_TASK_ROWS = 150_000
+_MIN_TASK_ROWS = 2_500
+_MAX_TASK_ROWS = 100_000
 
 
 def boosted_trees(
@@ -93,23 +95,37 @@ def learner_named(name: str, label: str = LABEL, seed: int = SEED, trees: int =
     raise ValueError(f"unknown learner {name!r}; choose from {', '.join(LEARNERS)}")
 
 
-def fit(learner: Learner, train: DataFrame, width: int | None = None) -> Regressor:
+def fit(
+    learner: Learner,
+    train: DataFrame,
+    width: int | None = None,
+    *,
+    add_features: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    spread_by: Sequence[str] = (),
+) -> Regressor:
     """Fit a learner to all rows of ``train``.
 
+    For a booster they are first dealt evenly to tasks, by the columns ``spread_by`` if any are
+    given. ``add_features`` is applied after that shuffle, so that wide vectors need not travel.
+
     No rows are an error, unless the ``width`` of the feature vector is given. The result is then a
     model that predicts 0, so that a job over an empty period ends with empty reports.
     """
-    label, features = learner.getLabelCol(), learner.getFeaturesCol()
-    size = train.count()
+    spark, label, features = train.sparkSession, learner.getLabelCol(), learner.getFeaturesCol()
+    rows = add_features(train)
+    size = rows.count()
     if size == 0:
         if width is None:
             raise ValueError("there are no rows to learn from")
         log.warning("there are no rows to learn %s from; the model will predict 0", label)
-        blank = [(0.0, Vectors.zeros(width))]
-        return learner.fit(train.sparkSession.createDataFrame(blank, [label, features]))
-    if isinstance(learner, GBTRegressor):
-        train = _in_fixed_order(train, size, label, features)
-    return learner.fit(as_vectors(train).select(label, features))
+        rows = spark.createDataFrame([(0.0, Vectors.zeros(width))], [label, features]).coalesce(1)
+    elif isinstance(learner, GBTRegressor):
+        # The booster pairs rows with their checkpointed residuals by position, so a partition that
+        # is rebuilt after the loss of an executor must come back in the same order.
+        placed = train.repartition(_task_count(spark, size), *spread_by)
+        rows = add_features(placed).sortWithinPartitions(*spread_by, label, features)
+    shared_folder(spark)
+    return learner.fit(as_vectors(rows).select(label, features))
 
 
 def fit_gbt(
@@ -139,18 +155,9 @@ def fit_and_score(
     return model, model.transform(as_vectors(test))
 
 
-def _in_fixed_order(train: DataFrame, size: int, label: str, features: str) -> DataFrame:
-    """Spread the rows evenly over tasks, each in an order that a recomputation repeats.
-
-    The booster pairs rows with their residuals by position, so a partition rebuilt after the loss
-    of an executor must come back as it was. Placing samples by key also makes the model
-    independent of how the input was laid out.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size / _MAX_TASK_ROWS))
-    if set(WINDOW_KEY) <= set(train.columns):
-        return train.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
-    return train.select(label, features).repartition(tasks).sortWithinPartitions(label, features)
+def _task_count(spark: SparkSession, rows: int) -> int:
+    at_once = min(cores(spark), math.ceil(rows / _MIN_TASK_ROWS))
+    return at_once * math.ceil(rows / (at_once * _MAX_TASK_ROWS))
 
 
 def _declared_width(rows: DataFrame) -> int | None:

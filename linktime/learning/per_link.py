@@ -23,7 +23,7 @@ from linktime.learning.small_booster import SmallBooster
 from linktime.operators.evaluation import top_rows
 from linktime.operators.split import SEED, training_rows
 from linktime.operators.traversals import filter_link
-from linktime.settings import MAX_LINK_SAMPLES
+from linktime.settings import MAX_LINK_SAMPLES, cores
 from linktime.sources.scratch import materialize
 
 # The booster travels with its tasks, so executors do not need this package installed.
@@ -61,7 +61,7 @@ def fit_link_models(windows: DataFrame, names: Sequence[str], seed: int = SEED)
     windows = materialize(windows.select(*_KEPT, "traffic"), "link-samples")
     sizes = windows.groupBy("link_id").count()
     large = sizes.where(F.col("count") > MAX_LINK_SAMPLES.of(spark)).select("link_id")
-    tasks = max(spark.sparkContext.defaultParallelism, windows.count() // _SAMPLES_PER_TASK)
+    tasks = max(cores(spark), windows.count() // _SAMPLES_PER_TASK)
     in_tasks = (
         windows.join(large, "link_id", "left_anti")
         .repartition(tasks, "link_id")

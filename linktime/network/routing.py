@@ -87,7 +87,7 @@ def earliest_arrivals(connections: DataFrame, origins: DataFrame, departure: flo
     """The earliest ``arrival_time`` at every ``node_id`` that can be reached from ``origins``."""
     starts = origins.select(
         F.col("node_id").cast("bigint").alias("node"), F.lit(float(departure)).alias("time")
-    )
+    ).distinct()
     with WorkFolder(connections.sparkSession, "routing") as work:
         roads = _in_regions(connections.where(F.col("closes") > departure), work)
         gates = work.save(_gates(roads, starts))
@@ -96,8 +96,8 @@ def earliest_arrivals(connections: DataFrame, origins: DataFrame, departure: flo
         )
         while pending:
             reached = _search_regions(roads, entries.where("news"))
-            entries, pending = work.save_and_count(
-                _with_earlier_entries(entries, reached, gates), where=F.col("news")
+            entries, pending = work.save_and_measure(
+                _with_earlier_entries(entries, reached, gates), F.count_if("news")
             )
         reached = _search_regions(roads, entries).select("node", "time").union(starts)
         arrivals = reached.groupBy(F.col("node").alias("node_id"))
@@ -128,7 +128,8 @@ def _gates(roads: DataFrame, starts: DataFrame) -> DataFrame:
     feeders = roads.groupBy(F.col("to_node").alias("node")).agg(
         F.min("region").alias("least"), F.max("region").alias("greatest")
     )
-    fed_from_elsewhere = (F.col("least") != F.col("region")) | (F.col("greatest") != F.col("region"))
+    region = F.col("region")
+    fed_from_elsewhere = (F.col("least") != region) | (F.col("greatest") != region)
     return (
         roads.select("region", F.col("from_node").alias("node"))
         .distinct()
@@ -140,11 +141,15 @@ def _gates(roads: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _with_earlier_entries(entries: DataFrame, reached: DataFrame, gates: DataFrame) -> DataFrame:
-    """Lower the times at the gates to those just reached, and flag the lowered ones as ``news``."""
+    """Lower the times at the gates to those just reached, and flag the ones that are ``news``.
+
+    A time that a region found for its own gate is no news to it: it has searched on from there.
+    """
+    is_own = F.col("source") == F.col("region")
     offers = (
-        reached.withColumnsRenamed({"region": "source", "time": "offer"})
+        reached.withColumnRenamed("region", "source")
         .join(gates, "node")
-        .where(F.col("source") != F.col("region"))
+        .withColumns({"offer": F.col("time"), "time": F.when(is_own, F.col("time"))})
     )
     known, offer = F.min("time"), F.min("offer")
     return (
@@ -172,22 +177,24 @@ def _region_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Dijkstra's search of one region, as a closure so that it travels with its tasks."""
 
     def search(roads: pa.Table, entries: pa.Table) -> pa.Table:
+        starts, *ways = (roads[name].to_numpy().tolist() for name in CONNECTION_COLUMNS)
         leaving = defaultdict(list)
-        for start, *way in zip(*(roads[name].to_numpy().tolist() for name in CONNECTION_COLUMNS)):
+        for start, way in zip(starts, zip(*ways, strict=True), strict=True):
             leaving[start].append(way)
 
-        queue = sorted(zip(entries["time"].to_pylist(), entries["node"].to_pylist()))
-        arrivals = {}
+        best = dict(zip(entries["node"].to_pylist(), entries["time"].to_pylist(), strict=True))
+        queue = sorted((time, node) for node, time in best.items())
         while queue:
             time, node = heapq.heappop(queue)
-            if node in arrivals:
+            if time > best[node]:
                 continue
-            arrivals[node] = time
             for end, opens, closes, cost in leaving[node]:
-                if time < closes and end not in arrivals:
-                    heapq.heappush(queue, (max(time, opens) + cost, end))
+                arrival = max(time, opens) + cost
+                if time < closes and arrival < best.get(end, math.inf):
+                    best[end] = arrival
+                    heapq.heappush(queue, (arrival, end))
 
-        region = pa.repeat(entries["region"][0], len(arrivals))
-        return pa.table({"region": region, "node": list(arrivals), "time": list(arrivals.values())})
+        region = pa.repeat(entries["region"][0], len(best))
+        return pa.table({"region": region, "node": list(best), "time": list(best.values())})
 
     return search

@@ -1,7 +1,5 @@
 """Vehicles up- and downstream of a link, for data that comes with plain enter and leave times."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +8,14 @@ from linktime.columns import DIRECTIONS, LEVELS
 from linktime.functions.clock import WINDOW_SECONDS, Duration, duration_seconds, window_number
 from linktime.functions.numbers import is_finite
 from linktime.network.levels import Neighbourhoods
-from linktime.operators.skew import lookup
 from linktime.operators.windows import in_windows
 from linktime.sources.scratch import materialize
 
 # Stays are matched to ticks through cells of 1, 16, 256, ... ticks.
 _CELL_BITS = 4
 
-_IN_REACH_BYTES = 128
+# A block is 512 ticks, which bounds the length of the arrays that are kept per block.
+_BLOCK_BITS = 9
 
 
 def neighbourhood_traffic_by_level(
@@ -35,40 +33,64 @@ def neighbourhood_traffic_by_level(
     around = Neighbourhoods.of(link_nodes, levels)
     stays = materialize(_stays(traversals, seconds), "stays")
     on_link = materialize(_vehicles_at_ticks(stays), "occupancy")
-
-    level_numbers = columns.level_numbers(levels)
-    by_level = (F.sum(F.when(F.col("level") == n, F.col("vehicles"))) for n in level_numbers)
-    in_reach = materialize(
-        on_link.join(around.ends, "link_id")
-        .groupBy("side", "gateway", "tick")
-        .agg(F.sum("vehicles").alias("vehicles"))
-        .join(around.reach, ["side", "gateway"])
-        .groupBy("side", "anchor", "tick")
-        .agg(F.array(*by_level).alias("in_reach")),
-        "vehicles-in-reach",
-    )
-
-    windows = (
+    windows = materialize(
         stays.select("link_id", "tick")
         .distinct()
-        .join(on_link, ["link_id", "tick"], "left")
+        .join(on_link.hint("merge"), ["link_id", "tick"], "left")
         .na.fill(0, "vehicles")
-        .join(around.links, "link_id")
+        .join(around.links, "link_id"),
+        "link-windows",
     )
     others = (
         F.expr(
-            f"max(coalesce(in_reach[{level - 1}], 0) - if(own_level = {level}, vehicles, 0))"
+            f"max(coalesce(level_{level}, 0) - if(own_level = {level}, vehicles, 0))"
             f" FILTER (WHERE side = {side})"
         ).alias(columns.level_column(level, "Total", "Veh", direction))
-        for (side, direction), level in product(enumerate(DIRECTIONS), level_numbers)
+        for side, direction in enumerate(DIRECTIONS)
+        for level in columns.level_numbers(levels)
     )
+    in_reach = _vehicles_in_reach(on_link, windows, around, levels)
     return (
-        lookup(windows, in_reach, ["side", "anchor", "tick"], "left", _IN_REACH_BYTES)
+        windows.join(in_reach.hint("merge"), ["side", "anchor", "tick"], "left")
         .groupBy("link_id", (F.col("tick") * seconds).alias("window_start"))
         .agg(*others)
     )
 
 
+def _vehicles_in_reach(
+    on_link: DataFrame, windows: DataFrame, around: Neighbourhoods, levels: int
+) -> DataFrame:
+    """The vehicles on each level of an anchor, at those ticks at which it has ``windows``.
+
+    Most counts are of no use to most of the dozens of anchors that they could reach. So they travel
+    as one array per block of ticks, and only those that an anchor asks for become rows again.
+    """
+    block = F.shiftright("tick", _BLOCK_BITS).alias("block")
+    offered = (
+        on_link.join(around.ends, "link_id")
+        .groupBy("side", "gateway", "tick")
+        .agg(F.sum("vehicles").alias("vehicles"))
+        .groupBy("side", "gateway", block)
+        .agg(F.collect_list(F.struct("tick", "vehicles")).alias("series"))
+        .selectExpr("side", "gateway", "block", "series.tick AS ticks", "series.vehicles AS counts")
+    )
+    asked = windows.groupBy("side", "anchor", block).agg(F.collect_set("tick").alias("asked"))
+    vehicles = F.col("counts")[F.col("index")]
+    return (
+        around.reach.join(offered.hint("merge"), ["side", "gateway"])
+        .join(asked.hint("merge"), ["side", "anchor", "block"])
+        .select("*", F.posexplode("ticks").alias("index", "tick"))
+        .where(F.array_contains("asked", F.col("tick")))
+        .groupBy("side", "anchor", "block", "tick")
+        .agg(
+            *(
+                F.sum(F.when(F.col("level") == level, vehicles)).alias(f"level_{level}")
+                for level in columns.level_numbers(levels)
+            )
+        )
+    )
+
+
 def _stays(traversals: DataFrame, seconds: int) -> DataFrame:
     """Distinct crossings, counted by link, ``tick`` of leaving and the ticks that they span."""
     return (

@@ -16,12 +16,13 @@ from linktime.functions.clock import (
     Duration,
     duration_seconds,
     hour_number,
+    window_number,
 )
 from linktime.functions.moments import correlation, variance, varies
 from linktime.functions.numbers import is_finite, zero_if_missing
 from linktime.operators.evaluation import regression_metrics, top_rows
 from linktime.operators.metadata import flow_capacity_ratios, free_flow_times
-from linktime.operators.skew import find_heavy_keys, lookup, with_running_total
+from linktime.operators.skew import lookup
 from linktime.operators.traversals import plausible, timed
 from linktime.operators.windows import window_travel_time
 
@@ -29,6 +30,8 @@ from linktime.operators.windows import window_travel_time
 CONGESTION_FACTOR = 2.0
 BOTTLENECKS = 100
 
+_SWEEP_SECONDS = 300
+
 
 def is_congested(factor: float = CONGESTION_FACTOR) -> Column:
     """The test for congestion, on rows with a ``travel_time`` and a ``free_flow_time``."""
@@ -172,30 +175,59 @@ def link_delay_curves(traversals: DataFrame) -> DataFrame:
 def link_peak_occupancy(traversals: DataFrame) -> DataFrame:
     """The most recorded vehicles on each link at one instant, beside the most it reported.
 
-    Every distinct crossing adds one vehicle as it enters and takes one away as it leaves. The
-    changes are netted per instant and then summed along the clock.
+    The changes are summed along the clock within each slot of a few minutes, so a busy link is
+    shared by hundreds of tasks. A slot's peak is then raised by the vehicles that it starts with.
     """
+    in_slot = Window.partitionBy("link_id", "slot").orderBy("time")
+    earlier_slots = (
+        Window.partitionBy("link_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried_over = F.coalesce(F.sum("change").over(earlier_slots), F.lit(0))
+    instants = (
+        _occupancy_changes(traversals)
+        .withColumn("slot", window_number("time", _SWEEP_SECONDS))
+        .withColumn("vehicles", F.sum("change").over(in_slot))
+    )
+    slots = _peaks(instants, "link_id", "slot")
+    links = _peaks(slots.withColumn("vehicles", F.col("vehicles") + carried_over), "link_id")
+    return links.select(
+        "link_id",
+        "crossing_count",
+        F.col("vehicles").alias("peak_vehicles"),
+        F.col("time").alias("peak_time"),
+        "reported_peak",
+    )
+
+
+def _occupancy_changes(traversals: DataFrame) -> DataFrame:
+    """The net ``change`` per link and instant: a distinct crossing is 1 in, and later 1 out."""
     enter, leave = F.col("enter_time"), F.col("leave_time")
-    used = traversals.where(is_finite("enter_time", "leave_time") & (enter < leave))
     reported = F.when(is_finite("vehicles_on_road"), F.col("vehicles_on_road"))
-    changes = (
-        used.groupBy("link_id", "vehicle_id", enter, leave)
+    return (
+        traversals.where(is_finite("enter_time", "leave_time") & (enter < leave))
+        .groupBy("link_id", "vehicle_id", enter, leave)
         .agg(F.max(reported).alias("reported"))
         .selectExpr("link_id", "reported", "stack(2, enter_time, 1, leave_time, -1) (time, change)")
         .groupBy("link_id", "time")
         .agg(
             F.sum("change").alias("change"),
-            F.count_if(F.col("change") > 0).alias("entries"),
-            F.max("reported").alias("reported"),
+            F.count_if(F.col("change") > 0).alias("crossing_count"),
+            F.max("reported").alias("reported_peak"),
         )
     )
-    levels = with_running_total(
-        changes, find_heavy_keys(used, ["link_id"]), ["time"], F.col("change")
-    )
-    peak = F.min(F.struct((-F.col("running_total")).alias("emptiness"), "time"))
-    return levels.groupBy("link_id").agg(
-        F.sum("entries").alias("crossing_count"),
-        F.max("running_total").alias("peak_vehicles"),
-        peak["time"].alias("peak_time"),
-        F.max("reported").alias("reported_peak"),
+
+
+def _peaks(periods: DataFrame, *keys: str) -> DataFrame:
+    """Merge periods into longer ones, keeping their most ``vehicles`` and its earliest ``time``."""
+    most = F.max("vehicles").over(Window.partitionBy(*keys))
+    return (
+        periods.withColumn("is_peak", F.col("vehicles") == most)
+        .groupBy(*keys)
+        .agg(
+            F.max("vehicles").alias("vehicles"),
+            F.min(F.when(F.col("is_peak"), F.col("time"))).alias("time"),
+            F.sum("change").alias("change"),
+            F.sum("crossing_count").alias("crossing_count"),
+            F.max("reported_peak").alias("reported_peak"),
+        )
     )

@@ -37,7 +37,7 @@ def exact_quantiles(
         return below + F.max(place - F.floor(place)) * (above - below)
 
     counts = rows.groupBy(key, value).agg(F.count("*").alias("copies"))
-    ranked = with_running_total(counts, find_heavy_keys(rows, [key]), [value], copies)
+    ranked = with_running_total(counts, [key], [value], copies, find_heavy_keys(rows, [key]))
     return ranked.groupBy(key).agg(
         F.sum(copies).alias("row_count"),
         (F.sum(copies * F.col(value)) / F.sum(copies)).alias("mean"),

@@ -1,21 +1,29 @@
 """Errors of predictions: per row, summed up, and at their extremes."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, PREDICTION, WINDOW_KEY
+from linktime.functions.draws import draw_integer
 from linktime.functions.moments import variance
 from linktime.functions.numbers import is_finite
+from linktime.operators.skew import lookup
+from linktime.sources.scratch import materialize
 
 # Lengths of the error reports.
 PREVIEW_ROWS = 50
 TOP_ROWS = 10
 
 REPORT_COLUMNS = ("link_id", LABEL, PREDICTION, "absErr", "percentErr")
+
 _TIE_BREAKERS = (*WINDOW_KEY, LABEL, PREDICTION)
+_PILES_PER_RANK = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,7 @@ def absolute_error(rows: DataFrame, label: str = LABEL, prediction: str = PREDIC
 
 
 def percent_error(rows: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
-    """Add ``percentErr``: above 0 if a positive label was under-predicted, null for a label of 0."""
+    """Add ``percentErr``: above 0 if a positive label was under-predicted, null if it is 0."""
     return rows.withColumn("percentErr", F.try_divide(100 * _miss(label, prediction), label))
 
 
@@ -106,7 +114,7 @@ def top_rows(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
-    Every task passes on only its own first ``k`` rows per group, so a large group is never gathered.
+    Every task passes on only its own first ``k`` rows per group, so no large group is gathered.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)
@@ -176,5 +184,26 @@ def extreme_errors(errors: DataFrame, k: int = TOP_ROWS, by: Sequence[str] = ())
     return top.select(*by, "list_name", "position", *ties, "absErr", "percentErr")
 
 
+def near_extremes(errors: DataFrame, by: Sequence[str], k: int = TOP_ROWS) -> DataFrame:
+    """Leave out rows that cannot be among a group's first ``k`` in any of the ``RANKINGS``.
+
+    Ranking large groups would sort all their rows. Instead the rows are dealt into piles, and the
+    ``k``-th best of the piles' best is a bar that at least ``k`` rows reach. No other row can rank.
+    """
+    ends = list(product(("absErr", "percentErr"), (True, False)))
+    bars = [f"_bar_{number}" for number in range(len(ends))]
+    bests, kth_bests, reached = [], [], []
+    for bar, (error, lowest) in zip(bars, ends, strict=True):
+        bests.append((F.min(error) if lowest else F.max(error)).alias(bar))
+        kth_bests.append(F.get(F.sort_array(F.collect_list(bar), asc=lowest), k - 1).alias(bar))
+        clears = F.col(error) <= F.col(bar) if lowest else F.col(error) >= F.col(bar)
+        reached.append(F.coalesce(clears, F.lit(True)))
+
+    pile = draw_integer(_PILES_PER_RANK * k, 0, "absErr", "percentErr")
+    group_bars = errors.groupBy(*by, pile).agg(*bests).groupBy(*by).agg(*kth_bests)
+    with_bars = lookup(errors, materialize(group_bars, "error-bars"), by, "left")
+    return with_bars.where(reduce(operator.or_, reached)).select(errors.columns)
+
+
 def _miss(label: str, prediction: str) -> Column:
     return F.col(label) - F.col(prediction)

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from linktime import columns
 from linktime.columns import DIRECTIONS, LEVEL_STATISTICS, LEVELS, MEASURES
 from linktime.functions.numbers import double_array, is_positive, quoted, zero_if_missing
+from linktime.schemas import require_columns
 
 # How far a median or mean may lie outside its minimum and maximum before it is a contradiction.
 AUDIT_TOLERANCE = 1e-6
@@ -29,6 +30,13 @@ def flow_capacity_ratios(metadata: DataFrame, levels: int = LEVELS) -> DataFrame
     return metadata.withColumns({name: ratio(level) for level, name in enumerate(names, 1)})
 
 
+def attributes_and_ratios(metadata: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """The columns that training needs, and the ratios. Raises if any of them is missing."""
+    needed = ["link_id", *columns.attribute_columns(levels)]
+    require_columns(metadata, needed, "link metadata")
+    return flow_capacity_ratios(metadata.selectExpr(*needed), levels)
+
+
 def fill_numeric_nulls(
     rows: DataFrame, value: float = 0.0, exclude: Collection[str] = ()
 ) -> DataFrame:

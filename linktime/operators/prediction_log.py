@@ -8,8 +8,9 @@ from linktime.functions.clock import hour_number
 from linktime.functions.draws import draw_integer
 from linktime.functions.numbers import zero_if_missing
 from linktime.operators.distributions import SKETCH_ACCURACY
-from linktime.operators.evaluation import scorable, with_errors
+from linktime.operators.evaluation import extreme_errors, near_extremes, scorable, with_errors
 from linktime.operators.split import SEED
+from linktime.settings import cores
 from linktime.sources.scratch import materialize
 
 LOG_KEY = ("model_name", *WINDOW_KEY)
@@ -25,6 +26,12 @@ def logged_errors(log: DataFrame) -> DataFrame:
     return with_errors(scorable(log))
 
 
+def extreme_errors_report(log: DataFrame) -> DataFrame:
+    """Each model's ten worst, best, most over-predicted and most under-predicted rows."""
+    by = ["model_name"]
+    return extreme_errors(near_extremes(logged_errors(log), by), by=by)
+
+
 def latest_predictions(log: DataFrame) -> DataFrame:
     """Each model's last word on each window.
 
@@ -159,10 +166,7 @@ def bootstrap_error_intervals(
 
 def _redrawn_links(links: DataFrame, models: DataFrame, resamples: int, seed: int) -> DataFrame:
     """One row per draw. The rows are summed as they are generated and never reach a shuffle."""
-    tasks = max(
-        links.sparkSession.sparkContext.defaultParallelism,
-        links.count() // (_LINKS_PER_STRATUM * _STRATA_PER_TASK),
-    )
+    tasks = max(cores(links.sparkSession), links.count() // (_LINKS_PER_STRATUM * _STRATA_PER_TASK))
     stratum = draw_integer(F.ceil(F.col("link_count") / _LINKS_PER_STRATUM), seed, "link_id")
     members = F.col("members")
     drawn = draw_integer(F.size(members), seed, "stratum", "resample", "draw").cast("int")

@@ -1,5 +1,7 @@
 """Which inputs say something about travel time, measured before any model is fitted."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +11,23 @@ from linktime.functions.moments import correlation, variance, varies
 from linktime.functions.numbers import is_finite
 from linktime.operators.congestion import slowdown
 from linktime.operators.metadata import free_flow_times
-from linktime.operators.training import finite_attributes, finite_windows
+from linktime.operators.samples import PackedLinks, finite_windows
 from linktime.operators.traversals import timed
 from linktime.sources.scratch import materialize
+from linktime.sources.tables import small_table
 
 MAX_LEAD_WINDOWS = 6
 
 
 def feature_label_profile(
-    stats: DataFrame, packed: DataFrame, features: FeatureSet = ALL_FEATURES
+    stats: DataFrame, packed: PackedLinks, features: FeatureSet = ALL_FEATURES
 ) -> DataFrame:
     """Range, mean, standard deviation and correlation with the label of every feature.
 
     All samples weigh the same. An attribute is fixed for its link, though, so it is read once per
     link and weighted by the link's samples, rather than once per sample.
     """
-    links = finite_attributes(packed)
+    links = packed.usable
     samples = finite_windows(stats, features).join(links.select("link_id"), "link_id", "left_semi")
     samples = materialize(samples, "samples")
     profile = _profile_traffic(samples).unionByName(
@@ -111,9 +114,9 @@ def traffic_lead_correlation(
             correlation("traffic", "slowdown").alias("correlation"),
         )
     )
-    wanted = (
-        traversals.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(names)).alias("traffic_column"))
-        .select("traffic_column", leads)
+    wanted = small_table(
+        traversals.sparkSession,
+        product(names, range(max_lead + 1)),
+        "traffic_column string, lead_windows int",
     )
     return wanted.join(found, ["traffic_column", "lead_windows"], "left").na.fill(0, "pair_count")

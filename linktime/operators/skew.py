@@ -13,26 +13,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linktime.functions.numbers import quoted
-from linktime.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from linktime.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS, cores, shuffle_tasks
 from linktime.sources.scratch import materialize
 
-# Only this many keys are set apart. Any other key holds at most 1/10,000 of the table, which is a
-# fair share for one task, so it can take the ordinary route.
-MAX_HEAVY_KEYS = 10_000
-
-# Memory of one row of a few numbers in a broadcast hash table.
-NARROW_ROW_BYTES = 64
+# Memory of a row of a few numbers in a broadcast hash table, and of each further number.
+_ROW_BYTES = 64
+_VALUE_BYTES = 8
 
 _PART = "_part"
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys of a table that are too large for one task."""
+    """The values of ``columns`` that are too large for one task, and the tasks that they fill."""
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    tasks_needed: int
+    columns: tuple[str, ...]
+    hashes: tuple[int, ...] = ()
+    tasks_needed: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -40,46 +37,56 @@ class HeavyKeys:
     @property
     def match(self) -> Column:
         """True on their rows. A hash collision only sends a light key by the other route."""
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{h}L' for h in self.hashes)})")
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    """Count rows by key, reading only the key columns, and return the keys over the limit."""
-    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
-    counts = rows.groupBy(F.expr(_key_hash(keys)).alias("hash")).agg(F.count("*").alias("size"))
-    heavy = counts.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HEAVY_KEYS)
-    tasks = math.ceil(sum(row.size for row in heavy) / limit)
-    return HeavyKeys(tuple(keys), tuple(row.hash for row in heavy), tasks)
+    """The keys with more than half of one shuffle task's fair share of the rows.
+
+    There can be at most twice as many of them as there are tasks, whatever the size of the table.
+    """
+    spark = rows.sparkSession
+    limit = max(MIN_SPLIT_ROWS.of(spark), math.ceil(rows.count() / (2 * shuffle_tasks(spark))))
+    counts = rows.groupBy(F.expr(_key_hash(keys))).count()
+    sizes = dict(counts.where(F.col("count") > limit).collect())
+    return HeavyKeys(tuple(keys), tuple(sorted(sizes)), math.ceil(sum(sizes.values()) / limit))
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    """Count ``rows`` and say whether they stay within the broadcast limit."""
+def fits_broadcast(rows: DataFrame, extra_values: int = 0) -> bool:
+    """Count ``rows`` of a few numbers plus ``extra_values``, and check them against the limit."""
+    row_bytes = _ROW_BYTES + _VALUE_BYTES * extra_values
     return rows.count() * row_bytes <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def broadcast_or_shuffle(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if its counted size allows, and otherwise rule that out.
+def join_side(rows: DataFrame, small_enough_to_broadcast: bool) -> DataFrame:
+    """Have a join side broadcast if ``fits_broadcast`` has allowed it, and otherwise rule that out.
+
+    The planner goes by compressed file sizes and reckons every array as one element, so it cannot
+    be left to judge wide rows.
+    """
+    return rows.hint("broadcast" if small_enough_to_broadcast else "merge")
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to fill the cluster, ahead of costly work on each row.
 
-    The planner reckons every array as one element, so it cannot be left to judge packed rows.
+    A table with enough files or splits is returned as it is.
     """
-    return rows.hint("broadcast" if fits_broadcast(rows, row_bytes) else "merge")
+    wanted = cores(scan.sparkSession)
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = NARROW_ROW_BYTES,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed ``facts`` to a ``dimension`` with one row per key: inner, left or left semi.
+    """Join skewed ``facts`` to a narrow ``dimension`` with one row per key: inner, left or semi.
 
-    A small dimension is broadcast. Of a large one only the rows of the heavy keys are, at most
-    ``MAX_HEAVY_KEYS``, and the other keys are shuffled. Adaptive execution cannot stand in for
-    this: it leaves a skewed join alone when an aggregate on the same key feeds or follows it.
+    A small dimension is broadcast. Of a large one only the rows of the heavy keys are, and the
+    other keys are shuffled. Adaptive execution cannot stand in for this: it leaves a skewed join
+    alone when an aggregate on the same key feeds or follows it.
     """
     on = list(keys)
-    if fits_broadcast(dimension, row_bytes):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
     heavy = find_heavy_keys(facts, keys)
     if not heavy:
@@ -90,83 +97,45 @@ def lookup(
 
 
 def with_running_total(
-    rows: DataFrame, groups: HeavyKeys, order: Sequence[str], amount: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, heavy: HeavyKeys
 ) -> DataFrame:
     """Add ``running_total``, the group's ``amount`` up to and with this row, and ``group_total``.
 
-    ``groups`` names the group key and its heavy values, and may come from any table that has at
-    least as many rows per key. ``order`` must tell a group's rows apart.
+    ``order`` must tell a group's rows apart. The groups that ``heavy`` matches, by all or some of
+    their ``keys``, are cut into ranges. Each range is summed in a task of its own and then raised
+    by the total of the ranges before it.
     """
 
-    def scanned(part: DataFrame, *keys: str) -> DataFrame:
-        so_far = _ordered(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def scanned(part: DataFrame, *within: str) -> DataFrame:
+        so_far = _ordered(within, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumn("running_total", F.sum(amount).over(so_far))
 
-    whole = _whole(_ordered(groups.keys, order))
-    light = scanned(_light_rows(rows, groups), *groups.keys)
-    light = light.withColumn("group_total", F.sum(amount).over(whole))
-    if not groups:
-        return light
+    light_rows = scanned(rows.where(~heavy.match) if heavy else rows, *keys).withColumn(
+        "group_total", F.sum(amount).over(_whole(_ordered(keys, order)))
+    )
+    if not heavy:
+        return light_rows
 
-    parts = _heavy_rows_in_parts(rows, groups, order)
-    by_part = _ordered(groups.keys, [_PART])
+    # The cuts come from a sample, so the ranges are written down for all later steps to agree on.
+    ranges = rows.where(heavy.match).repartitionByRange(heavy.tasks_needed, *keys, *order)
+    parts = materialize(ranges.withColumn(_PART, F.spark_partition_id()), "heavy-groups")
+    by_part = _ordered(keys, [_PART])
     carried = (
-        parts.groupBy(*groups.keys, _PART)
+        parts.groupBy(*keys, _PART)
         .agg(F.sum(amount).alias("part_total"))
         .select(
-            *groups.keys,
+            *keys,
             _PART,
             (F.sum("part_total").over(by_part) - F.col("part_total")).alias("carried"),
             F.sum("part_total").over(_whole(by_part)).alias("group_total"),
         )
     )
-    heavy = (
-        scanned(parts, *groups.keys, _PART)
-        .join(carried, [*groups.keys, _PART])
+    heavy_rows = (
+        scanned(parts, *keys, _PART)
+        .join(carried, [*keys, _PART])
         .withColumn("running_total", F.col("running_total") + F.col("carried"))
     )
-    return light.unionByName(heavy.select(light.columns))
-
-
-def with_next_row(rows: DataFrame, groups: HeavyKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``next``, a struct of the ``order`` columns of the group's next row, null on its last.
-
-    ``groups`` and ``order`` are as for ``with_running_total``.
-    """
-    position = F.struct(*order)
-
-    def scanned(part: DataFrame, *keys: str) -> DataFrame:
-        return part.withColumn("next", F.lead(position).over(_ordered(keys, order)))
-
-    light = scanned(_light_rows(rows, groups), *groups.keys)
-    if not groups:
-        return light
-
-    parts = _heavy_rows_in_parts(rows, groups, order)
-    carried = (
-        parts.groupBy(*groups.keys, _PART)
-        .agg(F.min(position).alias("carried"))
-        .withColumn("carried", F.lead("carried").over(_ordered(groups.keys, [_PART])))
-    )
-    heavy = (
-        scanned(parts, *groups.keys, _PART)
-        .join(carried, [*groups.keys, _PART])
-        .withColumn("next", F.coalesce("next", "carried"))
-    )
-    return light.unionByName(heavy.select(light.columns))
-
-
-def _light_rows(rows: DataFrame, groups: HeavyKeys) -> DataFrame:
-    return rows.where(~groups.match) if groups else rows
-
-
-def _heavy_rows_in_parts(rows: DataFrame, groups: HeavyKeys, order: Sequence[str]) -> DataFrame:
-    """Cut heavy groups into consecutive, numbered parts of about equal size.
-
-    The cuts come from a sample, so the parts are written down for all later steps to agree on.
-    """
-    ranges = rows.where(groups.match).repartitionByRange(groups.tasks_needed, *groups.keys, *order)
-    return materialize(ranges.withColumn(_PART, F.spark_partition_id()), "heavy-groups")
+    return light_rows.unionByName(heavy_rows.select(light_rows.columns))
 
 
 def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -1,28 +1,23 @@
 """The training table: window statistics joined to the attributes of their links.
 
-The join comes after the aggregation, where no link has more rows than there are windows. For
-learning, a link's hundreds of attributes are packed into one array beforehand, so they are filled
-once per link and the join stays narrow enough for generated code.
+The join comes after the aggregation, where no link has more rows than there are windows. The
+attributes are broadcast if their counted size allows it, and shuffled otherwise.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktime import columns
-from linktime.columns import ALL_FEATURES, LABEL, LEVELS, WINDOW_KEY, FeatureSet
-from linktime.functions.numbers import double_array, is_finite, zero_if_missing
-from linktime.operators.metadata import fill_numeric_nulls, filled_array, flow_capacity_ratios
-from linktime.operators.skew import NARROW_ROW_BYTES, broadcast_or_shuffle
-from linktime.schemas import require_columns
-
-_DOUBLE_BYTES = 8
+from linktime.columns import LABEL, LEVELS, WINDOW_KEY
+from linktime.functions.numbers import double_array, zero_if_missing
+from linktime.operators.metadata import attributes_and_ratios, fill_numeric_nulls, filled_array
+from linktime.operators.skew import fits_broadcast, join_side
 
 
 def join_link_metadata(stats: DataFrame, metadata: DataFrame) -> DataFrame:
     """Inner join on ``link_id``: windows of links without metadata vanish."""
-    return _join(stats, metadata, len(metadata.columns))
+    small = fits_broadcast(metadata, len(metadata.columns))
+    return stats.join(join_side(metadata, small), "link_id")
 
 
 def training_table(stats: DataFrame, metadata: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -30,21 +25,21 @@ def training_table(stats: DataFrame, metadata: DataFrame, levels: int = LEVELS)
 
     Null and NaN become 0 in attributes and ratios. The statistics are never filled.
     """
-    attributes = _attributes_and_ratios(metadata, levels)
+    attributes = attributes_and_ratios(metadata, levels)
     return join_link_metadata(stats, fill_numeric_nulls(attributes, exclude=["link_id"]))
 
 
 def packed_training_table(stats: DataFrame, metadata: DataFrame, levels: int = LEVELS) -> DataFrame:
     """``training_table`` with the arrays ``traffic_stats`` and ``attributes`` for its columns."""
     names, ratios = columns.attribute_columns(levels), columns.ratio_columns(levels)
-    links = _attributes_and_ratios(metadata, levels).select(
+    links = attributes_and_ratios(metadata, levels).select(
         "link_id",
         filled_array(names).alias("attributes"),
         *(zero_if_missing(F.col(ratio)).alias(ratio) for ratio in ratios),
     )
     traffic = double_array(columns.window_stat_columns(levels)).alias("traffic_stats")
     packed = stats.select(*WINDOW_KEY, "window_end", LABEL, traffic)
-    return _join(packed, links, len(names) + len(ratios))
+    return packed.join(join_side(links, fits_broadcast(links, len(names + ratios))), "link_id")
 
 
 def training_row_count(stats: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -63,60 +58,3 @@ def missing_inputs(stats: DataFrame, metadata: DataFrame, levels: int = LEVELS)
         .join(metadata.select("link_id"), "link_id", "left_semi")
         .select(*WINDOW_KEY, "traversal_count", "missing_inputs")
     )
-
-
-def pack_attributes(metadata: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
-    """One row per link, with its filled ``attributes`` in feature order."""
-    attributes = _attributes_and_ratios(metadata, features.levels)
-    return attributes.select("link_id", filled_array(features.attributes).alias("attributes"))
-
-
-def finite_attributes(packed: DataFrame) -> DataFrame:
-    """The links of ``pack_attributes`` that a model can use: those without an infinite value."""
-    low, high = F.array_min("attributes"), F.array_max("attributes")
-    return packed.where((low > -math.inf) & (high < math.inf))
-
-
-def finite_windows(stats: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
-    """The windows whose label and statistics are all finite, with the latter as ``traffic``."""
-    require_columns(stats, [*WINDOW_KEY, LABEL, *features.traffic], "window statistics")
-    usable = stats.where(is_finite(LABEL, *features.traffic))
-    return usable.select(*WINDOW_KEY, LABEL, double_array(features.traffic).alias("traffic"))
-
-
-def assemble_samples(
-    windows: DataFrame, packed: DataFrame, features: FeatureSet = ALL_FEATURES
-) -> DataFrame:
-    """Join ``finite_windows`` to ``pack_attributes``, giving one *sample* per usable window.
-
-    A sample has an array of ``features``, in the order of ``features.names``, in place of
-    ``traffic``. Any other columns of ``windows`` are kept.
-    """
-    joined = _join(windows, finite_attributes(packed), len(features.attributes))
-    parts = ("traffic", "attributes")
-    return joined.withColumn("features", F.concat(*parts)).drop(*parts)
-
-
-def sample_counts(
-    stats: DataFrame, packed: DataFrame, features: FeatureSet = ALL_FEATURES
-) -> DataFrame:
-    """One row: the ``joined_rows`` of the training table, its ``samples`` and ``dropped_rows``."""
-    usable_links = finite_attributes(packed).select("link_id", F.lit(True).alias("usable_link"))
-    links = packed.select("link_id").join(usable_links, "link_id", "left")
-    samples = F.count_if(F.col("usable_link") & is_finite(LABEL, *features.traffic))
-    return stats.join(links, "link_id").agg(
-        F.count("*").alias("joined_rows"),
-        samples.alias("samples"),
-        (F.count("*") - samples).alias("dropped_rows"),
-    )
-
-
-def _attributes_and_ratios(metadata: DataFrame, levels: int) -> DataFrame:
-    needed = ["link_id", *columns.attribute_columns(levels)]
-    require_columns(metadata, needed, "link metadata")
-    return flow_capacity_ratios(metadata.selectExpr(*needed), levels)
-
-
-def _join(stats: DataFrame, links: DataFrame, values_per_link: int) -> DataFrame:
-    row_bytes = NARROW_ROW_BYTES + _DOUBLE_BYTES * values_per_link
-    return stats.join(broadcast_or_shuffle(links, row_bytes), "link_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linktime.columns import HOURLY_LABEL
 from linktime.functions.clock import hour_number, window_number
 from linktime.functions.numbers import is_finite
-from linktime.operators.skew import find_heavy_keys, lookup, with_next_row
+from linktime.operators.skew import lookup
 
 # A vehicle that is off the road for longer than this many seconds starts a new trip.
 TRIP_GAP = 300
@@ -25,9 +25,8 @@ def turn_travel_times(traversals: DataFrame) -> DataFrame:
 
     A turn is a crossing whose vehicle enters its next link at the very time it leaves this one.
     """
-    vehicles = find_heavy_keys(_traceable(traversals), ["vehicle_id"])
     turns = (
-        with_next_row(vehicle_crossings(traversals), vehicles, CROSSING_ORDER)
+        _with_next_crossing(vehicle_crossings(traversals))
         .where(F.col("next.enter_time") == F.col("leave_time"))
         .groupBy(F.col("link_id").alias("from_link"), F.col("next.link_id").alias("to_link"))
         .agg(
@@ -56,7 +55,7 @@ def trip_pieces(crossings: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
 
 
 def join_trip_pieces(pieces: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
-    """Join pieces into trips. A trip is itself a piece, so later crossings can extend or merge it."""
+    """Join pieces into trips. A trip is itself a piece, which later ones can extend or merge."""
     return (
         _by_trip(pieces, gap)
         .agg(
@@ -93,7 +92,8 @@ def trip_time_estimates(traversals: DataFrame, hourly: DataFrame, gap: int = TRI
         .groupBy(F.col("link").alias("link_id"), F.col("hour").cast("bigint").alias("hour"))
         .agg(F.avg(HOURLY_LABEL).alias("estimate"))
     )
-    crossings = vehicle_crossings(traversals).withColumn("hour", hour_number("leave_time"))
+    timed = _traceable(traversals).withColumn("hour", hour_number("leave_time"))
+    estimated = lookup(timed, estimates, ["link_id", "hour"], "left")
     taken = F.when(F.col("estimate").isNotNull(), F.col("leave_time") - F.col("enter_time"))
     sums = {
         "crossing_count": F.count("*"),
@@ -101,7 +101,7 @@ def trip_time_estimates(traversals: DataFrame, hourly: DataFrame, gap: int = TRI
         "actual_time": F.sum(taken),
         "estimated_time": F.sum("estimate"),
     }
-    pieces = _by_slot(lookup(crossings, estimates, ["link_id", "hour"], "left"), gap).agg(
+    pieces = _by_slot(estimated.select(*CROSSING_KEY, "estimate").distinct(), gap).agg(
         F.min("enter_time").alias("trip_start"),
         F.max("leave_time").alias("trip_end"),
         *(total.alias(name) for name, total in sums.items()),
@@ -121,6 +121,23 @@ def _traceable(traversals: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_crossing(crossings: DataFrame) -> DataFrame:
+    """Add the vehicle's ``next`` crossing, or null after its last.
+
+    Crossings are put in order within slots of the clock. Only the first and last of each slot are
+    put in order per vehicle, so an id that a whole fleet shares does not crowd one task.
+    """
+    crossing = F.struct(*CROSSING_ORDER)
+    in_slot = Window.partitionBy("vehicle_id", "slot").orderBy(*CROSSING_ORDER)
+    across_slots = Window.partitionBy("vehicle_id").orderBy(*CROSSING_ORDER)
+    ordered = crossings.withColumn("slot", window_number("enter_time", TRIP_GAP)).withColumns(
+        {"next": F.lead(crossing).over(in_slot), "first_of_slot": F.first(crossing).over(in_slot)}
+    )
+    is_last = F.col("next").isNull()
+    bridged = ordered.where(is_last).withColumn("next", F.lead("first_of_slot").over(across_slots))
+    return ordered.where(~is_last).union(bridged).drop("slot", "first_of_slot")
+
+
 def _by_slot(crossings: DataFrame, gap: int) -> GroupedData:
     """Group a vehicle's crossings by slots of the clock as long as the gap.
 

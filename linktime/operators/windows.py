@@ -4,7 +4,7 @@ All of them start as *summaries*: counts, sums, minima and maxima. Spark combine
 shuffle, so a link with a third of the traffic moves no more rows than it has windows. Summaries
 also add up exactly, across deliveries and into longer windows; means are only taken at the end.
 
-Nulls are skipped, and nothing but nulls gives null. NaN ranks highest and spreads to sums and means.
+Nulls are skipped, and nulls alone give null. NaN ranks highest and spreads to sums and means.
 """
 
 import math
@@ -48,14 +48,16 @@ def window_stats_by_duration(
 ) -> DataFrame:
     """``window_feature_stats`` for several lengths, told apart by a ``duration`` in seconds.
 
-    The traversals are read once, into the longest windows that divide all the lengths.
+    The traversals are read once, into the longest windows that divide all the lengths. One more
+    shuffle brings a link's summaries together, and all the lengths are added up where they land.
     """
     lengths = sorted({duration_seconds(duration) for duration in durations})
     start = F.col("window_start")
     pieces = (
         summarize_windows(traversals, math.gcd(*lengths), levels)
+        .repartition("link_id")
         .withColumn("duration", F.explode(F.lit(lengths)))
-        .withColumn("window_start", start - F.pmod(start, F.col("duration")))
+        .withColumn("window_start", F.try_subtract(start, F.pmod(start, F.col("duration"))))
     )
     combined = combine_summaries(pieces, levels, ["duration", *WINDOW_KEY])
     return combined.selectExpr("duration", *_finished("duration", levels))

@@ -1,18 +1,21 @@
 """From raw tables to the samples that all window models learn from."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal, Self, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linktime.columns import ALL_FEATURES, LEVELS, FeatureSet
+from linktime.columns import ALL_FEATURES, LEVELS, WINDOW_KEY, FeatureSet
 from linktime.functions.clock import WINDOW_SECONDS, Duration, duration_seconds
-from linktime.learning.learners import Learner, fit
+from linktime.functions.numbers import sub_array
+from linktime.learning.learners import Learner, Regressor, fit
 from linktime.learning.model import WindowModel
 from linktime.operators import training
+from linktime.operators.samples import PackedLinks, finite_windows, sample_counts
 from linktime.operators.windows import window_feature_stats
+from linktime.parallel import together
 from linktime.sources.scratch import materialize
 from linktime.sources.tables import scan_link_metadata, scan_traversals, write_table
 from linktime.sources.window_store import find_window_stats, write_window_stats
@@ -27,12 +30,13 @@ IfStored = Literal["refuse", "replace", "resume"]
 class TrainingData:
     """Window statistics and packed link attributes, both read from written tables.
 
-    The traversals are aggregated once however many fits and reports follow. The two are joined
-    anew by each action, which is cheaper than storing every link's attributes in all its windows.
+    The traversals are aggregated once however many fits and reports follow. Jobs split and filter
+    the narrow ``windows``, and hand those to ``fit`` and ``predict``.
     """
 
     stats: DataFrame
-    attributes: DataFrame
+    windows: DataFrame
+    links: PackedLinks
     seconds: int
     features: FeatureSet
 
@@ -40,13 +44,13 @@ class TrainingData:
     def from_stats(
         cls,
         stored_stats: DataFrame,
-        metadata: DataFrame,
+        links: PackedLinks,
         duration: Duration = WINDOW_SECONDS,
         features: FeatureSet = ALL_FEATURES,
     ) -> Self:
         """Start from window statistics that are on disk already."""
-        attributes = materialize(training.pack_attributes(metadata, features), "attributes")
-        return cls(stored_stats, attributes, duration_seconds(duration), features)
+        windows = finite_windows(stored_stats, features)
+        return cls(stored_stats, windows, links, duration_seconds(duration), features)
 
     @classmethod
     def from_traversals(
@@ -58,7 +62,12 @@ class TrainingData:
     ) -> Self:
         """Aggregate the traversals into the shared folder."""
         stats = window_feature_stats(traversals, duration, features.levels)
-        return cls.from_stats(materialize(stats, "window-stats"), metadata, duration, features)
+        stored, links = together(
+            traversals.sparkSession,
+            lambda: materialize(stats, "window-stats"),
+            lambda: PackedLinks.of(metadata, features),
+        )
+        return cls.from_stats(stored, links, duration, features)
 
     @classmethod
     def from_paths(
@@ -73,39 +82,55 @@ class TrainingData:
     ) -> Self:
         """Read both inputs, and keep the window statistics below ``output``."""
         metadata = scan_link_metadata(spark, metadata_path)
-        stats = export_window_stats(
-            spark, traversal_path, duration, output, features.levels, if_stored=if_stored
+        stored, links = together(
+            spark,
+            lambda: export_window_stats(
+                spark, traversal_path, duration, output, features.levels, if_stored=if_stored
+            ),
+            lambda: PackedLinks.of(metadata, features),
         )
-        return cls.from_stats(stats, metadata, duration, features)
+        return cls.from_stats(stored, links, duration, features)
 
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
         return self.stats.sparkSession
 
-    @cached_property
-    def windows(self) -> DataFrame:
-        """The usable windows, still without attributes and so much cheaper to shuffle."""
-        return training.finite_windows(self.stats, self.features)
-
     @cached_property
     def samples(self) -> DataFrame:
         """Key, label and ``features`` of every window that can be learned from."""
-        return self.assemble(self.windows)
+        return self.links.assemble(self.windows)
 
     @property
     def counts(self) -> DataFrame:
         """How many rows the join has, and how many of them are samples or were dropped."""
-        return training.sample_counts(self.stats, self.attributes, self.features)
+        return sample_counts(self.stats, self.links, self.features)
+
+    def narrowed(self, features: FeatureSet) -> Self:
+        """The very same samples with only some of their features."""
+        traffic = sub_array("traffic", self.features.traffic, features.traffic)
+        attributes = sub_array("attributes", self.features.attributes, features.attributes)
+        return replace(
+            self,
+            windows=self.windows.withColumn("traffic", traffic),
+            links=replace(self.links, rows=self.links.rows.withColumn("attributes", attributes)),
+            features=features,
+        )
+
+    def fit(self, learner: Learner, windows: DataFrame) -> WindowModel:
+        """Fit a learner to the samples of some of the ``windows``."""
+        return WindowModel(self.fit_regressor(learner, windows), self.features, self.seconds)
 
-    def assemble(self, windows: DataFrame) -> DataFrame:
-        """The samples of some of the ``windows``, with any columns that were added to those."""
-        return training.assemble_samples(windows, self.attributes, self.features)
+    def fit_regressor(self, learner: Learner, windows: DataFrame, appended: int = 0) -> Regressor:
+        """Like ``fit``, for windows that may have some values ``appended`` to their ``traffic``."""
+        # Attributes too large to broadcast are shuffled by link, and the windows must meet them.
+        keys = WINDOW_KEY if self.links.small_enough_to_broadcast else ["link_id"]
+        width = len(self.features.names) + appended
+        return fit(learner, windows, width, add_features=self.links.assemble, spread_by=keys)
 
-    def fit(self, learner: Learner, train: DataFrame) -> WindowModel:
-        """Fit a learner to some of the samples."""
-        regressor = fit(learner, train, len(self.features.names))
-        return WindowModel(regressor, self.features, self.seconds)
+    def predict(self, model: WindowModel, windows: DataFrame) -> DataFrame:
+        """The samples of some of the ``windows``, with a prediction in place of their features."""
+        return model.predict(self.links.assemble(windows))
 
 
 def export_window_stats(

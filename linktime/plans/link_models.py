@@ -8,8 +8,8 @@ from linktime.functions.clock import Duration
 from linktime.learning.per_link import LinkModels, fit_link_models
 from linktime.operators import evaluation
 from linktime.operators.split import SEED, held_out_rows, train_test_split, training_rows
-from linktime.operators.training import finite_attributes
 from linktime.operators.traversals import restrict_to_links
+from linktime.parallel import together
 from linktime.plans.data import IfStored, TrainingData
 from linktime.plans.network_model import fit_network_model
 from linktime.plans.runs import Run, RunFolder
@@ -64,12 +64,14 @@ def network_versus_per_link_models(
 ) -> Run:
     """Score the ``links`` with the network model and with their own, on one and the same split."""
     folder = RunFolder(data.spark, "network-versus-per-link", output)
-    own = _fit_listed_links(data, links, seed).predictions
-    shared = fit_network_model(data, "gbt", seed).predict(
-        data.assemble(restrict_to_links(data.windows, links))
+    own_models, network_model = together(
+        data.spark,
+        lambda: _fit_listed_links(data, links, seed),
+        lambda: fit_network_model(data, "gbt", seed),
     )
+    shared = data.predict(network_model, restrict_to_links(data.windows, links))
     predictions = folder.write_predictions(
-        own.withColumnRenamed(PREDICTION, "link_prediction")
+        own_models.predictions.withColumnRenamed(PREDICTION, "link_prediction")
         .join(shared.select(*WINDOW_KEY, PREDICTION), list(WINDOW_KEY))
         .withColumnRenamed(PREDICTION, "network_prediction")
         .select(*WINDOW_KEY, LABEL, "is_test", "network_prediction", "link_prediction")
@@ -91,6 +93,6 @@ def network_versus_per_link_models(
 
 
 def _fit_listed_links(data: TrainingData, links: DataFrame, seed: int) -> LinkModels:
-    usable = links.join(finite_attributes(data.attributes), "link_id", "left_semi")
+    usable = links.join(data.links.usable, "link_id", "left_semi")
     windows = train_test_split(restrict_to_links(data.windows, usable), seed=seed)
     return fit_link_models(windows, data.features.traffic, seed)

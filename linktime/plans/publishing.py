@@ -1,4 +1,4 @@
-"""Jobs that write a table for other jobs or other teams to read. Each returns what it worked out."""
+"""Jobs that write a table for other jobs or teams to read. Each returns what it worked out."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from linktime.operators.hourly import hourly_stats_from_traversals
 from linktime.sources import files
 from linktime.sources.hourly_csv import write_hourly_csv
 from linktime.sources.link_list import write_link_list
+from linktime.sources.published import publish
 from linktime.sources.scratch import materialize
 from linktime.sources.tables import write_table
 
@@ -19,7 +20,7 @@ LOOKUP_TABLE = "travel_time_lookup"
 def publish_lookup_table(traversals: DataFrame, metadata: DataFrame, output: str) -> DataFrame:
     """Write the hourly travel times for route planners below ``output``, in place of the last."""
     table = travel_time_lookup_table(traversals, metadata)
-    return write_table(table, files.join(output, LOOKUP_TABLE), mode="overwrite")
+    return publish(table, files.join(output, LOOKUP_TABLE), replace=True)
 
 
 def export_well_sampled_links(

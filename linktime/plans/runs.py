@@ -2,25 +2,20 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any, TypeVar
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from linktime.settings import MAX_PARALLEL_JOBS
+from linktime.parallel import side_by_side
 from linktime.sources import files
 from linktime.sources.scratch import new_folder
 from linktime.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Outcome = TypeVar("Outcome")
-
 
 @dataclass(frozen=True)
 class Run:
@@ -58,12 +53,3 @@ class RunFolder:
         written = dict(zip(reports, side_by_side(self._spark, write, reports), strict=True))
         log.info("wrote predictions and the reports %s to %s", ", ".join(reports), self.path)
         return Run(self.path, predictions, written, model)
-
-
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
-) -> list[Outcome]:
-    """Run an action on each item, a few at a time, so that one's pauses are filled by another."""
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS.of(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]

@@ -112,7 +112,7 @@ LOWEST_PERCENT_ERRORS_SQL = _top_ten("percentErr NULLS FIRST")
 
 def extreme_errors_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten worst, best, most over-predicted and most under-predicted rows."""
-    return evaluation.extreme_errors(_errors(spark, data_dir), by=["model_name"])
+    return prediction_log.extreme_errors_report(_log(spark, data_dir))
 
 
 EXTREME_ERRORS_REPORT_SQL = " UNION ALL ".join(

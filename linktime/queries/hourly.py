@@ -12,6 +12,7 @@ from linktime.learning.clustering import cluster_profiles
 from linktime.learning.features import FEATURES, NORMALIZED_FEATURES
 from linktime.operators import hourly
 from linktime.operators.evaluation import regression_metrics
+from linktime.operators.skew import on_all_cores
 from linktime.operators.split import held_out_rows, training_rows
 from linktime.plans import hourly_model, publishing
 from linktime.queries import sql
@@ -41,7 +42,8 @@ _TYPED = f"""
 
 def hourly_csv_file(data: DataFolder) -> str:
     """Write the folder's raw hourly fields as the gzip CSV that jobs read, and return its path."""
-    return hourly_csv.write_hourly_csv(data.hourly_raw, new_folder(data.spark, "hourly-csv"))
+    path = new_folder(data.spark, "hourly-csv")
+    return hourly_csv.write_hourly_csv(on_all_cores(data.hourly_raw), path)
 
 
 def scan_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from linktime.columns import ALL_FEATURES, LABEL, WINDOW_KEY
 from linktime.functions.clock import WINDOW_SECONDS
 from linktime.learning import features
 from linktime.learning.features import FEATURES, NORMALIZED_FEATURES
-from linktime.operators import profiling, split, training, windows
+from linktime.operators import profiling, samples, split, training, windows
 from linktime.plans import data as preparation
 from linktime.plans.data import TrainingData
 from linktime.queries import inputs, sql
 from linktime.sources import window_store
-from linktime.sources.scratch import materialize, new_folder
+from linktime.sources.scratch import new_folder
 from linktime.sources.tables import DataFolder
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,8 @@ WINDOW_STATS_MANY_DURATIONS_SQL = " UNION ALL ".join(
 def join_link_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with one named column per statistic, attribute and ratio."""
     data = DataFolder(spark, data_dir)
-    return training.training_table(windows.window_feature_stats(data.traversals), data.link_metadata)
+    stats = windows.window_feature_stats(data.traversals)
+    return training.training_table(stats, data.link_metadata)
 
 
 JOIN_LINK_METADATA_SQL = f"SELECT * FROM {_TRAINING_TABLE}"
@@ -163,9 +164,9 @@ ASSEMBLE_FEATURE_VECTORS_SQL = f"""
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's traffic statistics scaled to unit length: their pattern without their volume."""
+    """Each window's traffic statistics scaled to unit length: their pattern, not their volume."""
     stats = windows.window_feature_stats(DataFolder(spark, data_dir).traversals)
-    rows = training.finite_windows(stats).withColumnRenamed("traffic", FEATURES)
+    rows = samples.finite_windows(stats).withColumnRenamed("traffic", FEATURES)
     scaled = vector_to_array(NORMALIZED_FEATURES).alias(NORMALIZED_FEATURES)
     return features.normalize_features(rows).select(*WINDOW_KEY, LABEL, scaled)
 
@@ -190,9 +191,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, spread and correlation with travel time of all 366 features."""
     data = DataFolder(spark, data_dir)
-    attributes = materialize(training.pack_attributes(data.link_metadata), "attributes")
     stats = windows.window_feature_stats(data.traversals)
-    return profiling.feature_label_profile(stats, attributes)
+    return profiling.feature_label_profile(stats, samples.PackedLinks.of(data.link_metadata))
 
 
 FEATURE_LABEL_PROFILE_SQL = f"""

@@ -23,8 +23,8 @@ class Limit:
 # A join side up to this size is broadcast; a larger one is shuffled.
 MAX_BROADCAST_BYTES = Limit("spark.linktime.maxBroadcastBytes", 64 * 1024 * 1024)
 
-# A key with more rows than this is spread over several tasks in joins and ordered scans.
-MAX_GROUP_ROWS = Limit("spark.linktime.maxGroupRows", 1_000_000)
+# A key with no more rows than this is never worth splitting, whatever its share of the table.
+MIN_SPLIT_ROWS = Limit("spark.linktime.minSplitRows", 20_000)
 
 # A link with more samples than this has its own model fitted by the cluster, not inside a task.
 MAX_LINK_SAMPLES = Limit("spark.linktime.maxLinkSamples", 200_000)
@@ -32,5 +32,15 @@ MAX_LINK_SAMPLES = Limit("spark.linktime.maxLinkSamples", 200_000)
 # A region of the map with more connections than this is split before routes are searched in it.
 MAX_REGION_ROWS = Limit("spark.linktime.maxRegionRows", 500_000)
 
-# How many independent fits or report writes share the cluster at one time.
-MAX_PARALLEL_JOBS = Limit("spark.linktime.maxParallelJobs", 4)
+# How many independent fits or writes share the cluster at one time.
+MAX_PARALLEL_JOBS = Limit("spark.linktime.maxParallelJobs", 6)
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share the rows of a shuffle before Spark merges the small ones."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

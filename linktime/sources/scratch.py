@@ -5,9 +5,11 @@ executor, can be read a few columns at a time, and tells the planner its true si
 estimates that a checkpoint inherits multiply with every pass of a loop.
 """
 
+import json
 import tempfile
+import threading
 import uuid
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +19,27 @@ from linktime.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"linktime-{uuid.uuid4().hex}"
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linktime-"))
-    return context.getCheckpointDir()
+    """The folder that all executors can reach. MLlib is told to keep its checkpoints there too.
+
+    Only a local session may leave it unset, and then gets a temporary one.
+    """
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="linktime-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = f"linktime-{spark.sparkContext.applicationId}"
-    return files.join(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in this process's own part of the shared folder."""
+    return files.join(shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,6 +47,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove every ``new_folder`` of this process. DataFrames that read from one stop working."""
+    _remove_own(spark, files.join(shared_folder(spark), _OWN_FOLDER))
+
+
 class WorkFolder:
     """A new folder for the tables that a loop needs only while it runs; removed on exit."""
 
@@ -52,17 +63,24 @@ class WorkFolder:
         return self
 
     def __exit__(self, *error: object) -> None:
-        system, own_folder = files.locate(self._spark, self._path)
-        system.delete(own_folder, True)
+        _remove_own(self._spark, self._path)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as a scan, valid until the folder is left."""
-        path = files.join(self._path, uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def save_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-        """Like ``save``, and count the rows, or those that meet a condition, in the same pass."""
-        tally = Observation()
-        count = F.count("*") if where is None else F.count_if(where)
-        return self.save(rows.observe(tally, count.alias("rows"))), tally.get["rows"]
+        return write_table(rows, files.join(self._path, uuid.uuid4().hex))
+
+    def save_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like ``save``, and work out an aggregate, a number or a list, in the same pass."""
+        observation = Observation()
+        as_json = F.to_json(F.array(aggregate)).alias("value")
+        saved = self.save(rows.observe(observation, as_json))
+        return saved, json.loads(observation.get["value"])[0]
+
+    def save_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``save``, and count the rows in the same pass."""
+        return self.save_and_measure(rows, F.count("*"))
+
+
+def _remove_own(spark: SparkSession, own_folder: str) -> None:
+    system, target = files.locate(spark, own_folder)
+    system.delete(target, True)

@@ -39,9 +39,9 @@ def scan_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, *prediction_log_schema().names)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet and return them as read back."""
-    rows.write.mode(mode).parquet(str(path))
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet into a new folder, and return them as read back."""
+    rows.write.parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables that are updated one partition at a time, and all or nothing.
+"""Parquet tables that are updated a few partitions at a time, and all or nothing.
 
 An update writes its partitions to a new folder, and then creates the next numbered commit file,
 which lists the folders that make up the table. Readers follow the newest commit. An update that
@@ -20,6 +20,9 @@ from linktime.sources.scratch import WorkFolder
 # Partition numbers wrap around here, so that wild clock times cannot make a commit file grow.
 MAX_PARTITIONS = 4096
 
+# A partition that has been appended to this often is rewritten as one by the next update.
+MAX_FOLDERS_PER_PARTITION = 32
+
 _PARTITION = "partition"
 
 
@@ -49,48 +52,54 @@ class VersionedTable:
         self._path = str(path)
         self._schema = StructType.fromDDL(ddl)
         number = F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0))
-        self._partition = number.cast("string").alias(_PARTITION)
+        self._partition = number.cast("int")
+        self._known = _Commit()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the newest commit: all, or those of some ``partitions_of``."""
-        paths = [
-            files.join(self._path, folder)
-            for partition, folders in self._newest_commit().folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the newest commit: all, or those of some partitions."""
+        return self._spark.read.schema(self._schema).parquet(*self._folders(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows fall into; at most ``MAX_PARTITIONS``."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows fall into."""
-        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+    def stage(self, rows: DataFrame, work: WorkFolder) -> tuple[DataFrame, list[int]]:
+        """Save rows that are needed more than once, and note their partitions on the way."""
+        return work.save_and_measure(rows, F.collect_set(self._partition))
 
     def has_applied(self, delivery: Delivery) -> bool:
         """Whether the table contains this delivery."""
         return self._newest_commit().applied.get(delivery.source, -1) >= delivery.number
 
-    def commit(self, rows: DataFrame, delivery: Delivery, replacing: Collection[str] = ()) -> None:
+    def commit(self, rows: DataFrame, delivery: Delivery, replacing: Collection[int] = ()) -> None:
         """Add ``rows``, in place of the partitions in ``replacing``, unless the delivery is in."""
         if self.has_applied(delivery):
             return
         previous = self._newest_commit()
+        kept = {key: old for key, old in previous.folders.items() if int(key) not in replacing}
+        scattered = [int(key) for key, old in kept.items() if len(old) >= MAX_FOLDERS_PER_PARTITION]
+        folders = {key: old for key, old in kept.items() if int(key) not in scattered}
+        rows = rows.select(self._schema.names)
+        if scattered:
+            rows = rows.union(self.read(scattered))
+
         version = previous.version + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex}"
-        placed = rows.select(*self._schema.names, self._partition).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(files.join(self._path, folder))
-
-        folders = {key: old for key, old in previous.folders.items() if key not in replacing}
-        for name in files.child_names(self._spark, files.join(self._path, folder)):
-            partition = name.removeprefix(f"{_PARTITION}=")
-            folders[partition] = [*folders.get(partition, []), files.join(folder, name)]
+        update = f"data/{version:010d}-{uuid.uuid4().hex}"
+        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(files.join(self._path, update))
+        for name in files.child_names(self._spark, files.join(self._path, update)):
+            key = name.removeprefix(f"{_PARTITION}=")
+            folders[key] = [*folders.get(key, []), files.join(update, name)]
         commit = _Commit(version, folders, previous.applied | {delivery.source: delivery.number})
-        commit_file = files.join(self._path, "commits", f"{version:010d}.json")
-        files.create_json(self._spark, commit_file, asdict(commit))
+        files.create_json(self._spark, self._commit_file(version), asdict(commit))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
     ) -> None:
-        """Rewrite the partitions that ``updates`` reach, as ``combine`` of old and new rows."""
+        """Rewrite the partitions that ``updates`` reach, as ``combine`` of old and new rows.
+
+        The updates must be combined among themselves already.
+        """
         if not self.has_applied(delivery):
             self._rewrite(updates, lambda old, new: combine(old.unionByName(new)), delivery)
 
@@ -107,13 +116,13 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not list, for a retention job to clear."""
-        used = {name for names in self._newest_commit().folders.values() for name in names}
+        used, data = set(self._folders()), files.join(self._path, "data")
         written = (
-            files.join("data", update, partition)
-            for update in files.child_names(self._spark, files.join(self._path, "data"))
-            for partition in files.child_names(self._spark, files.join(self._path, "data", update))
+            files.join(data, update, partition)
+            for update in files.child_names(self._spark, data)
+            for partition in files.child_names(self._spark, files.join(data, update))
         )
-        return [files.join(self._path, folder) for folder in written if folder not in used]
+        return [folder for folder in written if folder not in used]
 
     def _rewrite(
         self,
@@ -122,13 +131,26 @@ class VersionedTable:
         delivery: Delivery,
     ) -> None:
         with WorkFolder(self._spark, "updates") as work:
-            updates = work.save(updates)
-            reached = self.partitions_of(updates)
-            self.commit(rule(self.read(reached), updates), delivery, replacing=reached)
+            updates, reached = self.stage(updates, work)
+            rows = rule(self.read(reached), updates) if self._folders(reached) else updates
+            self.commit(rows, delivery, replacing=reached)
+
+    def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
+        return [
+            files.join(self._path, folder)
+            for key, folders in self._newest_commit().folders.items()
+            if partitions is None or int(key) in partitions
+            for folder in folders
+        ]
 
     def _newest_commit(self) -> _Commit:
-        folder = files.join(self._path, "commits")
-        names = files.child_names(self._spark, folder)
-        if not names:
-            return _Commit()
-        return _Commit(**files.read_json(self._spark, files.join(folder, names[-1])))
+        """Commits are numbered without gaps, so only those since the last look are sought."""
+        version = self._known.version
+        while files.exists(self._spark, self._commit_file(version + 1)):
+            version += 1
+        if version > self._known.version:
+            self._known = _Commit(**files.read_json(self._spark, self._commit_file(version)))
+        return self._known
+
+    def _commit_file(self, version: int) -> str:
+        return files.join(self._path, "commits", f"{version:010d}.json")

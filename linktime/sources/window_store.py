@@ -1,18 +1,11 @@
-"""Window statistics on disk, where a later run can pick them up.
+"""Window statistics on disk, where a later run can pick them up."""
 
-A manifest is written after the data. A folder without one, or with other rows than the manifest
-counts, was left by a run that stopped half way.
-"""
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linktime.columns import LABEL, LEVELS, WINDOW_KEY, window_stat_columns
 from linktime.functions.clock import WINDOW_SECONDS, Duration, duration_seconds
 from linktime.sources import files
-from linktime.sources.tables import write_table
-
-MANIFEST = "_window_stats.json"
+from linktime.sources.published import publish, read_published
 
 
 def window_stats_folder(output: str, duration: Duration, levels: int) -> str:
@@ -30,19 +23,18 @@ def write_window_stats(
     single_file: bool = False,
     replace: bool = False,
 ) -> DataFrame:
-    """Write window statistics to their folder below ``output``, and return them as read back.
+    """Publish window statistics in their folder below ``output``, and return them as read back.
 
     Existing statistics are an error unless ``replace`` is set. ``single_file`` is for small
     exports: the statistics are still computed in parallel, but one task writes them all.
     """
-    folder = window_stats_folder(output, duration, levels)
-    rows = stats.select(*WINDOW_KEY, "window_end", LABEL, *window_stat_columns(levels))
-    if single_file:
-        rows = rows.repartition(1)
-    stored = write_table(rows, folder, "overwrite" if replace else "errorifexists")
-    manifest = _manifest(stored, duration, levels)
-    files.create_json(stats.sparkSession, files.join(folder, MANIFEST), manifest)
-    return stored
+    rows = stats.selectExpr(*WINDOW_KEY, "window_end", LABEL, *window_stat_columns(levels))
+    return publish(
+        rows.repartition(1) if single_file else rows,
+        window_stats_folder(output, duration, levels),
+        replace=replace,
+        settings=_settings(duration, levels),
+    )
 
 
 def find_window_stats(
@@ -50,15 +42,7 @@ def find_window_stats(
 ) -> DataFrame | None:
     """The statistics below ``output``, if they are complete and have this length and depth."""
     folder = window_stats_folder(output, duration, levels)
-    manifest = files.join(folder, MANIFEST)
-    if not files.exists(spark, manifest):
-        return None
-    try:
-        stored = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    complete = files.read_json(spark, manifest) == _manifest(stored, duration, levels)
-    return stored if complete else None
+    return read_published(spark, folder, _settings(duration, levels))
 
 
 def write_stats_by_duration(stats: DataFrame, path: str) -> DataFrame:
@@ -67,5 +51,5 @@ def write_stats_by_duration(stats: DataFrame, path: str) -> DataFrame:
     return stats.sparkSession.read.schema(stats.schema).parquet(str(path)).select(stats.columns)
 
 
-def _manifest(stored: DataFrame, duration: Duration, levels: int) -> dict[str, int]:
-    return {"seconds": duration_seconds(duration), "levels": levels, "rows": stored.count()}
+def _settings(duration: Duration, levels: int) -> dict[str, int]:
+    return {"seconds": duration_seconds(duration), "levels": levels}

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, LEVELS
-from linktime.functions.clock import hour_number
-from linktime.functions.numbers import double_array, is_finite, null_count
+from linktime.functions.clock import DAY, hour_number, window_number
+from linktime.functions.numbers import is_finite, null_count, row_hash
+from linktime.parallel import together
 from linktime.schemas import traversal_schema
 from linktime.sources.scratch import WorkFolder
-from linktime.sources.versioned import Delivery
+from linktime.sources.versioned import Delivery, VersionedTable
 from linktime.streaming.live_table import LiveTable
 
 # How many seconds a travel time may differ from the time between entering and leaving.
@@ -16,6 +17,7 @@ CLOCK_TOLERANCE = 0.001
 
 OK = "ok"
 
+_IDENTITY = ["fingerprint", "link_id", "leave_time"]
 _RECEIPT_KEY = ["link_id", "status"]
 
 
@@ -33,39 +35,37 @@ def traversal_status(levels: int = LEVELS) -> Column:
 class TraversalIngest(LiveTable):
     """Appends sound traversals to ``accepted`` and the others to ``quarantine``.
 
-    A repeat may come at any later time, but it falls in the same hour as its original. So a batch
-    is checked against just the stored hours that it reaches, and against just one column of them:
-    a SHA-256 ``fingerprint`` of the whole row.
+    A repeat may come at any later time, but it has the leave time of its original. So a batch is
+    checked against just the stored partitions that it reaches, and just three of their columns: the
+    link, the leave time, and a 64-bit ``fingerprint`` that tells apart the few rows sharing both.
     """
 
     def __init__(self, spark: SparkSession, folder: str, levels: int = LEVELS):
         schema = traversal_schema(levels)
         super().__init__(spark, folder, schema, schema.names)
         self._levels = levels
-        stored, hour = f"{schema.toDDL()}, fingerprint binary", hour_number("leave_time")
-        self.accepted = self._table("accepted", stored, hour)
-        self.quarantine = self._table("quarantine", f"{stored}, status string", hour)
+        stored = f"{schema.toDDL()}, fingerprint bigint"
+        self.accepted = self._table("accepted", stored, hour_number("leave_time"))
+        self.quarantine = self._table(
+            "quarantine", f"{stored}, status string", window_number("leave_time", DAY)
+        )
         self._receipts = self._table(
             "receipts", "link_id bigint, status string, received_count bigint", F.lit(0)
         )
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Store the rows that are new, and count all of them as received."""
-        distinct = (
-            batch.groupBy(self.inputs)
-            .agg(F.count("*").alias("received_count"))
-            .withColumn("status", traversal_status(self._levels))
-            .withColumn("fingerprint", self._fingerprint())
-        )
+        counted = batch.groupBy(self.inputs).agg(F.count("*").alias("received_count"))
+        marks = {"status": traversal_status(self._levels), "fingerprint": row_hash(self.inputs)}
         is_ok = F.col("status") == OK
         with WorkFolder(self.spark, "ingest") as work:
-            distinct = work.save(distinct)
-            hours = self.accepted.partitions_of(distinct)
-            for table, belongs in ((self.accepted, is_ok), (self.quarantine, ~is_ok)):
-                seen = table.read(hours).select("fingerprint")
-                new = distinct.where(belongs).join(seen, "fingerprint", "left_anti")
-                table.commit(new, delivery)
-            self._receipts.merge(_receipts(distinct), _receipts, delivery)
+            distinct = work.save(counted.withColumns(marks))
+            together(
+                self.spark,
+                lambda: _append_unseen(self.accepted, distinct.where(is_ok), delivery),
+                lambda: _append_unseen(self.quarantine, distinct.where(~is_ok), delivery),
+                lambda: self._receipts.merge(_receipts(distinct), _receipts, delivery),
+            )
 
     def read(self) -> DataFrame:
         """Per link and status, the rows received with their repeats, and the rows stored."""
@@ -74,10 +74,11 @@ class TraversalIngest(LiveTable):
         counts = stored.groupBy(_RECEIPT_KEY).agg(F.count("*").alias("stored_count"))
         return self._receipts.read().join(counts, _RECEIPT_KEY)
 
-    def _fingerprint(self) -> Column:
-        link, vehicle, *numbers = self.inputs
-        row = F.to_json(F.struct(link, vehicle, double_array(numbers).alias("numbers")))
-        return F.unhex(F.sha2(row, 256))
+
+def _append_unseen(table: VersionedTable, rows: DataFrame, delivery: Delivery) -> None:
+    seen = table.read(table.partitions_of(rows)).select(_IDENTITY)
+    is_repeat = [rows[name].eqNullSafe(seen[name]) for name in _IDENTITY]
+    table.commit(rows.join(seen, is_repeat, "left_anti"), delivery)
 
 
 def _receipts(rows: DataFrame) -> DataFrame:

@@ -1,42 +1,50 @@
-"""Feeding a recorded table to a live table in several batches, as a backfill does."""
+"""Feeding a whole recorded table to a live table in several batches, as a backfill does."""
 
 import math
 
 from pyspark.sql import DataFrame
 
+from linktime.functions.draws import draw_integer
+from linktime.settings import cores
 from linktime.sources.scratch import new_folder
-from linktime.sources.tables import write_table
 from linktime.sources.versioned import Delivery
 from linktime.streaming.live_table import LiveTable
 
 BATCHES = 3
 
+_MIN_FILE_ROWS = 10_000
+
 
 def replay_as_stream(table: LiveTable, path: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the Parquet table at ``path`` to its end, and return the stored result."""
-    folder, parts = _in_enough_files(table, path, batches)
-    table.follow(folder, files_per_batch=max(1, len(parts) // batches)).awaitTermination()
+    """Stream the Parquet table at ``path`` to its end, and return the stored result.
+
+    A table with a file for every batch, as any large one has, is read where it lies.
+    """
+    rows = table.spark.read.parquet(str(path))
+    if len(rows.inputFiles()) < max(2, batches):
+        path = _copy_into_more_files(rows.select(table.inputs), batches)
+        rows = table.spark.read.schema(table.source_schema).parquet(path)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    table.follow(path, files_per_batch).awaitTermination()
     return table.read()
 
 
 def replay_as_deliveries(table: LiveTable, path: str, batches: int = BATCHES) -> DataFrame:
-    """Deal the files of the table at ``path`` into deliveries, apply each, and return the result."""
-    folder, parts = _in_enough_files(table, path, batches)
-    reader = table.spark.read.schema(table.source_schema).option("basePath", folder)
+    """Deal all rows of the table at ``path`` into deliveries, apply each, and return the result.
+
+    They are dealt without regard to time, so every delivery but the first is full of late rows.
+    """
+    rows = table.spark.read.schema(table.source_schema).parquet(str(path)).select(table.inputs)
+    dealt_to = draw_integer(batches, 0, *table.inputs)
     for number in range(batches):
-        rows = reader.parquet(*parts[number::batches]).select(table.inputs)
-        table.apply(rows, Delivery(f"replay of {path}", number))
+        table.apply(rows.where(dealt_to == number), Delivery(f"{path} in {batches} parts", number))
     return table.read()
 
 
-def _in_enough_files(table: LiveTable, path: str, batches: int) -> tuple[str, list[str]]:
-    """A folder with all the table's rows in at least one file per batch, and those files.
-
-    A table with enough files, as any large one has, is read where it lies and is not copied.
-    """
-    rows = table.spark.read.parquet(str(path))
-    if len(rows.inputFiles()) < batches:
-        path = new_folder(table.spark, "replay")
-        parts = batches * math.ceil(max(1, rows.rdd.getNumPartitions()) / batches)
-        rows = write_table(rows.select(table.inputs).repartition(parts), path)
-    return str(path), sorted(rows.inputFiles())
+def _copy_into_more_files(rows: DataFrame, batches: int) -> str:
+    """Cut the rows, in their order, into files that give every batch work for all cores."""
+    spark, batch_rows = rows.sparkSession, math.ceil(rows.count() / batches)
+    files_per_batch = min(cores(spark), max(1, batch_rows // _MIN_FILE_ROWS))
+    folder = new_folder(spark, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(folder)
+    return folder

@@ -39,18 +39,18 @@ class LiveTrips(LiveTable):
         They are noted as seen last, so a batch that stopped in between still finds them new.
         """
         with WorkFolder(self.spark, "trips") as work:
-            crossings = work.save(trips.vehicle_crossings(batch))
-            seen = self._crossings.read(self._crossings.partitions_of(crossings))
+            crossings, hours = self._crossings.stage(trips.vehicle_crossings(batch), work)
+            seen = self._crossings.read(hours)
             new = work.save(crossings.join(seen, list(CROSSING_KEY), "left_anti"))
-            self._extend_trips(work.save(trips.trip_pieces(new, self._gap)), delivery)
+            self._extend_trips(trips.trip_pieces(new, self._gap), delivery, work)
             self._crossings.commit(new, delivery)
 
     def read(self) -> DataFrame:
         """The trips, with origin and destination."""
         return trips.describe_trips(self._trips.read())
 
-    def _extend_trips(self, pieces: DataFrame, delivery: Delivery) -> None:
-        (earliest,) = pieces.agg(F.min("trip_start")).first()
+    def _extend_trips(self, pieces: DataFrame, delivery: Delivery, work: WorkFolder) -> None:
+        pieces, earliest = work.save_and_measure(pieces, F.min("trip_start"))
         # Trips that ended well before the batch cannot change, and the scan skips their files.
         recent = self._trips.read().where(F.col("trip_end") >= F.lit(earliest) - 2 * self._gap)
         open_trips = recent.join(pieces, "vehicle_id", "left_semi")

@@ -11,11 +11,11 @@ from linktime.learning.model import WindowModel
 from linktime.operators import windows
 from linktime.operators.congestion import CONGESTION_FACTOR, is_congested
 from linktime.operators.metadata import free_flow_times
-from linktime.operators.training import pack_attributes
+from linktime.operators.samples import PackedLinks
 from linktime.operators.traversals import timed
 from linktime.plans.scoring import score_windows
 from linktime.schemas import traversal_schema
-from linktime.sources.scratch import WorkFolder, materialize
+from linktime.sources.scratch import WorkFolder
 from linktime.sources.versioned import Delivery
 from linktime.streaming.live_table import LiveTable
 
@@ -61,8 +61,7 @@ class LiveWindowScores(LiveWindowStats):
     def __init__(self, spark: SparkSession, folder: str, model_path: str, metadata: DataFrame):
         self._model = WindowModel.load(spark, model_path)
         super().__init__(spark, folder, self._model.seconds, self._model.features.levels)
-        attributes = pack_attributes(metadata, self._model.features)
-        self._attributes = materialize(attributes, "attributes")
+        self._links = PackedLinks.of(metadata, self._model.features)
         self._predictions = self._table(
             "predictions",
             f"{_KEY_DDL}, {LABEL} double, {PREDICTION} double",
@@ -73,12 +72,12 @@ class LiveWindowScores(LiveWindowStats):
         """Score the windows reached. One that a NaN has just spoiled loses its prediction."""
         super().apply(batch, delivery)
         key = list(WINDOW_KEY)
+        reached = windows.in_windows(batch, self._seconds).select(key).distinct()
         with WorkFolder(self.spark, "scoring") as work:
-            reached = work.save(windows.in_windows(batch, self._seconds).select(key).distinct())
-            hours = self._predictions.partitions_of(reached)
+            reached, hours = self._predictions.stage(reached, work)
             stats = self._finished(self._summaries.read(hours).join(reached, key, "left_semi"))
             kept = self._predictions.read(hours).join(reached, key, "left_anti")
-            rows = kept.unionByName(score_windows(self._model, stats, self._attributes))
+            rows = kept.unionByName(score_windows(self._model, stats, self._links))
             self._predictions.commit(rows, delivery, replacing=hours)
 
     def read(self) -> DataFrame:
@@ -113,8 +112,7 @@ class LiveCongestionAlerts(LiveTable):
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Add the traversals to their windows, and decide the alerts of those hours afresh."""
         with WorkFolder(self.spark, "alerts") as work:
-            updates = work.save(self._sliding_totals(batch))
-            hours = self._totals.partitions_of(updates)
+            updates, hours = self._totals.stage(self._sliding_totals(batch), work)
             totals = _add_up(self._totals.read(hours).unionByName(updates))
             self._totals.commit(totals, delivery, replacing=hours)
         alerts = (
