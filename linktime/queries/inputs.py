@@ -186,9 +186,9 @@ def audit_neighbourhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.audit_neighbourhood_stats(DataFolder(spark, data_dir).link_metadata)
 
 
-AUDIT_NEIGHBOURHOOD_STATS_SQL = r"""
+AUDIT_NEIGHBOURHOOD_STATS_SQL = rf"""
     WITH cells AS (
-        SELECT link_id, CASE WHEN NOT isnan(value) THEN value END AS value,
+        SELECT link_id, {sql.present("value")} AS value,
                regexp_extract(name, 'L(\d)_(Total|Min|Max|Median|Avg|Std)(\w+)_(\w+)',
                               ['level', 'stat', 'measure', 'direction']) AS part
         FROM link_metadata UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('^L\d_')))

@@ -69,9 +69,17 @@ def window_stats(seconds: int = 100) -> str:
     )"""
 
 
+def present(name: str) -> str:
+    """A number with null in place of NaN.
+
+    DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out, so that is not used.
+    """
+    return f"CASE WHEN isfinite({name}) OR isinf({name}) THEN {name} END"
+
+
 def filled(name: str) -> str:
     """A number with 0 in place of null and NaN."""
-    return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN 0 ELSE {name} END"
+    return f"coalesce({present(name)}, 0)"
 
 
 def doubles(values: Iterable[str]) -> str:

@@ -5,6 +5,7 @@ manifest is written. Readers therefore never meet half a table, and a replacemen
 the previous edition in force. Old editions are left for the owner of the folder to retire.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from linktime.sources import files
 from linktime.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 _EDITION = "edition="
@@ -34,6 +37,7 @@ def publish(
     stored = write_table(rows.observe(written, F.count("*").alias("rows")), path)
     manifest = {"rows": written.get["rows"], "settings": settings}
     files.create_json(spark, files.join(path, MANIFEST), manifest)
+    log.info("published %d rows in %s", manifest["rows"], path)
     return stored
 
 

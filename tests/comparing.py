@@ -1,7 +1,9 @@
 """Comparing results regardless of row order and of floating-point noise."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,13 @@ def rows_of(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind).split("[")[0]
