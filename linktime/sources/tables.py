@@ -46,10 +46,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
-    """A few local rows, such as a model's coefficients. Going by Arrow starts no Python workers."""
+    """A few local rows, such as a model's coefficients, in one partition that keeps their order.
+
+    Going by Arrow starts no Python workers.
+    """
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def _scan(spark: SparkSession, path: str, *required: str) -> DataFrame:

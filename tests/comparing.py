@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,12 @@ def rows_of(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def error_against_the_mean(rows: pd.DataFrame, label: str, prediction: str) -> float:
+    """The held-out mean absolute error, as a share of that of predicting the training mean."""
+    tested, mean = rows[rows.is_test], rows[~rows.is_test][label].mean()
+    return (tested[label] - tested[prediction]).abs().mean() / (tested[label] - mean).abs().mean()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
     with redirect_stdout(io.StringIO()) as printed:

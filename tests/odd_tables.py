@@ -137,9 +137,10 @@ def _hourly_typed(draw):
 
 
 def _hourly_raw(draw):
-    numbers = ["", "n/a", "12,5", " 1.2E3 ", "NaN", "-Infinity", "12d", ".5", "7.", "9" * 20]
+    numbers = ["", "n/a", "12,5", " 1.2E3 ", "NaN", "-Infinity", "12d", ".5", "7."]
     dirt = {
-        "hour": [*numbers, "0.0 - 30.0", "0.0-30.0", "7.0 - 8.0", "7.9", "-0.5"],
+        "link": [*numbers, "9" * 20, "L17", "17.0"],
+        "hour": [*numbers, "9" * 20, "0.0 - 30.0", "0.0-30.0", "7.0 - 8.0", "7.9", "-0.5"],
         "stat": ["MIN", "MAX", "avg", "AVG ", "", None],
     }
     remarks = [None, "", ' say "when", twice ', "two\nlines", "back\\slash", "ü" * 3000, "#", '"']
