@@ -12,12 +12,12 @@ from linktime.columns import LEVELS, FeatureSet
 from linktime.functions.clock import WINDOW_SECONDS, duration_seconds
 from linktime.learning.learners import LEARNERS
 from linktime.operators.split import HOURLY_SEED, SEED
-from linktime.plans import data, hourly_model, link_models, network_model, scoring
+from linktime.plans import data, hourly_model, link_models, network_model, road_changes, scoring
 from linktime.plans.runs import Run
 from linktime.queries.catalog import all_queries
 from linktime.sources import files
 from linktime.sources.scratch import discard_scratch
-from linktime.sources.tables import scan_link_metadata, write_table
+from linktime.sources.tables import DataFolder, scan_link_metadata, write_table
 from linktime.sources.versioned import Delivery
 from linktime.streaming.ingest import TraversalIngest
 from linktime.streaming.links import LiveLinkState
@@ -28,8 +28,9 @@ from linktime.streaming.windows import LiveCongestionAlerts, LiveWindowScores, L
 
 Command = Callable[[SparkSession, Namespace], None]
 
-# Results are written whole. This many of their rows are also printed.
+# Results are written whole. This much of them is also printed.
 SHOWN_ROWS = 100
+SHOWN_CHARACTERS = 40
 
 _MERGED_TABLES = ("ingest", "window-stats", "scores", "alerts", "trips", "latest-predictions")
 _STREAM_ONLY_TABLES = ("link-state", "model-error")
@@ -39,6 +40,7 @@ _ARGUMENTS = {
     "metadata": {"help": "Parquet table of link attributes"},
     "traversals": {"help": "Parquet table of vehicles crossing links"},
     "duration": {"type": duration_seconds, "help": "window length, such as 100 or '5 minutes'"},
+    "data_dir": {"help": "folder with traversals.parquet and the other tables"},
     "--output": {"required": True, "help": "folder for the results"},
     "--levels": {"type": int, "default": LEVELS, "help": "neighbourhood levels to use"},
     "--with-ratios": {"action": "store_true", "help": "also learn from the flow-capacity ratios"},
@@ -127,6 +129,20 @@ def training_table(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def what_if(spark: SparkSession, args: Namespace) -> None:
+    """Predict every link's travel time after widening or closing some roads."""
+    tables = DataFolder(spark, args.data_dir)
+    outcome = road_changes.what_if_road_changes(
+        tables.traversals,
+        tables.link_nodes,
+        tables.link_metadata,
+        road_changes.scan_road_changes(spark, args.changes),
+        features=FeatureSet(args.levels),
+        seed=args.seed,
+    )
+    write_table(outcome, args.output).where("effect <> 'none'").show(SHOWN_ROWS)
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current with the Parquet files that arrive in a folder."""
     table = _live_table(spark, args)
@@ -191,6 +207,9 @@ def build_parser() -> ArgumentParser:
 
     command(training_table, "metadata", *windowed)
 
+    options = command(what_if, "data_dir", "--output", "--levels", "--seed")
+    options.add_argument("changes", help="CSV with the header link_id,added_lanes,closed")
+
     options = live_command(follow, _MERGED_TABLES + _STREAM_ONLY_TABLES)
     options.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     options.add_argument("--files-per-batch", type=int)
@@ -198,7 +217,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(query)
     options.add_argument("name", choices=all_queries(), metavar="name")
-    options.add_argument("data_dir", help="folder with traversals.parquet and the other tables")
+    options.add_argument("data_dir", **_ARGUMENTS["data_dir"])
     options.add_argument("--output", help="write the result there as Parquet")
 
     commands.add_parser("list", help="Name the ready-made queries.").set_defaults(run=None)
@@ -251,5 +270,5 @@ def _needed(args: Namespace, option: str) -> str:
 def _show_reports(run: Run) -> None:
     for name, report in run.reports.items():
         print(name)
-        report.show(SHOWN_ROWS, truncate=False)
+        report.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
     print(f"The results are in {run.folder}")

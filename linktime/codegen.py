@@ -1,0 +1,43 @@
+"""Keeping very wide stages out of whole-stage code generation.
+
+Spark fuses a stage into one Java method. With some sixty columns that are seldom null, the JVM
+spends longer compiling that method again and again than the fusion can save.
+"""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The scan and partial aggregation of traversals, which see the most rows, stay below this.
+_METHOD_BYTES = 2800
+
+_running: Counter[SparkSession] = Counter()
+_lock = threading.Lock()
+
+
+@contextmanager
+def wide_stages_unfused(spark: SparkSession) -> Iterator[None]:
+    """Lower Spark's limit on fused methods for the length of an action, unless the user set it."""
+    with _lock:
+        is_ours = spark in _running or spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+        if is_ours:
+            _running[spark] += 1
+            spark.conf.set(METHOD_LIMIT_SETTING, _METHOD_BYTES)
+    try:
+        yield
+    finally:
+        if is_ours:
+            _release(spark)
+
+
+def _release(spark: SparkSession) -> None:
+    with _lock:
+        _running[spark] -= 1
+        if not _running[spark]:
+            del _running[spark]
+            spark.conf.unset(METHOD_LIMIT_SETTING)

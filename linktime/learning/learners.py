@@ -14,6 +14,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
+from linktime.codegen import wide_stages_unfused
 from linktime.columns import LABEL, prediction_column
 from linktime.learning.features import FEATURES, as_vectors
 from linktime.operators.split import SEED
@@ -125,7 +126,8 @@ def fit(
         placed = train.repartition(_task_count(spark, size), *spread_by)
         rows = add_features(placed).sortWithinPartitions(*spread_by, label, features)
     shared_folder(spark)
-    return learner.fit(as_vectors(rows).select(label, features))
+    with wide_stages_unfused(spark):
+        return learner.fit(as_vectors(rows).select(label, features))
 
 
 def fit_gbt(

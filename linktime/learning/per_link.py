@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, PREDICTION, WINDOW_KEY
+from linktime.functions.text import name_array
 from linktime.learning import small_booster
 from linktime.learning.features import FEATURES, as_vectors
 from linktime.learning.learners import BINS, DEPTH, STEP, TREES, boosted_trees, fit
 from linktime.learning.small_booster import SmallBooster
-from linktime.operators.evaluation import top_rows
+from linktime.operators.ranking import top_rows
 from linktime.operators.split import SEED, training_rows
 from linktime.operators.traversals import filter_link
 from linktime.settings import MAX_LINK_SAMPLES, cores
@@ -116,7 +117,7 @@ def _importance(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     return top_rows(gains, [F.desc("gain"), "index"], len(names), by=["link_id"]).select(
         "link_id",
-        F.lit(list(names))[F.col("index")].alias("feature"),
+        name_array(names)[F.col("index")].alias("feature"),
         (F.col("gain") / F.col("total")).alias("importance"),
         "position",
     )

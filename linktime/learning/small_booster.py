@@ -68,7 +68,7 @@ class SmallBooster:
     def _best_splits(
         self, node: np.ndarray, target: np.ndarray, nodes: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best feature and threshold of each node of a level, from one histogram of them all."""
+        """The best feature and threshold of each node of a level, from one joint histogram."""
         shape, size = (nodes, *self._cuts.shape), nodes * self._cuts.size
         cells = (self._cells + (node * self._cuts.size)[:, None]).ravel()
         offsets = np.repeat(target - _means(node, target, nodes)[node], shape[1])

@@ -1,9 +1,9 @@
 """Merging neighbouring nodes into ever larger groups.
 
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every node joins whichever of itself and its neighbours hashes lowest.
-The graph shrinks by a steady factor, so the passes grow with the logarithm of its size rather than
-with its diameter, which on a road map is large.
+analysis", 2020). In each pass every node joins whichever of itself and its neighbours hashes
+lowest. The graph shrinks by a steady factor, so the passes grow with the logarithm of its size
+rather than with its diameter, which on a road map is large.
 """
 
 from collections.abc import Sequence

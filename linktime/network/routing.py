@@ -1,7 +1,7 @@
 """Fastest routes from one node to all others, with travel times that may change by the hour.
 
 Routes run over *connections*: a way from ``from_node`` to ``to_node`` that can be entered from
-``opens`` until just before ``closes`` and then takes ``cost`` seconds. A vehicle may wait at a node.
+``opens`` until just before ``closes`` and then takes ``cost`` seconds. Vehicles may wait at nodes.
 
 A route across a large map has thousands of links, too many for one Spark job each. The map is cut
 into compact regions of bounded size instead. In one pass every region that was reached earlier than

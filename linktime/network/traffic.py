@@ -38,7 +38,7 @@ def neighbourhood_traffic_by_level(
         .distinct()
         .join(on_link.hint("merge"), ["link_id", "tick"], "left")
         .na.fill(0, "vehicles")
-        .join(around.links, "link_id"),
+        .join(around.links.hint("shuffle_hash"), "link_id"),
         "link-windows",
     )
     others = (
@@ -67,7 +67,7 @@ def _vehicles_in_reach(
     """
     block = F.shiftright("tick", _BLOCK_BITS).alias("block")
     offered = (
-        on_link.join(around.ends, "link_id")
+        on_link.join(around.ends.hint("shuffle_hash"), "link_id")
         .groupBy("side", "gateway", "tick")
         .agg(F.sum("vehicles").alias("vehicles"))
         .groupBy("side", "gateway", block)

@@ -23,12 +23,8 @@ def conform_traversals(traversals: DataFrame, levels: int = LEVELS) -> DataFrame
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Select and cast to ``schema``. Missing columns raise; values that do not fit become null."""
     require_columns(rows, schema.names, table)
-    return rows.selectExpr(
-        *(
-            f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) {quoted(field.name)}"
-            for field in schema
-        )
-    )
+    types = {quoted(field.name): field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"try_cast({name} AS {kind}) {name}" for name, kind in types.items()))
 
 
 def count_nulls(rows: DataFrame, schema: StructType, into: str = "null_count") -> DataFrame:

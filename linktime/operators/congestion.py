@@ -20,8 +20,9 @@ from linktime.functions.clock import (
 )
 from linktime.functions.moments import correlation, variance, varies
 from linktime.functions.numbers import is_finite, zero_if_missing
-from linktime.operators.evaluation import regression_metrics, top_rows
+from linktime.operators.evaluation import regression_metrics
 from linktime.operators.metadata import flow_capacity_ratios, free_flow_times
+from linktime.operators.ranking import top_rows
 from linktime.operators.skew import lookup
 from linktime.operators.traversals import plausible, timed
 from linktime.operators.windows import window_travel_time

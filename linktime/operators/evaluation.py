@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, PREDICTION, WINDOW_KEY
 from linktime.functions.draws import draw_integer
 from linktime.functions.moments import variance
 from linktime.functions.numbers import is_finite
+from linktime.operators.ranking import top_rows
 from linktime.operators.skew import lookup
 from linktime.sources.scratch import materialize
 
@@ -109,19 +110,6 @@ def preview_rows(
     return chosen.select(*columns) if columns else chosen
 
 
-def top_rows(
-    rows: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``position`` from 1.
-
-    Every task passes on only its own first ``k`` rows per group, so no large group is gathered.
-    """
-    if not by:
-        rows = rows.orderBy(*order).limit(k)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
-
-
 def ranked_errors(
     errors: DataFrame, ranking: str, k: int = TOP_ROWS, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from linktime.columns import ALL_FEATURES, LABEL, LEVELS, FeatureSet, traffic_co
 from linktime.functions.clock import WINDOW_SECONDS, Duration, window_number
 from linktime.functions.moments import correlation, variance, varies
 from linktime.functions.numbers import is_finite
+from linktime.functions.text import name_array
 from linktime.operators.congestion import slowdown
 from linktime.operators.metadata import free_flow_times
 from linktime.operators.samples import PackedLinks, finite_windows
@@ -33,7 +34,7 @@ def feature_label_profile(
     profile = _profile_traffic(samples).unionByName(
         _profile_attributes(samples, links).withColumn("pos", F.col("pos") + len(features.traffic))
     )
-    names = F.split(F.lit(",".join(features.names)), ",")
+    names = name_array(features.names)
     return profile.select(names[F.col("pos")].alias("feature"), "*").drop("pos")
 
 

@@ -10,7 +10,7 @@ from linktime.operators.skew import lookup
 
 
 def event_time_from_seconds(traversals: DataFrame, column: str = "leave_time") -> DataFrame:
-    """Add ``ts``. A crossing counts from when the vehicle leaves, as only then is its time known."""
+    """Add ``ts``. A crossing counts once the vehicle leaves, as only then is its time known."""
     return traversals.withColumn("ts", event_time(column))
 
 

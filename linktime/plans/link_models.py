@@ -7,6 +7,7 @@ from linktime.columns import ALL_FEATURES, LABEL, PREDICTION, WINDOW_KEY, Featur
 from linktime.functions.clock import Duration
 from linktime.learning.per_link import LinkModels, fit_link_models
 from linktime.operators import evaluation
+from linktime.operators.ranking import top_rows
 from linktime.operators.split import SEED, held_out_rows, train_test_split, training_rows
 from linktime.operators.traversals import restrict_to_links
 from linktime.parallel import together
@@ -44,11 +45,11 @@ def train_per_link_models(
     A link without training samples does not stop the others. It is reported as ``skipped``.
     """
     folder = RunFolder(data.spark, "per-link", output)
-    models = _fit_listed_links(data, links, seed)
+    models = fit_listed_links(data, links, seed)
     predictions = folder.write_predictions(evaluation.with_errors(models.predictions))
     held_out = evaluation.scorable(held_out_rows(predictions))
     by = ["link_id"]
-    preview = evaluation.top_rows(held_out, ["window_start"], evaluation.PREVIEW_ROWS, by)
+    preview = top_rows(held_out, ["window_start"], evaluation.PREVIEW_ROWS, by)
     reports = {
         "skipped": links.join(training_rows(predictions).select(by), by, "left_anti"),
         "metrics": evaluation.regression_metrics(held_out, by=by),
@@ -66,7 +67,7 @@ def network_versus_per_link_models(
     folder = RunFolder(data.spark, "network-versus-per-link", output)
     own_models, network_model = together(
         data.spark,
-        lambda: _fit_listed_links(data, links, seed),
+        lambda: fit_listed_links(data, links, seed),
         lambda: fit_network_model(data, "gbt", seed),
     )
     shared = data.predict(network_model, restrict_to_links(data.windows, links))
@@ -92,7 +93,8 @@ def network_versus_per_link_models(
     return folder.finish(predictions, {"comparison": comparison})
 
 
-def _fit_listed_links(data: TrainingData, links: DataFrame, seed: int) -> LinkModels:
+def fit_listed_links(data: TrainingData, links: DataFrame, seed: int = SEED) -> LinkModels:
+    """The models of ``train_per_link_models``, without reports."""
     usable = links.join(data.links.usable, "link_id", "left_semi")
     windows = train_test_split(restrict_to_links(data.windows, usable), seed=seed)
     return fit_link_models(windows, data.features.traffic, seed)

@@ -114,7 +114,9 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.rows_with_nulls(DataFolder(spark, data_dir).traversals)
 
 
-ROWS_WITH_NULLS_SQL = f"SELECT * FROM traversals WHERE {_nulls(schemas.traversal_schema().names)} > 0"
+ROWS_WITH_NULLS_SQL = f"""
+    SELECT * FROM traversals WHERE {_nulls(schemas.traversal_schema().names)} > 0
+"""
 
 
 def event_time_from_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +141,8 @@ PROJECT_TRAVERSALS_SQL = f"""
 def filter_link(spark: SparkSession, data_dir: str, link_id: int | None = None) -> DataFrame:
     """The traversals of one link, by default the busiest."""
     rows = DataFolder(spark, data_dir).traversals
-    return traversals.filter_link(rows, traversals.busiest_link(rows) if link_id is None else link_id)
+    chosen = traversals.busiest_link(rows) if link_id is None else link_id
+    return traversals.filter_link(rows, chosen)
 
 
 FILTER_LINK_SQL = f"SELECT * FROM traversals WHERE link_id = {sql.BUSIEST_LINK}"

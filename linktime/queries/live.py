@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linktime.queries import sql
 from linktime.queries.models import saved_morning_model
+from linktime.queries.traffic import VEHICLE_TRIPS_SQL
 from linktime.schemas import traversal_schema
 from linktime.sources.scratch import new_folder
 from linktime.sources.tables import DataFolder
@@ -78,8 +79,9 @@ STREAM_CONGESTION_ALERTS_SQL = f"""
     SELECT * FROM (
         SELECT link_id, window_start, count(*) AS traversal_count, avg(travel_time) AS travel_time,
                free_flow_time
-        FROM (SELECT *, {sql.window_start()} - unnest([0, 100, 200]) AS window_start FROM {sql.TIMED})
-        JOIN {sql.FREE_FLOW} USING (link_id) GROUP BY ALL
+        FROM (
+            SELECT *, {sql.window_start()} - unnest([0, 100, 200]) AS window_start FROM {sql.TIMED}
+        ) JOIN {sql.FREE_FLOW} USING (link_id) GROUP BY ALL
     ) WHERE travel_time >= 2 * free_flow_time
 """
 
@@ -106,13 +108,7 @@ def stream_vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_as_stream(table, DataFolder(spark, data_dir).path("traversals"))
 
 
-STREAM_VEHICLE_TRIPS_SQL = f"""
-    SELECT vehicle_id, min(enter_time) AS trip_start, max(leave_time) AS trip_end,
-           count(*) AS crossing_count,
-           first(link_id ORDER BY enter_time, leave_time, link_id) AS origin_link,
-           last(link_id ORDER BY enter_time, leave_time, link_id) AS destination_link
-    FROM {sql.CROSSINGS_BY_TRIP} GROUP BY vehicle_id, trip
-"""
+STREAM_VEHICLE_TRIPS_SQL = VEHICLE_TRIPS_SQL
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,15 @@ def train_per_link_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.drop(*_ERROR_COLUMNS)
 
 
+def per_link_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed link, the traffic features by their share in its own model's gains."""
+    data, links = training_data(spark, data_dir), _listed_links(spark, data_dir)
+    return link_models.fit_listed_links(data, links).importance
+
+
 def network_versus_per_link_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of the listed links, predicted by the network model and by its link's own."""
-    links = named_links(parse_list_lines(DataFolder(spark, data_dir).link_list))
-    data = training_data(spark, data_dir)
+    data, links = training_data(spark, data_dir), _listed_links(spark, data_dir)
     return link_models.network_versus_per_link_models(data, links).predictions
 
 
@@ -138,6 +143,10 @@ def window_duration_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.window_duration_study(data.traversals, data.link_metadata)
 
 
+def _listed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_links(parse_list_lines(DataFolder(spark, data_dir).link_list))
+
+
 def _network_job(
     data: DataFolder, learner: str, output: str | None = None, if_stored: IfStored = "refuse"
 ) -> Run:

@@ -80,7 +80,8 @@ REBUILD_LINK_METADATA_SQL = f"""
     ), degrees AS (
         SELECT node, count(*) FILTER (ends)::INT AS ins, count(*) FILTER (NOT ends)::INT AS outs
         FROM (
-            SELECT unnest([to_node, from_node]) AS node, unnest([true, false]) AS ends FROM link_nodes
+            SELECT unnest([to_node, from_node]) AS node, unnest([true, false]) AS ends
+            FROM link_nodes
         ) GROUP BY node
     )
     SELECT link.link_id,
@@ -158,7 +159,8 @@ CONGESTION_CLUSTERS_SQL = f"""
         FROM joined JOIN {_TOUCHES} ON a = other
         JOIN congested ON congested.link_id = b AND congested.hour = joined.hour
     )
-    SELECT hour, link_id, min(other) AS cluster_id, count(*) AS cluster_size FROM joined GROUP BY ALL
+    SELECT hour, link_id, min(other) AS cluster_id, count(*) AS cluster_size
+    FROM joined GROUP BY ALL
 """
 
 

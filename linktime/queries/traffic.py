@@ -39,7 +39,8 @@ TRAVEL_TIME_LOOKUP_TABLE_SQL = f"""
     FROM (SELECT link_id, unnest(range(30)) AS hour FROM link_metadata)
     LEFT JOIN {sql.FREE_FLOW} USING (link_id)
     LEFT JOIN (
-        SELECT link_id, floor(leave_time / 3600) AS hour, count(*) AS n, avg(travel_time) AS observed
+        SELECT link_id, floor(leave_time / 3600) AS hour,
+               count(*) AS n, avg(travel_time) AS observed
         FROM {sql.TIMED} WHERE travel_time > 0 GROUP BY 1, 2
     ) USING (link_id, hour)
 """
@@ -205,13 +206,28 @@ TURN_TRAVEL_TIMES_SQL = f"""
            avg(leave_time - enter_time) AS mean_time,
            turn_count / sum(turn_count) OVER (PARTITION BY link_id) AS turn_share
     FROM (
-        SELECT *, lead(link_id) OVER in_order AS to_link, lead(enter_time) OVER in_order AS next_entry
+        SELECT *, lead(link_id) OVER in_order AS to_link,
+               lead(enter_time) OVER in_order AS next_entry
         FROM {sql.CROSSINGS}
         WINDOW in_order AS (PARTITION BY vehicle_id ORDER BY enter_time, leave_time, link_id)
     ) WHERE next_entry = leave_time GROUP BY 1, 2
 """
 
 
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole trips with their origin, destination and door-to-door times."""
+    return trips.vehicle_trips(DataFolder(spark, data_dir).traversals)
+
+
+VEHICLE_TRIPS_SQL = f"""
+    SELECT vehicle_id, min(enter_time) AS trip_start, max(leave_time) AS trip_end,
+           count(*) AS crossing_count,
+           first(link_id ORDER BY enter_time, leave_time, link_id) AS origin_link,
+           last(link_id ORDER BY enter_time, leave_time, link_id) AS destination_link
+    FROM {sql.CROSSINGS_BY_TRIP} GROUP BY vehicle_id, trip
+"""
+
+
 def trip_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An older run's hourly times added up along each trip, beside the time really taken."""
     data = DataFolder(spark, data_dir)

@@ -130,7 +130,8 @@ TRAINING_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM {_TRAINING_TABLE}"
 def training_rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that cannot be learned from because of a null, and the inputs at fault."""
     data = DataFolder(spark, data_dir)
-    return training.missing_inputs(windows.window_feature_stats(data.traversals), data.link_metadata)
+    stats = windows.window_feature_stats(data.traversals)
+    return training.missing_inputs(stats, data.link_metadata)
 
 
 TRAINING_ROWS_WITH_NULLS_SQL = """

@@ -14,13 +14,13 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, target = locate(spark, path)
+    system, target = _locate(spark, path)
     return system.exists(target)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, leaving out hidden ones. A missing folder has none."""
-    system, target = locate(spark, folder)
+    system, target = _locate(spark, folder)
     if not system.exists(target):
         return []
     names = (status.getPath().getName() for status in system.listStatus(target))
@@ -29,7 +29,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, target = locate(spark, path)
+    system, target = _locate(spark, path)
     stream = system.open(target)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -39,8 +39,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all, and never replaces another."""
-    system, target = locate(spark, path)
-    _, draft = locate(spark, join(target.getParent().toString(), f"_draft-{uuid.uuid4().hex}"))
+    system, target = _locate(spark, path)
+    _, draft = _locate(spark, join(target.getParent().toString(), f"_draft-{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
@@ -50,7 +50,13 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process has made itself, under a random name."""
+    system, target = _locate(spark, folder)
+    system.delete(target, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove every ``new_folder`` of this process. DataFrames that read from one stop working."""
-    _remove_own(spark, files.join(shared_folder(spark), _OWN_FOLDER))
+    files.remove_own_folder(spark, files.join(shared_folder(spark), _OWN_FOLDER))
 
 
 class WorkFolder:
@@ -63,7 +63,7 @@ class WorkFolder:
         return self
 
     def __exit__(self, *error: object) -> None:
-        _remove_own(self._spark, self._path)
+        files.remove_own_folder(self._spark, self._path)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as a scan, valid until the folder is left."""
@@ -79,8 +79,3 @@ class WorkFolder:
     def save_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``save``, and count the rows in the same pass."""
         return self.save_and_measure(rows, F.count("*"))
-
-
-def _remove_own(spark: SparkSession, own_folder: str) -> None:
-    system, target = files.locate(spark, own_folder)
-    system.delete(target, True)

@@ -2,8 +2,8 @@
 
 An update writes its partitions to a new folder, and then creates the next numbered commit file,
 which lists the folders that make up the table. Readers follow the newest commit. An update that
-stops half way has therefore changed nothing, and can be run again. Nothing is ever overwritten or
-deleted. A table has one writer at a time.
+stops half way has therefore changed nothing, and can be run again. A table has one writer at a
+time, which clears away its own superseded updates and never touches those of earlier runs.
 """
 
 import uuid
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from linktime.sources import files
 from linktime.sources.scratch import WorkFolder
+from linktime.sources.tables import write_parquet
 
 # Partition numbers wrap around here, so that wild clock times cannot make a commit file grow.
 MAX_PARTITIONS = 4096
@@ -23,6 +24,9 @@ MAX_PARTITIONS = 4096
 # A partition that has been appended to this often is rewritten as one by the next update.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A superseded update stays for this many more commits, so that slow readers can finish.
+RETAINED_COMMITS = 24
+
 _PARTITION = "partition"
 
 
@@ -54,6 +58,7 @@ class VersionedTable:
         number = F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0))
         self._partition = number.cast("int")
         self._known = _Commit()
+        self._last_needed: dict[str, int] = {}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the newest commit: all, or those of some partitions."""
@@ -86,12 +91,14 @@ class VersionedTable:
         version = previous.version + 1
         update = f"data/{version:010d}-{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(files.join(self._path, update))
+        write_parquet(placed, files.join(self._path, update), _PARTITION)
         for name in files.child_names(self._spark, files.join(self._path, update)):
             key = name.removeprefix(f"{_PARTITION}=")
             folders[key] = [*folders.get(key, []), files.join(update, name)]
         commit = _Commit(version, folders, previous.applied | {delivery.source: delivery.number})
         files.create_json(self._spark, self._commit_file(version), asdict(commit))
+        self._last_needed[update] = version
+        self._clear_own_updates(commit)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
@@ -135,6 +142,15 @@ class VersionedTable:
             rows = rule(self.read(reached), updates) if self._folders(reached) else updates
             self.commit(rows, delivery, replacing=reached)
 
+    def _clear_own_updates(self, commit: _Commit) -> None:
+        needed = {name.rpartition("/")[0] for names in commit.folders.values() for name in names}
+        for update, version in list(self._last_needed.items()):
+            if update in needed:
+                self._last_needed[update] = commit.version
+            elif commit.version - version > RETAINED_COMMITS:
+                files.remove_own_folder(self._spark, files.join(self._path, update))
+                del self._last_needed[update]
+
     def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
         return [
             files.join(self._path, folder)

@@ -6,6 +6,7 @@ from linktime.columns import LABEL, LEVELS, WINDOW_KEY, window_stat_columns
 from linktime.functions.clock import WINDOW_SECONDS, Duration, duration_seconds
 from linktime.sources import files
 from linktime.sources.published import publish, read_published
+from linktime.sources.tables import write_parquet
 
 
 def window_stats_folder(output: str, duration: Duration, levels: int) -> str:
@@ -47,7 +48,7 @@ def find_window_stats(
 
 def write_stats_by_duration(stats: DataFrame, path: str) -> DataFrame:
     """Write statistics of several window lengths, one folder each, and return them as read back."""
-    stats.write.partitionBy("duration").parquet(str(path))
+    write_parquet(stats, path, "duration")
     return stats.sparkSession.read.schema(stats.schema).parquet(str(path)).select(stats.columns)
 
 

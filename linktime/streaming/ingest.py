@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from linktime.columns import LABEL, LEVELS
 from linktime.functions.clock import DAY, hour_number, window_number
 from linktime.functions.numbers import is_finite, null_count, row_hash
+from linktime.operators.ranking import top_rows
+from linktime.operators.trips import CROSSING_KEY
 from linktime.parallel import together
 from linktime.schemas import traversal_schema
 from linktime.sources.scratch import WorkFolder
@@ -17,7 +19,7 @@ CLOCK_TOLERANCE = 0.001
 
 OK = "ok"
 
-_IDENTITY = ["fingerprint", "link_id", "leave_time"]
+_FINGERPRINT = ["row_hash", "crossing_hash"]
 _RECEIPT_KEY = ["link_id", "status"]
 
 
@@ -33,20 +35,20 @@ def traversal_status(levels: int = LEVELS) -> Column:
 
 
 class TraversalIngest(LiveTable):
-    """Appends sound traversals to ``accepted`` and the others to ``quarantine``.
+    """Appends sound traversals to one table and the others to a quarantine.
 
-    A repeat may come at any later time, but it has the leave time of its original. So a batch is
-    checked against just the stored partitions that it reaches, and just three of their columns: the
-    link, the leave time, and a 64-bit ``fingerprint`` that tells apart the few rows sharing both.
+    Repeats are told by a 128-bit fingerprint of the row. One may come at any later time, but it has
+    the leave time of its original. So a batch is checked against just the stored partitions that it
+    reaches, and just the fingerprints in those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, levels: int = LEVELS):
         schema = traversal_schema(levels)
         super().__init__(spark, folder, schema, schema.names)
         self._levels = levels
-        stored = f"{schema.toDDL()}, fingerprint bigint"
-        self.accepted = self._table("accepted", stored, hour_number("leave_time"))
-        self.quarantine = self._table(
+        stored = f"{schema.toDDL()}, row_hash bigint, crossing_hash bigint"
+        self._accepted = self._table("accepted", stored, hour_number("leave_time"))
+        self._quarantine = self._table(
             "quarantine", f"{stored}, status string", window_number("leave_time", DAY)
         )
         self._receipts = self._table(
@@ -55,31 +57,44 @@ class TraversalIngest(LiveTable):
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Store the rows that are new, and count all of them as received."""
-        counted = batch.groupBy(self.inputs).agg(F.count("*").alias("received_count"))
-        marks = {"status": traversal_status(self._levels), "fingerprint": row_hash(self.inputs)}
-        is_ok = F.col("status") == OK
+        marked = batch.withColumns(
+            {
+                "status": traversal_status(self._levels),
+                "row_hash": row_hash(self.inputs),
+                "crossing_hash": row_hash(CROSSING_KEY),
+            }
+        )
+
+        def append_new(table: VersionedTable, belongs: Column) -> None:
+            seen = table.read(table.partitions_of(arrivals.where(belongs))).select(_FINGERPRINT)
+            first_copies = top_rows(marked.where(belongs), ["link_id"], 1, by=_FINGERPRINT)
+            table.commit(first_copies.join(seen, _FINGERPRINT, "left_anti"), delivery)
+
         with WorkFolder(self.spark, "ingest") as work:
-            distinct = work.save(counted.withColumns(marks))
+            arrivals = work.save(marked.select(*_RECEIPT_KEY, "leave_time"))
+            receipts = _add_up(arrivals.withColumn("received_count", F.lit(1)))
             together(
                 self.spark,
-                lambda: _append_unseen(self.accepted, distinct.where(is_ok), delivery),
-                lambda: _append_unseen(self.quarantine, distinct.where(~is_ok), delivery),
-                lambda: self._receipts.merge(_receipts(distinct), _receipts, delivery),
+                lambda: append_new(self._accepted, F.col("status") == OK),
+                lambda: append_new(self._quarantine, F.col("status") != OK),
+                lambda: self._receipts.merge(receipts, _add_up, delivery),
             )
 
+    def accepted(self) -> DataFrame:
+        """The sound traversals, each once."""
+        return self._accepted.read().drop(*_FINGERPRINT)
+
+    def quarantined(self) -> DataFrame:
+        """The other traversals, each once, with their ``status``."""
+        return self._quarantine.read().drop(*_FINGERPRINT)
+
     def read(self) -> DataFrame:
         """Per link and status, the rows received with their repeats, and the rows stored."""
-        accepted = self.accepted.read().select("link_id", F.lit(OK).alias("status"))
-        stored = accepted.union(self.quarantine.read().select(_RECEIPT_KEY))
+        accepted = self.accepted().select("link_id", F.lit(OK).alias("status"))
+        stored = accepted.union(self.quarantined().select(_RECEIPT_KEY))
         counts = stored.groupBy(_RECEIPT_KEY).agg(F.count("*").alias("stored_count"))
         return self._receipts.read().join(counts, _RECEIPT_KEY)
 
 
-def _append_unseen(table: VersionedTable, rows: DataFrame, delivery: Delivery) -> None:
-    seen = table.read(table.partitions_of(rows)).select(_IDENTITY)
-    is_repeat = [rows[name].eqNullSafe(seen[name]) for name in _IDENTITY]
-    table.commit(rows.join(seen, is_repeat, "left_anti"), delivery)
-
-
-def _receipts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_RECEIPT_KEY).agg(F.sum("received_count").alias("received_count"))
+def _add_up(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy(_RECEIPT_KEY).agg(F.sum("received_count").alias("received_count"))

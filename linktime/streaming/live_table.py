@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from linktime.codegen import wide_stages_unfused
 from linktime.sources import files
 from linktime.sources.versioned import Delivery, VersionedTable
 
@@ -57,14 +58,15 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"5 minutes"``, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream.select(self.inputs))
             .writeStream.outputMode("update")
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .foreachBatch(lambda batch, number: self.apply(batch, Delivery(_STREAM, number)))
             .trigger(**trigger)
-            .start()
         )
+        with wide_stages_unfused(self.spark):
+            return writer.start()
 
     def _table(self, name: str, ddl: str, partition: Column) -> VersionedTable:
         return VersionedTable(self.spark, files.join(self.folder, name), ddl, partition)

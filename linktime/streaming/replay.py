@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from linktime.functions.draws import draw_integer
 from linktime.settings import cores
 from linktime.sources.scratch import new_folder
+from linktime.sources.tables import write_parquet
 from linktime.sources.versioned import Delivery
 from linktime.streaming.live_table import LiveTable
 
@@ -46,5 +47,5 @@ def _copy_into_more_files(rows: DataFrame, batches: int) -> str:
     spark, batch_rows = rows.sparkSession, math.ceil(rows.count() / batches)
     files_per_batch = min(cores(spark), max(1, batch_rows // _MIN_FILE_ROWS))
     folder = new_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(folder)
+    write_parquet(rows, folder, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
     return folder

@@ -24,7 +24,7 @@ def test_a_trained_model_can_be_used_for_scoring(spark, run, tmp_path):
 
     (folder,) = tmp_path.glob("network-linear-*")
     run(f"score {inputs} --model {folder}/model --output {{out}}/scores")
-    scores, trained = (spark.read.parquet(p) for p in (f"{tmp_path}/scores", f"{folder}/predictions"))
+    scores, trained = map(spark.read.parquet, (f"{tmp_path}/scores", f"{folder}/predictions"))
     assert scores.count() == trained.count() > 0
 
 

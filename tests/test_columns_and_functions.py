@@ -57,7 +57,7 @@ def test_the_declared_layout_goes_level_by_level():
 
 @pytest.mark.parametrize(
     ("duration", "seconds"),
-    [(100, 100), ("100", 100), ("100 seconds", 100), (" 1 Hour 30 minutes", 5400), ("1 day", 86400)],
+    [(7, 7), ("100", 100), ("100 seconds", 100), (" 1 Hour 30 minutes", 5400), ("1 day", 86400)],
 )
 def test_window_lengths(duration, seconds):
     assert clock.duration_seconds(duration) == seconds

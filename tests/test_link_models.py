@@ -48,7 +48,8 @@ def test_only_features_that_vary_are_important(models):
 def test_no_model_sees_other_links_or_held_out_labels(windows, models):
     spoiled = F.when(F.col("is_test") | (F.col("link_id") != 1), 1e6).otherwise(F.col(LABEL))
     other = fit_link_models(windows.withColumn(LABEL, spoiled), NAMES)
-    assert_same_rows(*(each.predictions.where("link_id = 1").drop(LABEL) for each in (models, other)))
+    before, after = (each.predictions.where("link_id = 1").drop(LABEL) for each in (models, other))
+    assert_same_rows(after, before)
 
 
 def test_a_link_too_large_for_a_task_gets_the_same_model_from_mllib(configure, windows, models):

@@ -43,9 +43,10 @@ def feed(spark, tmp_path, monkeypatch):
         arrivals = building.traversals(spark, rows).coalesce(1)
         arrivals.write.mode("append").parquet(str(tmp_path / "source"))
         if stop_after:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-                patch.setattr(files, "create_json", create_and_stop)
+            monkeypatch.setattr(files, "create_json", create_and_stop)
+            with pytest.raises(StreamingQueryException, match="the machine is lost"):
                 follow()
+            monkeypatch.undo()
         return follow()
 
     return send
@@ -97,28 +98,26 @@ def test_ingest_stores_each_row_once_and_sets_unsound_ones_aside(spark, feed):
     def table(spark, folder):
         return TraversalIngest(spark, folder, levels=0)
 
-    sound = crossing(1, 0, 10)
+    sound, other = crossing(1, 0, 10, "v"), crossing(1, 0, 10, "V")
     unsound = [
         sound | {"leave_time": None},
         sound | {"leave_time": math.nan},
         sound | {"travel_time": 10.002},
     ]
     feed(table, [sound, sound, *unsound])
-    landed = feed(table, [sound, crossing(1, 0, 10, "V"), *unsound], stop_after="accepted")
+    landed = feed(table, [sound, other, *unsound], stop_after="accepted")
     assert_same_rows(
         landed.read(),
         [(1, "ok", 4, 2), (1, "has_null", 2, 1), (1, "bad_time", 2, 1), (1, "time_mismatch", 2, 1)],
     )
-    assert_same_rows(
-        landed.accepted.read().drop("fingerprint"),
-        building.traversals(spark, [sound, crossing(1, 0, 10, "V")]),
-    )
+    assert_same_rows(landed.accepted(), building.traversals(spark, [sound, other]))
+    assert_same_rows(landed.quarantined().drop("status"), building.traversals(spark, unsound))
 
 
 def test_live_scores_equal_those_of_the_complete_windows(spark, feed, tmp_path):
     links, features = building.metadata(spark, {1: {}}), FeatureSet(0)
     early = [crossing(1, 100 * n, 105 * n + 10, vehicles_on_road=n) for n in range(6)]
-    late = [crossing(1, 0, 50, vehicles_on_road=9), crossing(1, 100, 110, vehicles_on_road=math.nan)]
+    late = [crossing(1, 0, 50, vehicles_on_road=9), early[1] | {"vehicles_on_road": math.nan}]
     history = building.traversals(spark, early)
     model = scoring.train_until(history, links, learner="linear", features=features)
     path = model.save(spark, tmp_path / "model")

@@ -71,6 +71,13 @@ def test_the_reports_agree_with_the_held_out_rows(run):
     )
 
 
+def test_extreme_errors_come_in_order_with_their_inputs(tables, run):
+    rows = run.reports["extreme_errors"].collect()
+    assert [row.position for row in rows] == list(range(1, 11)) * 5
+    lengths = dict(tables.link_metadata.select("link_id", "length").na.fill(0).collect())
+    assert all(row.inputs["length"] == lengths[row.link_id] for row in rows)
+
+
 def test_importances_are_the_shares_of_the_gains(run):
     booster = run.model.regressor
     ranked = explain.gain_and_split_importance(booster, ALL_FEATURES.names).toPandas()

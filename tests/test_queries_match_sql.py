@@ -31,7 +31,8 @@ def test_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["build_training_table", "convert_hourly_csv", "regression_metrics", "turn_travel_times"]
+    "name",
+    ["build_training_table", "convert_hourly_csv", "regression_metrics", "turn_travel_times"],
 )
 def test_on_recorded_traffic(spark, small_dir, name):
     check(spark, name, small_dir)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from linktime.codegen import METHOD_LIMIT_SETTING
 from linktime.operators.hourly import clean_hourly
+from linktime.parallel import side_by_side
 from linktime.plans import publishing
 from linktime.schemas import MissingColumnsError
 from linktime.sources import files, link_list, scratch, versioned
@@ -87,6 +89,14 @@ def test_a_control_file_is_never_replaced(spark, tmp_path):
     assert files.read_json(spark, tmp_path / "state.json") == {"a": 1}
 
 
+@pytest.mark.parametrize("own_limit", [None, "9000"])
+def test_writes_leave_the_sessions_settings_as_they_were(spark, configure, own_limit):
+    if own_limit:
+        configure({METHOD_LIMIT_SETTING: own_limit})
+    side_by_side(spark, lambda size: scratch.materialize(spark.range(size), "table"), range(4))
+    assert spark.conf.get(METHOD_LIMIT_SETTING, None) == own_limit
+
+
 class TestScratch:
     def test_tables_go_to_the_folder_that_the_session_names(self, spark):
         (written,) = scratch.materialize(spark.range(3).coalesce(1), "table").inputFiles()
@@ -163,6 +173,15 @@ class TestVersionedTable:
         open_table().commit(spark.range(5), Delivery("second"), replacing=[0])
         assert open_table().read().count() == 5
 
+    def test_a_writer_clears_only_its_own_updates(self, spark, open_table, monkeypatch, tmp_path):
+        monkeypatch.setattr(versioned, "RETAINED_COMMITS", 1)
+        open_table().commit(spark.range(1), Delivery("an earlier run"))
+        table = open_table()
+        for number in range(4):
+            table.commit(spark.range(number + 1), Delivery("stream", number), replacing=[0])
+        assert sorted(int(update.name[:10]) for update in tmp_path.glob("data/*")) == [1, 4, 5]
+        assert table.read().count() == 4
+
     def test_many_appends_are_gathered(self, spark, open_table, monkeypatch):
         monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
         table = open_table()

@@ -12,7 +12,7 @@ from linktime.operators.evaluation import regression_metrics
 from linktime.operators.split import held_out_rows, link_folds, three_way_split
 from linktime.plans import forecast, link_models, road_changes, studies
 from linktime.plans.data import TrainingData
-from linktime.sources.tables import DataFolder, small_table
+from linktime.sources.tables import DataFolder
 from tests import building
 from tests.comparing import assert_same_rows, error_against_the_mean
 
@@ -92,7 +92,7 @@ def test_forecasts_pair_each_sample_with_the_very_next(data):
         ],
     )
     assert error_against_the_mean(run.predictions.toPandas(), "next_travel_time", "forecast") < 0.6
-    assert {row.method for row in run.reports["metrics"].collect()} == {"forecast", "repeat_present"}
+    assert set(run.reports["metrics"].toPandas().method) == {"forecast", "repeat_present"}
 
 
 def test_ranges_hold_nine_in_ten_held_out_times_and_are_narrow(data):
@@ -100,7 +100,8 @@ def test_ranges_hold_nine_in_ten_held_out_times_and_are_narrow(data):
     tested = rows[rows.is_test]
     assert rows[PREDICTION].between(rows.low_time, rows.high_time).all()
     assert 0.86 <= tested[LABEL].between(tested.low_time, tested.high_time).mean() <= 0.94
-    assert (tested.high_time - tested.low_time).mean() < np.ptp(rows[LABEL].quantile([0.05, 0.95])) / 2
+    blind_width = np.ptp(rows[LABEL].quantile([0.05, 0.95]))
+    assert (tested.high_time - tested.low_time).mean() < blind_width / 2
 
 
 def test_both_modes_are_compared_on_the_same_windows(tables, data):
@@ -112,14 +113,14 @@ def test_both_modes_are_compared_on_the_same_windows(tables, data):
         assert row[f"{row.better}_rmse"] == min(row.network_rmse, row.link_rmse)
 
 
-def test_a_wider_road_is_quicker_and_only_its_neighbours_are_touched(spark):
+def test_a_wider_road_is_quicker_and_only_its_neighbours_are_touched(spark, tmp_path):
     lanes = {link: 1.0 + link % 2 for link in range(10)}
-    nodes = building.link_nodes(spark, {link: (2 * link, 2 * link + 1) for link in lanes} | {9: (17, 19)})
+    apart = {link: (2 * link, 2 * link + 1) for link in lanes}
+    nodes = building.link_nodes(spark, apart | {9: (apart[8][1], 19)})
     roads = {link: {"lanes": count, "capacity": 900 * count} for link, count in lanes.items()}
     rows = [building.crossing(link, 0, 60 / count) for link, count in lanes.items()]
-    changes = small_table(
-        spark, [(0, 1.0, False), (8, 0.0, True)], "link_id long, added_lanes double, closed boolean"
-    )
+    (tmp_path / "changes.csv").write_text("link_id,added_lanes,closed\n0,1,\n8,,true\n")
+    changes = road_changes.scan_road_changes(spark, tmp_path / "changes.csv")
     inputs = building.traversals(spark, rows, 1), nodes, building.metadata(spark, roads), changes
     found = road_changes.what_if_road_changes(*inputs, features=FeatureSet(1))
 

@@ -35,7 +35,7 @@ def test_a_turn_needs_the_very_next_crossing_to_follow_at_once(spark):
     rows = [
         *[crossing(1, 0, 2000, "slow"), crossing(2, 2000, 2010, "slow")],
         *[crossing(1, 0, 10, "quick"), crossing(3, 10, 20, "quick"), crossing(4, 21, 30, "quick")],
-        *[crossing(1, 0, 900, "twin"), crossing(9, 400, 410, "twin"), crossing(2, 900, 910, "twin")],
+        *[crossing(1, 0, 900, "two"), crossing(9, 400, 410, "two"), crossing(2, 900, 910, "two")],
     ]
     turns = trips.turn_travel_times(building.traversals(spark, rows))
     assert_same_rows(turns, [(1, 2, 1, 2000.0, 0.5), (1, 3, 1, 10.0, 0.5)])
