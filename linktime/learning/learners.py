@@ -42,7 +42,7 @@ HISTOGRAM_LEAF_ROWS = 20
 # Every tree level is a job in which each task sends a full set of histograms, so tasks must not be
 # too small; and a task keeps its binned rows in memory, so they must not be too large.
 _MIN_TASK_ROWS = 2_500
-_MAX_TASK_ROWS = 100_000
+_MAX_TASK_ROWS = 400_000
 
 
 def boosted_trees(
@@ -72,8 +72,8 @@ def histogram_trees(label: str = LABEL, seed: int = SEED) -> GBTRegressor:
 def least_squares(label: str = LABEL) -> LinearRegression:
     """Unregularised least squares with an intercept.
 
-    One pass over the rows sums the normal equations. If features are collinear they are solved by
-    iteration, whose steps read no rows, so it can afford to run until it has converged.
+    One pass over the rows sums the normal equations, which are solved exactly if they can be. With
+    collinear features, such as a window's, the best fit is approached by steps that read no rows.
     """
     return LinearRegression(
         labelCol=label,

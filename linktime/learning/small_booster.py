@@ -5,28 +5,13 @@ links. This follows the same recipe (Friedman, "Greedy function approximation",
 tree is fitted to the labels, and each later one takes a step down the gradient of the squared loss.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
 # A drop in squared error below this share of the labels' sum of squares is floating-point noise.
 _NOISE = 1e-20
 
-
-@dataclass(frozen=True)
-class Tree:
-    """A full tree, level by level. A node that is not split sends all its rows to the left."""
-
-    features: list[np.ndarray]
-    thresholds: list[np.ndarray]
-    leaves: np.ndarray
-
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row ends in."""
-        everyone, node = np.arange(len(rows)), np.zeros(len(rows), dtype=np.intp)
-        for feature, threshold in zip(self.features, self.thresholds, strict=True):
-            node = 2 * node + (rows[everyone, feature[node]] > threshold[node])
-        return self.leaves[node]
+# The feature and the threshold of every node on one level of a tree.
+_Splits = tuple[np.ndarray, np.ndarray]
 
 
 class SmallBooster:
@@ -35,54 +20,74 @@ class SmallBooster:
     def __init__(
         self, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, bins: int, step: float
     ):
-        cuts = [_cut_points(values, bins) for values in rows.T]
-        self._bins = max(map(len, cuts)) + 1
-        self._cuts = np.full((len(cuts), self._bins), np.inf)
-        self._cells = np.empty(rows.shape, dtype=np.intp)
-        for feature, points in enumerate(cuts):
-            self._cuts[feature, : len(points)] = points
-            self._cells[:, feature] = feature * self._bins + points.searchsorted(rows[:, feature])
+        self._cells, self._features, self._thresholds = _bin(rows, bins)
+        self._earlier_features = np.unique(self._features, return_inverse=True)[1]
         self._least_gain = _NOISE * float(labels @ labels)
+        self._trees: list[tuple[list[_Splits], np.ndarray]] = []
+        self.gains = np.zeros(rows.shape[1])
 
-        self.gains = np.zeros(len(cuts))
-        self._trees = [self._grow(rows, labels, depth, weight=1.0)]
-        residuals = labels.copy()
-        for _ in range(trees - 1):
-            residuals -= self._trees[-1].predict(rows)
-            self._trees.append(self._grow(rows, 2 * residuals, depth, weight=step))
+        residuals = labels - self._add_tree(rows, labels, depth, weight=1.0)
+        while len(self._trees) < trees and residuals @ residuals > self._least_gain:
+            residuals -= self._add_tree(rows, 2 * residuals, depth, weight=step)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """The sum of all trees."""
-        return sum(tree.predict(rows) for tree in self._trees)
-
-    def _grow(self, rows: np.ndarray, target: np.ndarray, depth: int, weight: float) -> Tree:
-        everyone, node = np.arange(len(rows)), np.zeros(len(rows), dtype=np.intp)
-        features, thresholds = [], []
+        """The sum over all trees of the leaf that each row ends in."""
+        total = np.zeros(len(rows))
+        for levels, leaves in self._trees:
+            node = np.zeros(len(rows), dtype=np.intp)
+            for splits in levels:
+                node = _descend(rows, node, splits)
+            total += leaves[node]
+        return total
+
+    def _add_tree(
+        self, rows: np.ndarray, target: np.ndarray, depth: int, weight: float
+    ) -> np.ndarray:
+        """Grow a tree level by level, and return what it predicts for the rows."""
+        node, levels = np.zeros(len(rows), dtype=np.intp), []
         for level in range(depth):
-            feature, threshold = self._best_splits(node, target, 2**level)
-            node = 2 * node + (rows[everyone, feature[node]] > threshold[node])
-            features.append(feature)
-            thresholds.append(threshold)
-        return Tree(features, thresholds, weight * _means(node, target, 2**depth))
-
-    def _best_splits(
-        self, node: np.ndarray, target: np.ndarray, nodes: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best feature and threshold of each node of a level, from one joint histogram."""
-        shape, size = (nodes, *self._cuts.shape), nodes * self._cuts.size
-        cells = (self._cells + (node * self._cuts.size)[:, None]).ravel()
-        offsets = np.repeat(target - _means(node, target, nodes)[node], shape[1])
-        left_rows = np.bincount(cells, None, size).reshape(shape).cumsum(2)
-        left_sum = np.bincount(cells, offsets, size).reshape(shape).cumsum(2)
-        all_rows = left_rows[:, :, -1:]
-        balance = left_rows * (all_rows - left_rows)
-        gain = np.divide(left_sum**2 * all_rows, balance, out=np.zeros(shape), where=balance > 0)
-
-        gain = gain.reshape(nodes, -1)
-        best, best_gain = gain.argmax(1), gain.max(1)
-        worthwhile, feature = best_gain > self._least_gain, best // self._bins
-        np.add.at(self.gains, feature[worthwhile], best_gain[worthwhile])
-        return feature, np.where(worthwhile, self._cuts.ravel()[best], np.inf)
+            levels.append(self._best_splits(node, target, 2**level))
+            node = _descend(rows, node, levels[-1])
+        leaves = weight * _means(node, target, 2**depth)
+        self._trees.append((levels, leaves))
+        return leaves[node]
+
+    def _best_splits(self, node: np.ndarray, target: np.ndarray, nodes: int) -> _Splits:
+        """The best split of each node. One not worth splitting sends all its rows to the left.
+
+        A node's offsets from its mean sum to zero over each feature's cells, so one running sum
+        over all cells gives the left side of every possible split.
+        """
+        width = len(self._features)
+        cells = (self._cells + node * width).ravel()
+        offsets = np.tile(target - _means(node, target, nodes)[node], len(self._cells))
+        left_sum = np.bincount(cells, offsets, nodes * width).reshape(nodes, width).cumsum(1)
+        passed = np.bincount(cells, None, nodes * width).reshape(nodes, width).cumsum(1)
+        size = np.bincount(node, None, nodes)[:, None]
+        left_rows = passed - size * self._earlier_features
+        gain = left_sum**2 / np.maximum(left_rows * (size - left_rows), 1)
+
+        best, best_gain = gain.argmax(1), gain.max(1) * size[:, 0]
+        feature, worthwhile = self._features[best], best_gain > self._least_gain
+        self.gains += np.bincount(feature, best_gain * worthwhile, len(self.gains))
+        return feature, np.where(worthwhile, self._thresholds[best], np.inf)
+
+
+def _bin(rows: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The *cell* of every value, and each cell's feature and upper edge.
+
+    Cells are the bins of all features, numbered in one run. Features that bin the rows alike offer
+    the same splits, so only the first of them is kept.
+    """
+    cells, features, edges = {}, [], []
+    for feature, values in enumerate(rows.T):
+        cuts = _cut_points(values, bins)
+        binned = cuts.searchsorted(values)
+        if binned.tobytes() not in cells:
+            cells[binned.tobytes()] = len(edges) + binned
+            features += [feature] * (len(cuts) + 1)
+            edges += [*cuts, np.inf]
+    return np.stack(list(cells.values())), np.array(features), np.array(edges)
 
 
 def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
@@ -95,5 +100,10 @@ def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
     return midpoints[np.unique(chosen.clip(max=len(midpoints) - 1))]
 
 
+def _descend(rows: np.ndarray, node: np.ndarray, splits: _Splits) -> np.ndarray:
+    feature, threshold = splits
+    return 2 * node + (rows[np.arange(len(rows)), feature[node]] > threshold[node])
+
+
 def _means(node: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
     return np.bincount(node, target, nodes) / np.maximum(np.bincount(node, None, nodes), 1)

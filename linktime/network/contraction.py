@@ -6,37 +6,79 @@ lowest. The graph shrinks by a steady factor, so the passes grow with the logari
 rather than with its diameter, which on a road map is large.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linktime.functions.draws import draw_integer
 from linktime.sources.scratch import WorkFolder, materialize
 
+# Regions stop growing once few enough pairs of groups touch for groups of about the wanted size.
+_BORDERS_PER_REGION = 16
+_MIN_REGIONS = 4
 
-def group_nodes(edges: DataFrame, scope: Sequence[str] = (), until_edges: int = 0) -> DataFrame:
-    """Give every ``node`` of the ``from_node``, ``to_node`` pairs a ``group``, ignoring direction.
 
-    Merging goes on until at most ``until_edges`` pairs of groups touch, so with 0 the groups are
-    the connected components. Each value of the ``scope`` columns is a graph of its own.
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Give every ``node`` of the ``from_node``, ``to_node`` pairs a ``label`` for its component.
+
+    Direction is ignored. Each value of the ``scope`` columns is a graph of its own.
     """
+    with WorkFolder(edges.sparkSession, "contraction") as work:
+        passes = _contract(edges, scope, work, until_edges=0)
+        labelled = [groups.withColumn("label", F.col("group")) for groups in passes]
+        return materialize(_widest_labels(labelled, scope), "components")
 
-    def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        parents = coarse.select(*scope, F.col("node").alias("group"), F.col("group").alias("top"))
-        joined = fine.join(parents, [*scope, "group"], "left")
-        return joined.select(*scope, "node", F.coalesce("top", "group").alias("group"))
 
-    with WorkFolder(edges.sparkSession, "contraction") as work:
-        passes = []
-        for number in count():
-            groups = work.save(_lowest_neighbours(edges, scope, number))
-            passes.append(groups)
-            edges, remaining = work.save_and_count(_edges_between(groups, edges, scope))
-            if remaining <= until_edges:
-                break
-        return materialize(reduce(refine, reversed(passes)), "node-groups")
+def compact_regions(edges: DataFrame, limit: int, work: WorkFolder) -> DataFrame:
+    """Add a ``region`` of about ``limit`` edges at most, whose start nodes lie close together.
+
+    A node's region is the widest of its groups that keeps to the limit. The edges of a node that
+    exceeds it alone are dealt into several regions.
+    """
+    edges, size = work.save_and_count(edges)
+    by_node = edges.groupBy(F.col("from_node").alias("node"))
+    node_sizes = sizes = work.save(by_node.agg(F.count("*").alias("size")))
+
+    borders = _BORDERS_PER_REGION * max(_MIN_REGIONS, math.ceil(size / limit))
+    labelled = []
+    for number, groups in enumerate(_contract(edges, (), work, until_edges=borders)):
+        totals = groups.join(sizes, "node").groupBy("group").agg(F.sum("size").alias("size"))
+        totals = work.save(totals)
+        fitting = groups.join(totals.where(F.col("size") <= limit), "group", "left_semi")
+        labelled.append(fitting.withColumn("label", F.xxhash64(F.lit(number), "group")))
+        sizes = totals.withColumnRenamed("group", "node")
+
+    nodes = node_sizes.join(_widest_labels(labelled, ()), "node", "left")
+    share = draw_integer(F.ceil(F.col("size") / limit), 0, *edges.columns)
+    region = F.coalesce("label", F.xxhash64("node", share)).alias("region")
+    return edges.join(nodes, F.col("from_node") == F.col("node")).select(region, *edges.columns)
+
+
+def _contract(
+    edges: DataFrame, scope: Sequence[str], work: WorkFolder, until_edges: int
+) -> Iterator[DataFrame]:
+    """Each pass's ``group`` of every ``node``. The groups of one pass are the nodes of the next."""
+    for number in count():
+        groups = work.save(_lowest_neighbours(edges, scope, number))
+        yield groups
+        edges, remaining = work.save_and_count(_edges_between(groups, edges, scope))
+        if remaining <= until_edges:
+            return
+
+
+def _widest_labels(passes: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+    """Hand the ``label`` of each group down the passes, to the nodes that it was merged from."""
+
+    def hand_down(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+        wider = wide.select(*scope, F.col("node").alias("group"), F.col("label").alias("wider"))
+        joined = narrow.join(wider, [*scope, "group"], "left")
+        return joined.withColumn("label", F.coalesce("wider", "label"))
+
+    return reduce(hand_down, reversed(passes)).select(*scope, "node", "label")
 
 
 def _lowest_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktime.network.contraction import group_nodes
+from linktime.network.contraction import connected_components
 from linktime.operators.congestion import (
     CONGESTION_FACTOR,
     hourly_travel_time,
@@ -39,12 +39,12 @@ def congestion_clusters(
         .select("hour", "link_id", "from_node", "to_node"),
         "congested-links",
     )
-    groups = group_nodes(congested, scope=["hour"]).withColumnRenamed("node", "from_node")
-    members = congested.join(groups, ["hour", "from_node"])
-    clusters = members.groupBy("hour", "group").agg(
+    labels = connected_components(congested, scope=["hour"]).withColumnRenamed("node", "from_node")
+    members = congested.join(labels, ["hour", "from_node"])
+    clusters = members.groupBy("hour", "label").agg(
         F.min("link_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, clusters, ["hour", "group"]).select(
+    return lookup(members, clusters, ["hour", "label"]).select(
         "hour", "link_id", "cluster_id", "cluster_size"
     )
 

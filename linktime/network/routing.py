@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from linktime.columns import LABEL
 from linktime.functions.clock import HOUR
-from linktime.functions.draws import draw_integer
 from linktime.functions.numbers import is_finite, is_positive
-from linktime.network.contraction import group_nodes
+from linktime.network.contraction import compact_regions
 from linktime.operators.congestion import hourly_travel_time
 from linktime.operators.metadata import free_flow_times
-from linktime.operators.skew import lookup
 from linktime.operators.traversals import busiest_link, filter_link
 from linktime.settings import MAX_REGION_ROWS
 from linktime.sources.scratch import WorkFolder, materialize
@@ -35,9 +33,6 @@ MORNING_PEAK = 28_500.0
 
 CONNECTION_COLUMNS = ("from_node", "to_node", "opens", "closes", "cost")
 
-_MIN_REGIONS = 4
-_BORDERS_PER_REGION = 16
-
 
 def hub_node(traversals: DataFrame, link_nodes: DataFrame) -> DataFrame:
     """The ``node_id`` at which the busiest link of the map ends."""
@@ -85,11 +80,13 @@ def hourly_connections(
 
 def earliest_arrivals(connections: DataFrame, origins: DataFrame, departure: float) -> DataFrame:
     """The earliest ``arrival_time`` at every ``node_id`` that can be reached from ``origins``."""
+    spark = connections.sparkSession
     starts = origins.select(
         F.col("node_id").cast("bigint").alias("node"), F.lit(float(departure)).alias("time")
     ).distinct()
-    with WorkFolder(connections.sparkSession, "routing") as work:
-        roads = _in_regions(connections.where(F.col("closes") > departure), work)
+    with WorkFolder(spark, "routing") as work:
+        still_open = connections.select(*CONNECTION_COLUMNS).where(F.col("closes") > departure)
+        roads = work.save(compact_regions(still_open.distinct(), MAX_REGION_ROWS.of(spark), work))
         gates = work.save(_gates(roads, starts))
         entries, pending = work.save_and_count(
             gates.join(starts, "node").select("region", "node", "time", F.lit(True).alias("news"))
@@ -104,25 +101,6 @@ def earliest_arrivals(connections: DataFrame, origins: DataFrame, departure: flo
         return materialize(arrivals.agg(F.min("time").alias("arrival_time")), "arrivals")
 
 
-def _in_regions(connections: DataFrame, work: WorkFolder) -> DataFrame:
-    """Add a ``region``. Ids say nothing about where a node lies, so regions are grown on the map.
-
-    One that grows too large, say at a huge junction, is dealt at random into smaller ones.
-    """
-    limit = MAX_REGION_ROWS.of(connections.sparkSession)
-    connections, size = work.save_and_count(connections)
-    borders = _BORDERS_PER_REGION * max(_MIN_REGIONS, math.ceil(size / limit))
-    groups = group_nodes(connections, until_edges=borders).withColumnRenamed("node", "from_node")
-    grouped = connections.join(groups, "from_node")
-    shares = grouped.groupBy("group").agg(F.ceil(F.count("*") / limit).alias("shares"))
-    share = draw_integer(F.col("shares"), 0, *CONNECTION_COLUMNS)
-    return work.save(
-        lookup(grouped, shares, ["group"])
-        .select(F.xxhash64("group", share).alias("region"), *CONNECTION_COLUMNS)
-        .distinct()
-    )
-
-
 def _gates(roads: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``region`` and ``node`` pairs at which a route can start or come in from elsewhere."""
     feeders = roads.groupBy(F.col("to_node").alias("node")).agg(

@@ -12,6 +12,7 @@ from linktime.network import attributes, contraction, routing
 from linktime.queries import network
 from linktime.schemas import metadata_schema
 from linktime.settings import MAX_REGION_ROWS
+from linktime.sources.scratch import WorkFolder
 from linktime.sources.tables import small_table
 from tests import building
 from tests.building import crossing
@@ -110,10 +111,21 @@ def test_routes_across_many_regions(spark, configure):
 
 def test_long_chains_are_found_whole(spark):
     edges = spark.range(3000).where("id <> 999").selectExpr("id AS from_node", "id + 1 AS to_node")
-    sizes = contraction.group_nodes(edges).groupBy("group").count().select("count")
+    sizes = contraction.connected_components(edges).groupBy("label").count().select("count")
     assert_same_rows(sizes, [(1000,), (2001,)])
 
 
+def test_regions_are_bounded_and_keep_neighbours_together(spark):
+    road = spark.range(2000).selectExpr("id AS from_node", "id + 1 AS to_node")
+    junction = spark.range(1000).selectExpr("-1L AS from_node", "-2 - id AS to_node")
+    with WorkFolder(spark, "regions") as work:
+        edges = contraction.compact_regions(road.union(junction), 100, work).toPandas()
+    along_the_road = edges[edges.from_node >= 0].sort_values("from_node").region
+    assert len(edges) == 3000
+    assert edges.region.value_counts().max() < 150
+    assert (along_the_road.diff() != 0).sum() < 500
+
+
 def test_rebuilt_metadata_has_the_trainers_layout_and_leaves_a_link_out_of_its_own_levels(spark):
     nodes = building.link_nodes(spark, {1: (0, 0), 2: (0, 1), 3: (0, 1), 4: (0, 2)})
     lengths = {1: 1e15, 2: 0.1, 3: 0.2, 4: 0.6}
