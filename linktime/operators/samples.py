@@ -6,6 +6,7 @@ of a link's windows, so the halves are stored and shuffled apart, and joined onl
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -54,11 +55,13 @@ class PackedLinks:
         return joined.withColumn("features", F.concat(*halves)).drop(*halves)
 
 
-def finite_windows(stats: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+def finite_windows(
+    stats: DataFrame, features: FeatureSet = ALL_FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The windows whose label and statistics are all finite, with the latter as ``traffic``."""
     require_columns(stats, [*WINDOW_KEY, LABEL, *features.traffic], "window statistics")
     traffic = double_array(features.traffic).alias("traffic")
-    return stats.where(_has_finite_stats(features)).select(*WINDOW_KEY, LABEL, traffic)
+    return stats.where(_has_finite_stats(features)).select(*WINDOW_KEY, LABEL, *keep, traffic)
 
 
 def sample_counts(

@@ -45,8 +45,10 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
 
     There can be at most twice as many of them as there are tasks, whatever the size of the table.
     """
-    spark = rows.sparkSession
-    limit = max(MIN_SPLIT_ROWS.of(spark), math.ceil(rows.count() / (2 * shuffle_tasks(spark))))
+    spark, total = rows.sparkSession, rows.count()
+    limit = max(MIN_SPLIT_ROWS.of(spark), math.ceil(total / (2 * shuffle_tasks(spark))))
+    if total <= limit:
+        return HeavyKeys(tuple(keys))
     counts = rows.groupBy(F.expr(_key_hash(keys))).count()
     sizes = dict(counts.where(F.col("count") > limit).collect())
     return HeavyKeys(tuple(keys), tuple(sorted(sizes)), math.ceil(sum(sizes.values()) / limit))

@@ -160,10 +160,13 @@ class VersionedTable:
         ]
 
     def _newest_commit(self) -> _Commit:
-        """Commits are numbered without gaps, so only those since the last look are sought."""
-        version = self._known.version
-        while files.exists(self._spark, self._commit_file(version + 1)):
-            version += 1
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        version, stride = self._known.version, 1
+        while stride:
+            if files.exists(self._spark, self._commit_file(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
         if version > self._known.version:
             self._known = _Commit(**files.read_json(self._spark, self._commit_file(version)))
         return self._known
