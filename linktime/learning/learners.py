@@ -80,7 +80,7 @@ def least_squares(label: str = LABEL) -> LinearRegression:
         predictionCol=prediction_column(label),
         solver="normal",
         maxIter=2000,
-        tol=1e-15,
+        tol=1e-12,
     )
 
 

@@ -27,7 +27,8 @@ def neighbourhood_traffic_by_level(
     """For each link and window with traffic, the crossings under way on every level as it starts.
 
     The starts of the windows are called *ticks*. Vehicles are counted per link and tick, summed per
-    node, and only then passed on to the nodes that have them in reach.
+    node, and only then passed on to the nodes that have them in reach. Their counts compress so
+    well that the planner would broadcast them, so every join here asks for a shuffle.
     """
     seconds = duration_seconds(duration)
     around = Neighbourhoods.of(link_nodes, levels)
@@ -38,7 +39,7 @@ def neighbourhood_traffic_by_level(
         .distinct()
         .join(on_link.hint("merge"), ["link_id", "tick"], "left")
         .na.fill(0, "vehicles")
-        .join(around.links.hint("shuffle_hash"), "link_id"),
+        .join(around.links.hint("merge"), "link_id"),
         "link-windows",
     )
     others = (
@@ -67,7 +68,7 @@ def _vehicles_in_reach(
     """
     block = F.shiftright("tick", _BLOCK_BITS).alias("block")
     offered = (
-        on_link.join(around.ends.hint("shuffle_hash"), "link_id")
+        on_link.join(around.ends.hint("merge"), "link_id")
         .groupBy("side", "gateway", "tick")
         .agg(F.sum("vehicles").alias("vehicles"))
         .groupBy("side", "gateway", block)

@@ -14,6 +14,7 @@ SEED = 41
 HOURLY_SEED = 11
 TRAIN_SHARE = 0.8
 
+# Keys are counted in this many buckets. One is crowded above both the share and the number of rows.
 _BUCKETS = 4096
 _CROWDED_SHARE = 0.002
 _CROWDED_ROWS = 16

@@ -34,6 +34,7 @@ def turn_travel_times(traversals: DataFrame) -> DataFrame:
             F.avg(F.col("leave_time") - F.col("enter_time")).alias("mean_time"),
         )
     )
+    # By now a link has one row per way out, however many vehicles took it.
     all_turns = F.sum("turn_count").over(Window.partitionBy("from_link"))
     return turns.withColumn("turn_share", F.col("turn_count") / all_turns)
 

@@ -108,3 +108,9 @@ def test_a_few_distinct_profiles_get_a_group_each(spark):
     rows = [(1, [1.0, 2.0]), (2, [1.0, 1.0]), (3, [1.0, 2.0])]
     grouped = cluster_profiles(small_table(spark, rows, "link bigint, profile array<double>"))
     assert_same_rows(grouped.drop("profile"), [(1, 1, 0.0), (2, 0, 0.0), (3, 1, 0.0)])
+
+
+def test_all_groups_are_used_even_if_nearly_all_links_are_alike(spark):
+    profiles = spark.range(3000).selectExpr("id AS link", "array(1 + least(id, 8) * 1e-9D) profile")
+    groups = cluster_profiles(profiles).select("profile", "cluster_id").distinct().toPandas()
+    assert len(groups) == 9 and set(groups.cluster_id) == set(range(8))

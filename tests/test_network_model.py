@@ -114,6 +114,14 @@ def test_least_squares_reaches_the_best_fit_despite_collinear_features(resumed):
     assert ours <= least + 0.01 * train[LABEL].std()
 
 
+def test_the_histogram_booster_is_reported_by_gain_and_splits(resumed, monkeypatch):
+    monkeypatch.setattr(learners, "HISTOGRAM_TREES", 2)
+    run = network_model.train_network_model(resumed.narrowed(FeatureSet(0)), "histogram")
+    for name in ("gain", "splits"):
+        values = run.reports[name].toPandas()[name]
+        assert values.is_monotonic_decreasing and values.min() > 0
+
+
 def test_held_out_labels_and_file_layout_do_not_move_the_model(resumed):
     data = resumed.narrowed(FeatureSet(0))
     spoiled = F.when(F.col("is_test"), 1e6).otherwise(F.col(LABEL))
