@@ -57,7 +57,7 @@ def _traversals(draw):
     around = schemas.traversal_schema().names[6:]
     rows = []
     for _ in range(160):
-        vehicle, clock = draw.choice(names), draw.choice([-400, 3000, 7000, 28_000, 28_500])
+        vehicle, clock = draw.choice(names), draw.choice([-400, 3000, 7000, 28_000, 28_500, 57_000])
         clock += 25 * draw.randrange(40)
         for _ in range(draw.randint(1, 9)):
             taken = draw.choice([0, 25, 100, 4000, *(draw.randrange(400) / 4 for _ in range(12))])
