@@ -4,7 +4,6 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,21 +175,21 @@ def near_extremes(errors: DataFrame, by: Sequence[str], k: int = TOP_ROWS) -> Da
     """Leave out rows that cannot be among a group's first ``k`` in any of the ``RANKINGS``.
 
     Ranking large groups would sort all their rows. Instead the rows are dealt into piles, and the
-    ``k``-th best of the piles' best is a bar that at least ``k`` rows reach. No other row can rank.
+    ``k``-th best of the piles' best is a bar that at least ``k`` rows reach. No other row can rank,
+    unless its error is undefined or its group is too small to have a bar.
     """
-    ends = list(product(("absErr", "percentErr"), (True, False)))
-    bars = [f"_bar_{number}" for number in range(len(ends))]
-    bests, kth_bests, reached = [], [], []
-    for bar, (error, lowest) in zip(bars, ends, strict=True):
-        bests.append((F.min(error) if lowest else F.max(error)).alias(bar))
-        kth_bests.append(F.get(F.sort_array(F.collect_list(bar), asc=lowest), k - 1).alias(bar))
-        clears = F.col(error) <= F.col(bar) if lowest else F.col(error) >= F.col(bar)
-        reached.append(F.coalesce(clears, F.lit(True)))
+    bests, bars, reaches = [], [], []
+    for name, rule in RANKINGS.items():
+        # With this sign, the best error is the lowest in every ranking.
+        error = -F.col(rule.error) if rule.descending else F.col(rule.error)
+        bests.append(F.min(error).alias(name))
+        bars.append(F.get(F.sort_array(F.collect_list(name)), k - 1).alias(name))
+        reaches.append(F.coalesce(error <= F.col(name), F.lit(True)))
 
     pile = draw_integer(_PILES_PER_RANK * k, 0, "absErr", "percentErr")
-    group_bars = errors.groupBy(*by, pile).agg(*bests).groupBy(*by).agg(*kth_bests)
+    group_bars = errors.groupBy(*by, pile).agg(*bests).groupBy(*by).agg(*bars)
     with_bars = lookup(errors, materialize(group_bars, "error-bars"), by, "left")
-    return with_bars.where(reduce(operator.or_, reached)).select(errors.columns)
+    return with_bars.where(reduce(operator.or_, reaches)).select(errors.columns)
 
 
 def _miss(label: str, prediction: str) -> Column:

@@ -12,7 +12,7 @@ from linktime.functions.numbers import is_finite
 from linktime.functions.text import name_array
 from linktime.operators.congestion import slowdown
 from linktime.operators.metadata import free_flow_times
-from linktime.operators.samples import PackedLinks, finite_windows
+from linktime.operators.samples import PackedLinks
 from linktime.operators.traversals import timed
 from linktime.sources.scratch import materialize
 from linktime.sources.tables import small_table
@@ -21,16 +21,15 @@ MAX_LEAD_WINDOWS = 6
 
 
 def feature_label_profile(
-    stats: DataFrame, packed: PackedLinks, features: FeatureSet = ALL_FEATURES
+    windows: DataFrame, packed: PackedLinks, features: FeatureSet = ALL_FEATURES
 ) -> DataFrame:
     """Range, mean, standard deviation and correlation with the label of every feature.
 
     All samples weigh the same. An attribute is fixed for its link, though, so it is read once per
-    link and weighted by the link's samples, rather than once per sample.
+    link and weighted by the link's samples. ``windows`` are ``finite_windows`` of a stored table.
     """
     links = packed.usable
-    samples = finite_windows(stats, features).join(links.select("link_id"), "link_id", "left_semi")
-    samples = materialize(samples, "samples")
+    samples = windows.join(links.select("link_id"), "link_id", "left_semi")
     profile = _profile_traffic(samples).unionByName(
         _profile_attributes(samples, links).withColumn("pos", F.col("pos") + len(features.traffic))
     )

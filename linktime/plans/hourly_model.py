@@ -95,4 +95,5 @@ def hourly_linear_coefficients(hourly: DataFrame) -> DataFrame:
     """The least-squares coefficients over all usable rows; no rows if there are none."""
     rows = learnable_rows(hourly)
     model = fit_linear(assemble_features(rows, HOURLY_FEATURES), HOURLY_LABEL)
-    return explain.linear_coefficients(model, HOURLY_FEATURES).where(F.lit(not rows.isEmpty()))
+    coefficients = explain.linear_coefficients(model, HOURLY_FEATURES)
+    return coefficients.limit(0) if rows.isEmpty() else coefficients

@@ -191,9 +191,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, spread and correlation with travel time of all 366 features."""
-    data = DataFolder(spark, data_dir)
-    stats = windows.window_feature_stats(data.traversals)
-    return profiling.feature_label_profile(stats, samples.PackedLinks.of(data.link_metadata))
+    data = training_data(spark, data_dir)
+    return profiling.feature_label_profile(data.windows, data.links)
 
 
 FEATURE_LABEL_PROFILE_SQL = f"""
