@@ -42,9 +42,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Compute ``rows`` once, and return them as a scan of the written table."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, new_folder(rows.sparkSession, purpose), **options)
 
 
 def discard_scratch(spark: SparkSession) -> None:

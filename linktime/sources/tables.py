@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linktime.codegen import wide_stages_unfused
 from linktime.columns import HOURLY_FEATURES, HOURLY_LABEL, LABEL
 from linktime.schemas import prediction_log_schema, require_columns
 from linktime.sources import files
@@ -42,13 +41,12 @@ def scan_prediction_log(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Write ``rows`` into a new folder."""
-    with wide_stages_unfused(rows.sparkSession):
-        rows.write.options(**options).parquet(str(path), partitionBy=list(partition_by) or None)
+    rows.write.options(**options).parquet(str(path), partitionBy=list(partition_by) or None)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` as Parquet into a new folder, and return them as read back."""
-    write_parquet(rows, path)
+    write_parquet(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linktime.codegen import METHOD_LIMIT_SETTING
 from linktime.operators.hourly import clean_hourly
 from linktime.parallel import side_by_side
 from linktime.plans import publishing
@@ -89,12 +88,11 @@ def test_a_control_file_is_never_replaced(spark, tmp_path):
     assert files.read_json(spark, tmp_path / "state.json") == {"a": 1}
 
 
-@pytest.mark.parametrize("own_limit", [None, "9000"])
-def test_writes_leave_the_sessions_settings_as_they_were(spark, configure, own_limit):
-    if own_limit:
-        configure({METHOD_LIMIT_SETTING: own_limit})
+def test_writes_never_change_the_sessions_settings(spark, monkeypatch):
+    change = Mock()
+    monkeypatch.setattr(type(spark.conf), "set", change)
     side_by_side(spark, lambda size: scratch.materialize(spark.range(size), "table"), range(4))
-    assert spark.conf.get(METHOD_LIMIT_SETTING, None) == own_limit
+    change.assert_not_called()
 
 
 class TestScratch:
