@@ -98,7 +98,7 @@ class PageTree:
         self._settle_furniture()
 
     def _read(self, html: str) -> None:
-        parts, in_link = _MARKUP.split(f"<br>{html}<br>"), False
+        parts, in_link = _MARKUP.split(f"<br>{html}"), False
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in (2, 3, 4, 5))):
             if tag:
                 tag = tag.lower()
@@ -111,6 +111,7 @@ class PageTree:
             if text and (self._pending or not text.isspace()):
                 self._pending.append(unescape(text))
                 self._link_chars += in_link and len(text.strip())
+        self._end_block()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAK_TAGS:
