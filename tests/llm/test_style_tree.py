@@ -74,7 +74,7 @@ def test_entropy_tells_template_from_content_and_copies_count_once(site):
         ('<script>x="</p>"</script><!-- <p>x --><P title="a>b">1 < 2</P>', ["1 < 2"]),
         ("</div></p><ul><li>a<li>b</ul>c<style>never closed", ["a", "b", "c"]),
         ("<nav>x</nav><p hidden>x<div class='cookieBar'>x</div><form>x</form>a", ["a"]),
-        ("<header><h1>x</h1></header><article><header><h1>a</h1></header>bb</article>", ["a", "bb"]),
+        ("<header><h1>x</h1></header><article><header><h1>a</h1></header>bb", ["a", "bb"]),
         ("<form class='has-sidebar'><h1>a</h1><p>b</p><span class=ad>x</span></form>", ["a", "b"]),
         ("<div>" * 5000 + "deep &#" + "9" * 5000, ["deep �"]),
     ],
