@@ -154,7 +154,7 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge one Parquet delivery into a live table. The same path counts only once."""
     table = _live_table(spark, args)
     rows = spark.read.schema(table.source_schema).parquet(args.source)
-    table.apply(rows.select(table.inputs), Delivery(args.source))
+    table.apply(rows.select(table.inputs), Delivery(files.qualified(spark, args.source)))
     table.read().show(SHOWN_ROWS)
 
 

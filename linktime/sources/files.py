@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which is the same however the path was spelled."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, leaving out hidden ones. A missing folder has none."""
     system, target = _locate(spark, folder)
@@ -50,6 +56,15 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this process has made itself, under a random name."""
     system, target = _locate(spark, folder)

@@ -1,11 +1,12 @@
 """Parquet tables that are replaced as a whole.
 
-Each edition goes to the next ``edition=N`` below the table's folder, and counts from the moment its
-manifest is written. Readers therefore never meet half a table, and a replacement that fails leaves
-the previous edition in force. Old editions are left for the owner of the folder to retire.
+A table's folder holds just one finished edition, so any Parquet reader can use it. A new one is
+written to a hidden folder beside it and then takes its place by renaming. A write that fails leaves
+the previous edition in force. Replaced editions stay in the hidden folder for its owner to clear.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -13,14 +14,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linktime.sources import files
-from linktime.sources.tables import write_table
+from linktime.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
-_EDITION = "edition="
-
 
 def publish(
     rows: DataFrame, folder: str, *, replace: bool = False, settings: Mapping | None = None
@@ -30,24 +29,30 @@ def publish(
     A folder that holds anything already is an error, unless ``replace`` is set.
     """
     spark = rows.sparkSession
+    folder = files.qualified(spark, folder)
     if not replace and files.child_names(spark, folder):
         raise FileExistsError(f"{folder} holds an earlier output; ask for it to be replaced")
-    path = _edition_path(folder, max(_editions(spark, folder), default=0) + 1)
-    written = Observation()
-    stored = write_table(rows.observe(written, F.count("*").alias("rows")), path)
+
+    draft, written = files.join(_hidden(folder, "drafts"), uuid.uuid4().hex), Observation()
+    write_parquet(rows.observe(written, F.count("*").alias("rows")), draft)
     manifest = {"rows": written.get["rows"], "settings": settings}
-    files.create_json(spark, files.join(path, MANIFEST), manifest)
-    log.info("published %d rows in %s", manifest["rows"], path)
-    return stored
+    files.create_json(spark, files.join(draft, MANIFEST), manifest)
+    _swap_in(spark, draft, folder)
+    log.info("published %d rows in %s", manifest["rows"], folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_published(
     spark: SparkSession, folder: str, settings: Mapping | None = None
 ) -> DataFrame | None:
-    """The newest finished edition; None if it has lost rows or was made with other ``settings``."""
-    paths = (_edition_path(folder, number) for number in reversed(_editions(spark, folder)))
-    path = next((path for path in paths if files.exists(spark, files.join(path, MANIFEST))), None)
-    if path is None:
+    """The edition in force; None if it has lost rows or was made with other ``settings``.
+
+    If a writer died between its two renames, that is the edition which it has just retired.
+    """
+    path = files.qualified(spark, folder)
+    if not files.exists(spark, path):
+        path = max(retired_editions(spark, path), default=path)
+    if not files.exists(spark, files.join(path, MANIFEST)):
         return None
     manifest = files.read_json(spark, files.join(path, MANIFEST))
     if settings is not None and manifest["settings"] != settings:
@@ -59,10 +64,26 @@ def read_published(
     return stored if stored.count() == manifest["rows"] else None
 
 
-def _editions(spark: SparkSession, folder: str) -> list[int]:
-    names = (name for name in files.child_names(spark, folder) if name.startswith(_EDITION))
-    return sorted(int(name.removeprefix(_EDITION)) for name in names)
+def retired_editions(spark: SparkSession, folder: str) -> list[str]:
+    """Where the editions lie that have been replaced, the oldest first."""
+    retired = _hidden(files.qualified(spark, folder), "retired")
+    return [files.join(retired, name) for name in files.child_names(spark, retired)]
+
+
+def _swap_in(spark: SparkSession, draft: str, folder: str) -> None:
+    if not files.exists(spark, folder):
+        files.rename(spark, draft, folder)
+        return
+    number = 1 + max(map(int, files.child_names(spark, _hidden(folder, "retired"))), default=0)
+    retired = files.join(_hidden(folder, "retired"), f"{number:06d}")
+    files.rename(spark, folder, retired)
+    try:
+        files.rename(spark, draft, folder)
+    except Exception:
+        files.rename(spark, retired, folder)
+        raise
 
 
-def _edition_path(folder: str, number: int) -> str:
-    return files.join(folder, f"{_EDITION}{number}")
+def _hidden(folder: str, purpose: str) -> str:
+    parent, _, name = folder.rpartition("/")
+    return files.join(parent, f"_{name}-editions", purpose)

@@ -23,27 +23,33 @@ def write_window_stats(
     *,
     single_file: bool = False,
     replace: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Publish window statistics in their folder below ``output``, and return them as read back.
 
     Existing statistics are an error unless ``replace`` is set. ``single_file`` is for small
     exports: the statistics are still computed in parallel, but one task writes them all.
+    ``source`` is the path of the traversals, which ``find_window_stats`` will ask for.
     """
     rows = stats.selectExpr(*WINDOW_KEY, "window_end", LABEL, *window_stat_columns(levels))
     return publish(
         rows.repartition(1) if single_file else rows,
         window_stats_folder(output, duration, levels),
         replace=replace,
-        settings=_settings(duration, levels),
+        settings=_settings(stats.sparkSession, duration, levels, source),
     )
 
 
 def find_window_stats(
-    spark: SparkSession, output: str, duration: Duration = WINDOW_SECONDS, levels: int = LEVELS
+    spark: SparkSession,
+    output: str,
+    duration: Duration = WINDOW_SECONDS,
+    levels: int = LEVELS,
+    source: str | None = None,
 ) -> DataFrame | None:
-    """The statistics below ``output``, if they are complete and have this length and depth."""
+    """The statistics below ``output``, if they are whole and of this length, depth and source."""
     folder = window_stats_folder(output, duration, levels)
-    return read_published(spark, folder, _settings(duration, levels))
+    return read_published(spark, folder, _settings(spark, duration, levels, source))
 
 
 def write_stats_by_duration(stats: DataFrame, path: str) -> DataFrame:
@@ -52,5 +58,6 @@ def write_stats_by_duration(stats: DataFrame, path: str) -> DataFrame:
     return stats.sparkSession.read.schema(stats.schema).parquet(str(path)).select(stats.columns)
 
 
-def _settings(duration: Duration, levels: int) -> dict[str, int]:
-    return {"seconds": duration_seconds(duration), "levels": levels}
+def _settings(spark: SparkSession, duration: Duration, levels: int, source: str | None) -> dict:
+    made_from = source and files.qualified(spark, source)
+    return {"seconds": duration_seconds(duration), "levels": levels, "source": made_from}

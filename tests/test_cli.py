@@ -43,6 +43,12 @@ def test_a_delivery_is_merged(run):
     assert "boosted" in printed
 
 
+def test_a_delivery_counts_once_however_its_path_is_spelled(run, tmp_path):
+    for ending in ("", "/"):
+        run(f"deliver window-stats {{data}}/traversals.parquet{ending} --levels 0 --output {{out}}")
+    assert len(list(tmp_path.glob("summaries/commits/*.json"))) == 1
+
+
 def test_alerts_need_the_link_attributes(run):
     with pytest.raises(ValueError, match="needs --metadata"):
         run("follow alerts {data} --output {out}")
