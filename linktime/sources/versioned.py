@@ -1,9 +1,10 @@
-"""Parquet tables that are updated a few partitions at a time, and all or nothing.
+"""Parquet tables that grow a batch at a time, and all or nothing.
 
-An update writes its partitions to a new folder, and then creates the next numbered commit file,
-which lists the folders that make up the table. Readers follow the newest commit. An update that
-stops half way has therefore changed nothing, and can be run again. A table has one writer at a
-time, which clears away its own superseded updates and never touches those of earlier runs.
+A batch writes only its own rows, to a new folder, and then creates the next numbered commit file,
+which lists the folders that make up the table. Readers follow the newest commit and combine the
+rows of each key. A batch that stops half way has therefore changed nothing, and can be run again.
+A table has one writer at a time, which clears away its own superseded folders and never touches
+those of earlier runs.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linktime.operators.ranking import top_rows
 from linktime.sources import files
 from linktime.sources.scratch import WorkFolder
 from linktime.sources.tables import write_parquet
@@ -21,8 +23,9 @@ from linktime.sources.tables import write_parquet
 # Partition numbers wrap around here, so that wild clock times cannot make a commit file grow.
 MAX_PARTITIONS = 4096
 
-# A partition that has been appended to this often is rewritten as one by the next update.
-MAX_FOLDERS_PER_PARTITION = 32
+# This many folders of a partition that are equally often compacted become one. So a row is
+# rewritten once in 16 batches, twice in 256, and so on.
+FOLDERS_PER_TIER = 16
 
 # A superseded update stays for this many more commits, so that slow readers can finish.
 RETAINED_COMMITS = 24
@@ -46,23 +49,45 @@ class _Commit:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    tiers: dict[str, int] = field(default_factory=dict)
+
+    def due_for_compaction(self, key: str) -> list[str]:
+        """A partition's latest folders, if they fill their tier."""
+        latest = self.folders.get(key, [])[-FOLDERS_PER_TIER:]
+        is_full = len(latest) == FOLDERS_PER_TIER and len(set(map(self.tiers.get, latest))) == 1
+        return latest if is_full else []
 
 
 class VersionedTable:
-    """The table at ``path`` with the columns ``ddl``, split by the whole number ``partition``."""
+    """The table at ``path`` with the columns ``ddl``, split by the whole number ``partition``.
+
+    ``combine`` merges the rows of each key, which must lie in one partition. Applying it to some of
+    the rows first must not change its result.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._path = str(path)
         self._schema = StructType.fromDDL(ddl)
         number = F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0))
         self._partition = number.cast("int")
+        self._combine = combine
         self._known = _Commit()
         self._last_needed: dict[str, int] = {}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of the newest commit: all, or those of some partitions."""
-        return self._spark.read.schema(self._schema).parquet(*self._folders(partitions))
+    def read(
+        self, partitions: Collection[int] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The newest commit's rows: all, or those of some partitions whose keys are ``among``."""
+        rows = self._scan(self._folders(partitions))
+        return self._combine(rows if among is None else rows.join(among, among.columns, "semi"))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the rows fall into; at most ``MAX_PARTITIONS``."""
@@ -76,71 +101,43 @@ class VersionedTable:
         """Whether the table contains this delivery."""
         return self._newest_commit().applied.get(delivery.source, -1) >= delivery.number
 
-    def commit(self, rows: DataFrame, delivery: Delivery, replacing: Collection[int] = ()) -> None:
-        """Add ``rows``, in place of the partitions in ``replacing``, unless the delivery is in."""
+    def commit(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add ``rows``, unless the delivery is in. Folders that are due are compacted with them."""
         if self.has_applied(delivery):
             return
-        previous = self._newest_commit()
-        kept = {key: old for key, old in previous.folders.items() if int(key) not in replacing}
-        scattered = [int(key) for key, old in kept.items() if len(old) >= MAX_FOLDERS_PER_PARTITION]
-        folders = {key: old for key, old in kept.items() if int(key) not in scattered}
-        rows = rows.select(self._schema.names)
-        if scattered:
-            rows = rows.union(self.read(scattered))
+        previous, names = self._newest_commit(), self._schema.names
+        due = {key: previous.due_for_compaction(key) for key in previous.folders}
+        rows = rows.select(names)
+        if compacted := {folder for folders in due.values() for folder in folders}:
+            rows = rows.union(self._combine(self._scan(compacted)).select(names))
 
         version = previous.version + 1
         update = f"data/{version:010d}-{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         write_parquet(placed, files.join(self._path, update), _PARTITION)
+
+        folders = {key: old[: len(old) - len(due[key])] for key, old in previous.folders.items()}
+        tiers = {folder: tier for folder, tier in previous.tiers.items() if folder not in compacted}
         for name in files.child_names(self._spark, files.join(self._path, update)):
-            key = name.removeprefix(f"{_PARTITION}=")
-            folders[key] = [*folders.get(key, []), files.join(update, name)]
-        commit = _Commit(version, folders, previous.applied | {delivery.source: delivery.number})
+            key, folder = name.removeprefix(f"{_PARTITION}="), files.join(update, name)
+            folders.setdefault(key, []).append(folder)
+            if due.get(key):
+                tiers[folder] = previous.tiers.get(due[key][0], 0) + 1
+        applied = previous.applied | {delivery.source: delivery.number}
+        commit = _Commit(version, folders, applied, tiers)
         files.create_json(self._spark, self._commit_file(version), asdict(commit))
         self._last_needed[update] = version
         self._clear_own_updates(commit)
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
-    ) -> None:
-        """Rewrite the partitions that ``updates`` reach, as ``combine`` of old and new rows.
-
-        The updates must be combined among themselves already.
-        """
-        if not self.has_applied(delivery):
-            self._rewrite(updates, lambda old, new: combine(old.unionByName(new)), delivery)
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], delivery: Delivery) -> None:
-        """Store ``updates`` in place of any rows with their keys.
-
-        The updates are always computed, as a stateful stream needs that to advance its state.
-        """
-
-        def replace(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(new, list(keys), "left_anti").unionByName(new)
-
-        self._rewrite(updates, replace, delivery)
-
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not list, for a retention job to clear."""
         used, data = set(self._folders()), files.join(self._path, "data")
         written = (
-            files.join(data, update, partition)
+            files.join("data", update, partition)
             for update in files.child_names(self._spark, data)
             for partition in files.child_names(self._spark, files.join(data, update))
         )
-        return [folder for folder in written if folder not in used]
-
-    def _rewrite(
-        self,
-        updates: DataFrame,
-        rule: Callable[[DataFrame, DataFrame], DataFrame],
-        delivery: Delivery,
-    ) -> None:
-        with WorkFolder(self._spark, "updates") as work:
-            updates, reached = self.stage(updates, work)
-            rows = rule(self.read(reached), updates) if self._folders(reached) else updates
-            self.commit(rows, delivery, replacing=reached)
+        return [files.join(self._path, folder) for folder in written if folder not in used]
 
     def _clear_own_updates(self, commit: _Commit) -> None:
         needed = {name.rpartition("/")[0] for names in commit.folders.values() for name in names}
@@ -151,9 +148,13 @@ class VersionedTable:
                 files.remove_own_folder(self._spark, files.join(self._path, update))
                 del self._last_needed[update]
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        paths = (files.join(self._path, folder) for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
         return [
-            files.join(self._path, folder)
+            folder
             for key, folders in self._newest_commit().folders.items()
             if partitions is None or int(key) in partitions
             for folder in folders
@@ -173,3 +174,39 @@ class VersionedTable:
 
     def _commit_file(self, version: int) -> str:
         return files.join(self._path, "commits", f"{version:010d}.json")
+
+
+class KeyedTable(VersionedTable):
+    """A table with one current row per key. Revisions are appended, and the latest one counts."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, partition: Column, keys: Sequence[str]
+    ):
+        def latest(rows: DataFrame) -> DataFrame:
+            return top_rows(rows, [F.desc("version"), "withdrawn"], 1, keys).drop("position")
+
+        stored = f"{ddl}, version bigint, withdrawn boolean"
+        super().__init__(spark, path, stored, partition, latest)
+
+    def read(
+        self, partitions: Collection[int] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows; see ``VersionedTable.read``."""
+        return super().read(partitions, among).where("NOT withdrawn").drop("version", "withdrawn")
+
+    def revise(
+        self, rows: DataFrame, delivery: Delivery, outdated: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` current, and withdraw those ``outdated`` rows that they do not replace.
+
+        The rows are computed even if the delivery is in: a stateful stream needs that to advance.
+        """
+        if self.has_applied(delivery):
+            rows.write.format("noop").mode("append").save()
+            return
+        rows = rows.withColumn("withdrawn", F.lit(False))
+        if outdated is not None:
+            withdrawn = outdated.withColumn("withdrawn", F.lit(True))
+            rows = rows.select(withdrawn.columns).union(withdrawn)
+        version = F.lit(self._newest_commit().version + 1).cast("bigint")
+        self.commit(rows.withColumn("version", version), delivery)

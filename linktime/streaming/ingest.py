@@ -52,7 +52,7 @@ class TraversalIngest(LiveTable):
             "quarantine", f"{stored}, status string", window_number("leave_time", DAY)
         )
         self._receipts = self._table(
-            "receipts", "link_id bigint, status string, received_count bigint", F.lit(0)
+            "receipts", "link_id bigint, status string, received_count bigint", F.lit(0), _add_up
         )
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
@@ -77,7 +77,7 @@ class TraversalIngest(LiveTable):
                 self.spark,
                 lambda: append_new(self._accepted, F.col("status") == OK),
                 lambda: append_new(self._quarantine, F.col("status") != OK),
-                lambda: self._receipts.merge(receipts, _add_up, delivery),
+                lambda: self._receipts.commit(receipts, delivery),
             )
 
     def accepted(self) -> DataFrame:

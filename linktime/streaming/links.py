@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL
-from linktime.functions.draws import draw_integer
 from linktime.operators.traversals import timed
 from linktime.schemas import traversal_schema
 from linktime.sources.versioned import Delivery
 from linktime.streaming.live_table import LiveTable
 
-_BUCKETS = 16
 _STATE = ("leave_time", LABEL, "vehicles_on_road")
 
 
@@ -20,11 +18,8 @@ class LiveLinkState(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, traversal_schema(), ["link_id", *_STATE])
         state = ", ".join(f"{name} double" for name in _STATE)
-        self._links = self._table(
-            "links",
-            f"link_id bigint, traversal_count bigint, {state}",
-            draw_integer(_BUCKETS, 0, "link_id"),
-        )
+        stored = f"link_id bigint, traversal_count bigint, {state}"
+        self._links = self._keyed("links", stored, F.lit(0), ["link_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Count each link's rows and keep the latest. Ties go to the greater values."""
@@ -37,7 +32,7 @@ class LiveLinkState(LiveTable):
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Store the links whose state has changed."""
-        self._links.upsert(batch, ["link_id"], delivery)
+        self._links.revise(batch, delivery)
 
     def read(self) -> DataFrame:
         """One row per link that has had a timed crossing."""

@@ -2,18 +2,18 @@
 
 Rows count however late they come, so no watermark could ever retire a stream's state. Results that
 grow with time, by window or by trip, therefore keep their state in the stored table itself, and a
-batch rewrites just the hours that it reaches. Only state that stays small lives in Spark's store.
+batch appends just the rows that it changes. Only state that stays small lives in Spark's store.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linktime.sources import files
-from linktime.sources.versioned import Delivery, VersionedTable
+from linktime.sources.versioned import Delivery, KeyedTable, VersionedTable
 
 _STREAM = "stream"
 
@@ -66,5 +66,14 @@ class LiveTable(ABC):
         )
         return writer.start()
 
-    def _table(self, name: str, ddl: str, partition: Column) -> VersionedTable:
-        return VersionedTable(self.spark, files.join(self.folder, name), ddl, partition)
+    def _table(
+        self,
+        name: str,
+        ddl: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, files.join(self.folder, name), ddl, partition, combine)
+
+    def _keyed(self, name: str, ddl: str, partition: Column, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, name), ddl, partition, keys)

@@ -20,11 +20,12 @@ class LatestPredictions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         schema = prediction_log_schema()
         super().__init__(spark, folder, schema, schema.names)
-        self._latest = self._table("latest", schema.toDDL(), hour_number("window_start"))
+        hour = hour_number("window_start")
+        self._latest = self._table("latest", schema.toDDL(), hour, latest_predictions)
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Update the keys that are known, and insert the others."""
-        self._latest.merge(latest_predictions(batch), latest_predictions, delivery)
+        self._latest.commit(latest_predictions(batch), delivery)
 
     def read(self) -> DataFrame:
         """One row per model, link and window."""
@@ -38,11 +39,12 @@ class LiveModelError(LiveTable):
         inputs = ["model_name", LABEL, PREDICTION, "scored_at"]
         super().__init__(spark, folder, prediction_log_schema(), inputs)
         self._period = f"{duration_seconds(period)} seconds"
-        self._errors = self._table(
+        self._errors = self._keyed(
             "errors",
             "model_name string, period_start bigint, row_count bigint, usable_count bigint, "
             "mae double, rmse double",
             window_number("period_start", DAY),
+            ["model_name", "period_start"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class LiveModelError(LiveTable):
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Store the periods whose figures have changed."""
-        self._errors.upsert(batch, ["model_name", "period_start"], delivery)
+        self._errors.revise(batch, delivery)
 
     def read(self) -> DataFrame:
         """One row per model and period with rows."""

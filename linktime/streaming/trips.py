@@ -16,6 +16,7 @@ _TRIP = (
     "vehicle_id string, trip_start double, trip_end double, crossing_count bigint, "
     f"first struct<{_CROSSING}>, last struct<{_CROSSING}>"
 )
+_TRIP_KEY = ("vehicle_id", "trip_start", "trip_end")
 
 
 class LiveTrips(LiveTable):
@@ -31,7 +32,7 @@ class LiveTrips(LiveTable):
         self._crossings = self._table(
             "crossings", f"vehicle_id string, {_CROSSING}", hour_number("leave_time")
         )
-        self._trips = self._table("trips", _TRIP, hour_number("trip_end"))
+        self._trips = self._keyed("trips", _TRIP, hour_number("trip_end"), _TRIP_KEY)
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Work the crossings not seen before into the trips.
@@ -52,10 +53,8 @@ class LiveTrips(LiveTable):
     def _extend_trips(self, pieces: DataFrame, delivery: Delivery, work: WorkFolder) -> None:
         pieces, earliest = work.save_and_measure(pieces, F.min("trip_start"))
         # Trips that ended well before the batch cannot change, and the scan skips their files.
-        recent = self._trips.read().where(F.col("trip_end") >= F.lit(earliest) - 2 * self._gap)
-        open_trips = recent.join(pieces, "vehicle_id", "left_semi")
-        affected = open_trips.unionByName(pieces)
-        hours = self._trips.partitions_of(affected)
-        kept = self._trips.read(hours).join(open_trips, ["vehicle_id", "trip_start"], "left_anti")
-        rows = kept.unionByName(trips.join_trip_pieces(affected, self._gap))
-        self._trips.commit(rows, delivery, replacing=hours)
+        is_recent = F.col("trip_end") >= F.lit(earliest) - 2 * self._gap
+        known = self._trips.read(among=pieces.select("vehicle_id"))
+        open_trips = work.save(known.where(is_recent))
+        extended = trips.join_trip_pieces(open_trips.unionByName(pieces), self._gap)
+        self._trips.revise(extended, delivery, outdated=open_trips)

@@ -25,7 +25,7 @@ _KEY_DDL = "link_id bigint, window_start bigint"
 
 
 class LiveWindowStats(LiveTable):
-    """Window statistics. A batch is summarised, and added to the summaries that it reaches."""
+    """Window statistics. Each batch stores its own summaries, which readers add up."""
 
     def __init__(
         self,
@@ -38,14 +38,16 @@ class LiveWindowStats(LiveTable):
         super().__init__(spark, folder, traversal_schema(levels), inputs)
         self._seconds, self._levels = duration_seconds(duration), levels
         self._summaries = self._table(
-            "summaries", windows.summary_schema(levels), hour_number("window_start")
+            "summaries",
+            windows.summary_schema(levels),
+            hour_number("window_start"),
+            partial(windows.combine_summaries, levels=levels),
         )
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Update the windows that the traversals reach, and insert the new ones."""
         updates = windows.summarize_windows(batch, self._seconds, self._levels)
-        combine = partial(windows.combine_summaries, levels=self._levels)
-        self._summaries.merge(updates, combine, delivery)
+        self._summaries.commit(updates, delivery)
 
     def read(self) -> DataFrame:
         """The statistics of all traversals so far."""
@@ -62,23 +64,22 @@ class LiveWindowScores(LiveWindowStats):
         self._model = WindowModel.load(spark, model_path)
         super().__init__(spark, folder, self._model.seconds, self._model.features.levels)
         self._links = PackedLinks.of(metadata, self._model.features)
-        self._predictions = self._table(
+        self._predictions = self._keyed(
             "predictions",
             f"{_KEY_DDL}, {LABEL} double, {PREDICTION} double",
             hour_number("window_start"),
+            WINDOW_KEY,
         )
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Score the windows reached. One that a NaN has just spoiled loses its prediction."""
         super().apply(batch, delivery)
-        key = list(WINDOW_KEY)
-        reached = windows.in_windows(batch, self._seconds).select(key).distinct()
+        reached = windows.in_windows(batch, self._seconds).select(*WINDOW_KEY).distinct()
         with WorkFolder(self.spark, "scoring") as work:
             reached, hours = self._predictions.stage(reached, work)
-            stats = self._finished(self._summaries.read(hours).join(reached, key, "left_semi"))
-            kept = self._predictions.read(hours).join(reached, key, "left_anti")
-            rows = kept.unionByName(score_windows(self._model, stats, self._links))
-            self._predictions.commit(rows, delivery, replacing=hours)
+            stats = self._finished(self._summaries.read(hours, reached))
+            scores = score_windows(self._model, stats, self._links)
+            self._predictions.revise(scores, delivery, self._predictions.read(hours, reached))
 
     def read(self) -> DataFrame:
         """Label and prediction of every usable window so far."""
@@ -104,24 +105,24 @@ class LiveCongestionAlerts(LiveTable):
         self._factor = factor
         self._free_flow = free_flow_times(metadata)
         counted, hour = f"{_KEY_DDL}, traversal_count bigint", hour_number("window_start")
-        self._totals = self._table("totals", f"{counted}, total_time double", hour)
-        self._alerts = self._table(
-            "alerts", f"{counted}, {LABEL} double, free_flow_time double", hour
+        self._totals = self._table("totals", f"{counted}, total_time double", hour, _add_up)
+        self._alerts = self._keyed(
+            "alerts", f"{counted}, {LABEL} double, free_flow_time double", hour, WINDOW_KEY
         )
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        """Add the traversals to their windows, and decide the alerts of those hours afresh."""
+        """Add the traversals to their windows, and decide the alerts of those afresh."""
         with WorkFolder(self.spark, "alerts") as work:
-            updates, hours = self._totals.stage(self._sliding_totals(batch), work)
-            totals = _add_up(self._totals.read(hours).unionByName(updates))
-            self._totals.commit(totals, delivery, replacing=hours)
-        alerts = (
-            self._totals.read(hours)
-            .withColumn(LABEL, F.col("total_time") / F.col("traversal_count"))
-            .join(self._free_flow, "link_id")
-            .where(is_congested(self._factor))
-        )
-        self._alerts.commit(alerts, delivery, replacing=hours)
+            updates, hours = self._totals.stage(_add_up(self._sliding_totals(batch)), work)
+            self._totals.commit(updates, delivery)
+            reached = updates.select(*WINDOW_KEY)
+            alerts = (
+                self._totals.read(hours, reached)
+                .withColumn(LABEL, F.col("total_time") / F.col("traversal_count"))
+                .join(self._free_flow, "link_id")
+                .where(is_congested(self._factor))
+            )
+            self._alerts.revise(alerts, delivery, self._alerts.read(hours, reached))
 
     def read(self) -> DataFrame:
         """The alerts that hold now."""

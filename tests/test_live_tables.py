@@ -1,6 +1,7 @@
 """Late rows, repeats, stops and restarts. ``test_queries_match_sql`` covers the final results."""
 
 import math
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,13 @@ from linktime.columns import FeatureSet
 from linktime.operators.samples import PackedLinks
 from linktime.operators.windows import window_feature_stats
 from linktime.plans import scoring
+from linktime.schemas import prediction_log_schema
 from linktime.sources import files
+from linktime.sources.tables import small_table
 from linktime.sources.versioned import Delivery
 from linktime.streaming.ingest import TraversalIngest
 from linktime.streaming.links import LiveLinkState
+from linktime.streaming.predictions import LatestPredictions, LiveModelError
 from linktime.streaming.replay import replay_as_stream
 from linktime.streaming.trips import LiveTrips
 from linktime.streaming.windows import LiveCongestionAlerts, LiveWindowScores, LiveWindowStats
@@ -29,7 +33,7 @@ def feed(spark, tmp_path, monkeypatch):
     """
     create_json = files.create_json
 
-    def send(open_table, rows, stop_after=None):
+    def send(open_table, rows, stop_after=None, build=building.traversals):
         def create_and_stop(session, path, content):
             create_json(session, path, content)
             if f"/{stop_after}/commits/" in path:
@@ -40,7 +44,7 @@ def feed(spark, tmp_path, monkeypatch):
             table.follow(tmp_path / "source").awaitTermination()
             return table
 
-        arrivals = building.traversals(spark, rows).coalesce(1)
+        arrivals = build(spark, rows).coalesce(1)
         arrivals.write.mode("append").parquet(str(tmp_path / "source"))
         if stop_after:
             monkeypatch.setattr(files, "create_json", create_and_stop)
@@ -76,6 +80,47 @@ def test_a_late_row_counts_but_does_not_replace_a_newer_state(feed):
     assert_same_rows(links, [(1, 2, 520.0, 20.0, 1.0), (2, 1, 5.0, 5.0, 1.0)])
 
 
+def prediction_log(spark, rows):
+    """Rows of link, prediction and minute of scoring. The label is always 10."""
+    logged = [
+        (link, 0, "m", 10.0, prediction, datetime.fromtimestamp(60 * minute, UTC))
+        for link, prediction, minute in rows
+    ]
+    return small_table(spark, logged, prediction_log_schema().toDDL())
+
+
+def test_only_newer_predictions_replace_the_stored_ones_across_a_restart(feed):
+    feed(LatestPredictions, [(1, 11.0, 5), (2, 12.0, 5)], build=prediction_log)
+    later = [(1, 13.0, 4), (2, 14.0, 6), (3, 15.0, 0)]
+    latest = feed(LatestPredictions, later, "latest", prediction_log).read()
+    assert_same_rows(latest["link_id", "Predictedtravel_time"], [(1, 11.0), (2, 14.0), (3, 15.0)])
+
+
+def test_model_errors_count_late_rows_once_across_a_restart(feed):
+    feed(LiveModelError, [(1, 11.0, 0), (1, 15.0, 900)], build=prediction_log)
+    feed(LiveModelError, [(2, 3.0, 9)], "errors", prediction_log)
+    errors = feed(LiveModelError, [(3, None, 1)], build=prediction_log).read()
+    assert_same_rows(errors, [("m", 0, 3, 2, 4.0, 5.0), ("m", 54_000, 1, 1, 5.0, 5.0)])
+
+
+@pytest.mark.parametrize("name", ["window-stats", "alerts", "trips", "link-state", "ingest"])
+def test_one_late_row_does_not_rewrite_its_hour(spark, feed, tmp_path, name):
+    def table(spark, folder):
+        links = building.metadata(spark, dict.fromkeys(range(200), {}))
+        return {
+            "window-stats": lambda: LiveWindowStats(spark, folder, levels=0),
+            "alerts": lambda: LiveCongestionAlerts(spark, folder, links),
+            "trips": lambda: LiveTrips(spark, folder),
+            "link-state": lambda: LiveLinkState(spark, folder),
+            "ingest": lambda: TraversalIngest(spark, folder, levels=0),
+        }[name]()
+
+    feed(table, [crossing(link, 0, 50, f"v{link}") for link in range(200)])
+    feed(table, [crossing(7, 50, 90, "v7")])
+    written = [str(part) for part in tmp_path.glob("table/*/data/0000000002-*/*/part-*")]
+    assert 0 < spark.read.parquet(*written).count() < 10
+
+
 def test_later_rows_withdraw_an_alert(feed):
     def table(spark, folder):
         return LiveCongestionAlerts(spark, folder, building.metadata(spark, {1: {}}))

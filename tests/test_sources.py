@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from linktime.operators.hourly import clean_hourly
 from linktime.parallel import side_by_side
 from linktime.plans import publishing
+from linktime.plans.hourly_model import convert_hourly_csv
 from linktime.schemas import MissingColumnsError
 from linktime.sources import files, link_list, scratch, versioned
 from linktime.sources.hourly_csv import scan_hourly_csv, write_hourly_csv
-from linktime.sources.published import publish, read_published
+from linktime.sources.published import publish, read_published, retired_editions
 from linktime.sources.tables import scan_traversals, small_table
-from linktime.sources.versioned import Delivery, VersionedTable
+from linktime.sources.versioned import Delivery, KeyedTable, VersionedTable
 from tests import building
 from tests.comparing import assert_same_rows
 
@@ -42,6 +43,13 @@ def test_the_hourly_csv_is_filtered_as_text_and_then_typed(spark, tmp_path):
     assert_same_rows(typed, [(1, 7, 12.0), (2, 7, None), (2, None, 3.0)])
 
 
+def test_a_single_gzip_file_is_typed_and_written_by_many_tasks(spark, tmp_path):
+    lines = [HOURLY_HEADER, *(f"{n},7.0,100.0,10.0,600.0,AVG,12.0,11.5" for n in range(500))]
+    (tmp_path / "hourly.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    typed = convert_hourly_csv(spark, tmp_path / "hourly.csv.gz", tmp_path / "typed")
+    assert (typed.count(), len(typed.inputFiles())) == (500, spark.sparkContext.defaultParallelism)
+
+
 def test_any_text_survives_the_csv(spark, tmp_path):
     # Made-up remarks, chosen to trip up a CSV writer.
     remarks = [" a, b ", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#x", " ", "é" * 9000]
@@ -120,31 +128,52 @@ class TestScratch:
 
 
 class TestPublishedTable:
-    def test_it_is_replaced_only_on_request(self, spark, tmp_path):
-        first = publish(spark.range(3), tmp_path)
+    @pytest.fixture
+    def folder(self, tmp_path):
+        return str(tmp_path / "table")
+
+    def test_it_is_replaced_only_on_request_and_then_for_any_reader(self, spark, folder):
+        publish(spark.range(3), folder)
         with pytest.raises(FileExistsError):
-            publish(spark.range(5), tmp_path)
-        publish(spark.range(5), tmp_path, replace=True)
-        assert (first.count(), read_published(spark, tmp_path).count()) == (3, 5)
+            publish(spark.range(5, 10), folder)
+        publish(spark.range(5, 10), folder, replace=True)
+        assert_same_rows(spark.read.parquet(folder), spark.range(5, 10))
+        assert_same_rows(spark.read.parquet(*retired_editions(spark, folder)), spark.range(3))
 
-    def test_a_failed_replacement_leaves_the_last_edition(self, spark, tmp_path):
-        publish(spark.range(3), tmp_path)
+    def test_a_failed_replacement_leaves_the_last_edition(self, spark, folder):
+        publish(spark.range(3), folder)
         with pytest.raises(Exception, match="the job stops here"):
-            publish(failing(spark.range(5)), tmp_path, replace=True)
-        assert read_published(spark, tmp_path).count() == 3
-
-    def test_an_edition_that_lost_a_file_or_has_other_settings_is_not_used(self, spark, tmp_path):
-        publish(spark.range(0, 4, numPartitions=2), tmp_path, settings={"seconds": 100})
-        assert read_published(spark, tmp_path, {"seconds": 100}).count() == 4
-        assert read_published(spark, tmp_path, {"seconds": 300}) is None
-        next(tmp_path.glob("*/part-*")).unlink()
-        assert read_published(spark, tmp_path) is None
+            publish(failing(spark.range(5)), folder, replace=True)
+        assert read_published(spark, folder).count() == spark.read.parquet(folder).count() == 3
+
+    @pytest.mark.parametrize("failure", [OSError, SystemExit], ids=["an error", "a lost machine"])
+    def test_a_stop_between_the_renames_loses_nothing(self, spark, folder, monkeypatch, failure):
+        def rename_all_but_drafts(session, path, new_path):
+            if "/drafts/" in path:
+                raise failure
+            rename(session, path, new_path)
+
+        rename = files.rename
+        publish(spark.range(3), folder)
+        monkeypatch.setattr(files, "rename", rename_all_but_drafts)
+        with pytest.raises(failure):
+            publish(spark.range(5), folder, replace=True)
+        monkeypatch.undo()
+        assert read_published(spark, folder).count() == 3
+        assert publish(spark.range(7), folder, replace=True).count() == 7
+
+    def test_an_edition_that_lost_a_file_or_has_other_settings_is_not_used(self, spark, folder):
+        publish(spark.range(0, 4, numPartitions=2), folder, settings={"seconds": 100})
+        assert read_published(spark, folder, {"seconds": 100}).count() == 4
+        assert read_published(spark, folder, {"seconds": 300}) is None
+        next(Path(folder).glob("part-*")).unlink()
+        assert read_published(spark, folder) is None
 
 
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: VersionedTable(spark, tmp_path, "id bigint", F.expr("id div 10"))
+        return lambda *more: VersionedTable(spark, tmp_path, "id long", F.expr("id div 10"), *more)
 
     def test_it_starts_empty(self, open_table):
         assert open_table().read().collect() == []
@@ -154,36 +183,45 @@ class TestVersionedTable:
             open_table().commit(spark.range(3), Delivery("monday"))
         assert open_table().read().count() == 3
 
-    def test_a_merge_leaves_the_other_partitions_alone(self, spark, open_table):
-        table = open_table()
+    def test_batches_are_combined_as_they_are_read(self, spark, open_table):
+        table = open_table(lambda rows: rows.distinct())
         table.commit(spark.range(5, 15), Delivery("first"))
-        untouched = table.read([0]).inputFiles()
-        table.merge(spark.range(12, 18), lambda rows: rows.distinct(), Delivery("second"))
+        table.commit(spark.range(12, 18), Delivery("second"))
         assert_same_rows(table.read(), spark.range(5, 18))
-        assert table.read([0]).inputFiles() == untouched
-        assert [Path(folder).name for folder in table.unused_folders()] == ["partition=1"]
+        assert_same_rows(table.read([1], among=spark.range(13)), spark.range(10, 13))
+        assert table.unused_folders() == []
 
     def test_a_stopped_update_changes_nothing_and_can_be_run_again(self, spark, open_table):
         open_table().commit(spark.range(3), Delivery("first"))
         with pytest.raises(Exception, match="the job stops here"):
-            open_table().commit(failing(spark.range(5)), Delivery("second"), replacing=[0])
+            open_table().commit(failing(spark.range(5)), Delivery("second"))
         assert open_table().read().count() == 3
-        open_table().commit(spark.range(5), Delivery("second"), replacing=[0])
-        assert open_table().read().count() == 5
+        open_table().commit(spark.range(5), Delivery("second"))
+        assert open_table().read().count() == 8
+
+    def test_compaction_leaves_older_and_larger_folders_alone(self, spark, open_table, monkeypatch):
+        monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
+        table = open_table()
+        for number in range(9):
+            table.commit(spark.range(number, number + 1), Delivery("stream", number))
+        assert_same_rows(table.read(), spark.range(9))
+        by_file = table.read().withColumn("file", F.input_file_name()).groupBy("file").count()
+        assert_same_rows(by_file.select("count"), [(4,), (4,), (1,)])
 
     def test_a_writer_clears_only_its_own_updates(self, spark, open_table, monkeypatch, tmp_path):
         monkeypatch.setattr(versioned, "RETAINED_COMMITS", 1)
+        monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 1)
         open_table().commit(spark.range(1), Delivery("an earlier run"))
-        table = open_table()
+        table = open_table(lambda rows: rows.distinct())
         for number in range(4):
-            table.commit(spark.range(number + 1), Delivery("stream", number), replacing=[0])
+            table.commit(spark.range(number + 1), Delivery("stream", number))
         assert sorted(int(update.name[:10]) for update in tmp_path.glob("data/*")) == [1, 4, 5]
-        assert table.read().count() == 4
-
-    def test_many_appends_are_gathered(self, spark, open_table, monkeypatch):
-        monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
-        table = open_table()
-        for number in range(5):
-            table.commit(spark.range(number, number + 1), Delivery("stream", number))
-        assert_same_rows(table.read(), spark.range(5))
-        assert len(table.read().inputFiles()) <= 2
+        assert (table.read().count(), len(table.unused_folders())) == (4, 2)
+
+    def test_a_withdrawn_row_stays_withdrawn_through_compaction(self, spark, monkeypatch, tmp_path):
+        monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+        table = KeyedTable(spark, tmp_path, "id bigint, batch int", F.lit(0), ["id"])
+        for number in range(6):
+            rows = spark.range(2 if number < 3 else 1).withColumn("batch", F.lit(number))
+            table.revise(rows, Delivery("stream", number), outdated=table.read())
+        assert_same_rows(table.read(), [(0, 5)])
