@@ -3,8 +3,11 @@
 import logging
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -12,12 +15,13 @@ from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, prediction_column
 from linktime.learning.features import FEATURES, as_vectors
+from linktime.learning.moments import moments_of
 from linktime.operators.split import SEED
-from linktime.settings import cores
 from linktime.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,12 +42,38 @@ HISTOGRAM_TREES = 100
 HISTOGRAM_BINS = 255
 HISTOGRAM_LEAF_ROWS = 20
 
-# Every tree level is a job in which each task sends a full set of histograms, so tasks must not be
-# too small; and a task keeps its binned rows in memory, so they must not be too large.
-_MIN_TASK_ROWS = 2_500
+# Every tree level is a job in which each task sends a full set of histograms, so tasks grow in size
+# as fast as in number, from this many rows; but a task keeps its binned rows in memory.
+_MIN_TASK_ROWS = 1_000
 _MAX_TASK_ROWS = 400_000
 
 
+@dataclass(frozen=True)
+class Examples:
+    """``count`` ``rows`` to learn from, with feature vectors of ``width`` values if that is known.
+
+    ``deal`` gives them in that many tasks, in the same layout and order every time. MLlib
+    samples its bins by partition, and pairs rows with checkpointed residuals by position, so any
+    other layout would change the trees, also after the loss of an executor.
+    """
+
+    rows: DataFrame
+    width: int | None
+    count: int
+    deal: Callable[[int], DataFrame]
+
+    @classmethod
+    def of(cls, rows: DataFrame, learner: Learner) -> Self:
+        """Rows without a key. They are dealt in turn, since many of them may be equal."""
+        values = [learner.getFeaturesCol(), learner.getLabelCol()]
+        width = rows.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs")
+
+        def deal(tasks: int) -> DataFrame:
+            return rows.select(values).repartition(tasks).sortWithinPartitions(values)
+
+        return cls(rows, width, rows.count(), deal)
+
+
 def boosted_trees(
     label: str = LABEL, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
 ) -> GBTRegressor:
@@ -69,18 +99,8 @@ def histogram_trees(label: str = LABEL, seed: int = SEED) -> GBTRegressor:
 
 
 def least_squares(label: str = LABEL) -> LinearRegression:
-    """Unregularised least squares with an intercept.
-
-    One pass over the rows sums the normal equations, which are solved exactly if they can be. With
-    collinear features, such as a window's, the best fit is approached by steps that read no rows.
-    """
-    return LinearRegression(
-        labelCol=label,
-        predictionCol=prediction_column(label),
-        solver="normal",
-        maxIter=2000,
-        tol=1e-12,
-    )
+    """Unregularised least squares with an intercept, which ``fit`` solves exactly in one pass."""
+    return LinearRegression(labelCol=label, predictionCol=prediction_column(label))
 
 
 def learner_named(name: str, label: str = LABEL, seed: int = SEED, trees: int = TREES) -> Learner:
@@ -95,36 +115,25 @@ def learner_named(name: str, label: str = LABEL, seed: int = SEED, trees: int =
     raise ValueError(f"unknown learner {name!r}; choose from {', '.join(LEARNERS)}")
 
 
-def fit(
-    learner: Learner,
-    train: DataFrame,
-    width: int | None = None,
-    *,
-    add_features: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    spread_by: Sequence[str] = (),
-) -> Regressor:
+def fit(learner: Learner, train: DataFrame | Examples) -> Regressor:
     """Fit a learner to all rows of ``train``.
 
-    For a booster they are first dealt evenly to tasks, by the columns ``spread_by`` if any are
-    given. ``add_features`` is applied after that shuffle, so that wide vectors need not travel.
-
-    No rows are an error, unless the ``width`` of the feature vector is given. The result is then a
+    No rows are an error, unless the width of the feature vector is known. The result is then a
     model that predicts 0, so that a job over an empty period ends with empty reports.
     """
-    spark, label, features = train.sparkSession, learner.getLabelCol(), learner.getFeaturesCol()
-    rows = add_features(train)
-    size = rows.count()
-    if size == 0:
-        if width is None:
+    examples = train if isinstance(train, Examples) else Examples.of(train, learner)
+    rows, label, features = examples.rows, learner.getLabelCol(), learner.getFeaturesCol()
+    shared_folder(rows.sparkSession)
+    if examples.count == 0:
+        if examples.width is None:
             raise ValueError("there are no rows to learn from")
         log.warning("there are no rows to learn %s from; the model will predict 0", label)
-        rows = spark.createDataFrame([(0.0, Vectors.zeros(width))], [label, features]).coalesce(1)
+        origin = [(0.0, Vectors.zeros(examples.width))]
+        rows = rows.sparkSession.createDataFrame(origin, [label, features]).coalesce(1)
     elif isinstance(learner, GBTRegressor):
-        # The booster pairs rows with their checkpointed residuals by position, so a partition that
-        # is rebuilt after the loss of an executor must come back in the same order.
-        placed = train.repartition(_task_count(spark, size), *spread_by)
-        rows = add_features(placed).sortWithinPartitions(*spread_by, label, features)
-    shared_folder(spark)
+        rows = examples.deal(task_count(examples.count))
+    if _is_plain_least_squares(learner):
+        return _solve(learner, rows)
     return learner.fit(as_vectors(rows).select(label, features))
 
 
@@ -132,17 +141,17 @@ def fit_gbt(
     train: DataFrame, label: str = LABEL, trees: int = TREES, seed: int = SEED
 ) -> GBTRegressionModel:
     """Fit ``boosted_trees`` to the ``features`` of the rows."""
-    return fit(boosted_trees(label, trees, seed=seed), train, _declared_width(train))
+    return fit(boosted_trees(label, trees, seed=seed), train)
 
 
 def fit_histogram_gbt(train: DataFrame, label: str = LABEL, seed: int = SEED) -> GBTRegressionModel:
     """Fit ``histogram_trees`` to the ``features`` of the rows."""
-    return fit(histogram_trees(label, seed), train, _declared_width(train))
+    return fit(histogram_trees(label, seed), train)
 
 
 def fit_linear(train: DataFrame, label: str = LABEL) -> LinearRegressionModel:
     """Fit ``least_squares`` to the ``features`` of the rows."""
-    return fit(least_squares(label), train, _declared_width(train))
+    return fit(least_squares(label), train)
 
 
 def fit_and_score(
@@ -151,15 +160,33 @@ def fit_and_score(
     """Fit feature stages followed by a learner. Returns the model and ``test`` with predictions."""
     *transformers, learner = stages
     prepared = PipelineModel(transformers).transform(train)
-    model = PipelineModel([*transformers, fit(learner, prepared, _declared_width(prepared))])
+    model = PipelineModel([*transformers, fit(learner, prepared)])
     return model, model.transform(as_vectors(test))
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    at_once = min(cores(spark), math.ceil(rows / _MIN_TASK_ROWS))
-    return at_once * math.ceil(rows / (at_once * _MAX_TASK_ROWS))
+def task_count(rows: int) -> int:
+    """The tasks that share a booster's rows, whatever the cluster: it must not move a model."""
+    return max(math.isqrt(rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+
 
+def _is_plain_least_squares(learner: Learner) -> bool:
+    if not isinstance(learner, LinearRegression) or learner.getLoss() != "squaredError":
+        return False
+    return learner.getFitIntercept() and not learner.getRegParam()
 
-def _declared_width(rows: DataFrame) -> int | None:
-    """The length of ``features``, if an assembler has noted it in the schema."""
-    return rows.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs")
+
+def _solve(learner: LinearRegression, rows: DataFrame) -> LinearRegressionModel:
+    """MLlib falls back to slow iteration on collinear features, and stops short of the best fit."""
+    name = learner.getFeaturesCol()
+    features = name if dict(rows.dtypes)[name].startswith("array") else vector_to_array(F.col(name))
+    label = F.array(F.col(learner.getLabelCol()).cast("double"))
+    coefficients, intercept = moments_of(rows, F.concat(features, label)).best_fit()
+    model = LinearRegressionModel(
+        learner._new_java_obj(
+            "org.apache.spark.ml.regression.LinearRegressionModel",
+            learner.uid,
+            Vectors.dense(coefficients),
+            intercept,
+        )
+    )
+    return learner._copyValues(model._resetUid(learner.uid))

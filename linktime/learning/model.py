@@ -1,5 +1,6 @@
 """A fitted model of window travel times, together with what is needed to feed it again."""
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,17 +12,25 @@ from linktime.learning.features import FEATURES, as_vectors
 from linktime.learning.learners import Regressor
 from linktime.sources import files
 
+log = logging.getLogger(__name__)
+
 _DESCRIPTION = "model.json"
 _STAGES = "stages"
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    """A regressor, its features, and the window length in seconds that it was trained for."""
+    """A regressor, its features, its window length in seconds, and the samples it learned from."""
 
     regressor: Regressor
     features: FeatureSet
     seconds: int
+    training_rows: int | None
+
+    @property
+    def is_untrained(self) -> bool:
+        """Whether there was nothing to learn from, so that the model predicts 0 throughout."""
+        return self.training_rows == 0
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """The samples with a prediction in place of their features."""
@@ -32,6 +41,7 @@ class WindowModel:
         PipelineModel([self.regressor]).save(files.join(path, _STAGES))
         description = {
             "seconds": self.seconds,
+            "training_rows": self.training_rows,
             "levels": self.features.levels,
             "with_ratios": self.features.with_ratios,
             "feature_names": self.features.names,
@@ -49,4 +59,7 @@ class WindowModel:
         if features.names != description["feature_names"]:
             raise ValueError(f"the model at {path} needs other features than this version builds")
         (regressor,) = PipelineModel.load(files.join(path, _STAGES)).stages
-        return cls(regressor, features, description["seconds"])
+        model = cls(regressor, features, description["seconds"], description.get("training_rows"))
+        if model.is_untrained:
+            log.warning("the model at %s has learned from no rows and predicts 0", path)
+        return model

@@ -1,13 +1,12 @@
 """One boosted-tree model for each link, all fitted in one grouped pass.
 
 A link's attributes never change, so its model can only split on the traffic features and only those
-are shuffled. A link has at most one sample per window, which nearly always fits in a task. One that
-exceeds ``settings.MAX_LINK_SAMPLES`` is fitted by MLlib across the cluster instead.
+are shuffled. A link has at most one sample per window, 1,080 in a day of 100-second windows, so
+even the busiest fits in a task however much traffic it has.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +17,10 @@ from pyspark.sql import functions as F
 from linktime.columns import LABEL, PREDICTION, WINDOW_KEY
 from linktime.functions.text import name_array
 from linktime.learning import small_booster
-from linktime.learning.features import FEATURES, as_vectors
-from linktime.learning.learners import BINS, DEPTH, STEP, TREES, boosted_trees, fit
+from linktime.learning.learners import BINS, DEPTH, STEP, TREES
 from linktime.learning.small_booster import SmallBooster
 from linktime.operators.ranking import top_rows
-from linktime.operators.split import SEED, training_rows
-from linktime.operators.traversals import filter_link
-from linktime.settings import MAX_LINK_SAMPLES, cores
+from linktime.settings import cores
 from linktime.sources.scratch import materialize
 
 # The booster travels with its tasks, so executors do not need this package installed.
@@ -52,27 +48,16 @@ class LinkModels:
     importance: DataFrame
 
 
-def fit_link_models(windows: DataFrame, names: Sequence[str], seed: int = SEED) -> LinkModels:
+def fit_link_models(windows: DataFrame, names: Sequence[str]) -> LinkModels:
     """Fit each link's training windows and predict all of its windows.
 
     ``windows`` has a key, a label, ``is_test`` and an array of ``traffic`` features called
     ``names``. A link without training windows gets null predictions.
     """
-    spark = windows.sparkSession
     windows = materialize(windows.select(*_KEPT, "traffic"), "link-samples")
-    sizes = windows.groupBy("link_id").count()
-    large = sizes.where(F.col("count") > MAX_LINK_SAMPLES.of(spark)).select("link_id")
-    tasks = max(cores(spark), windows.count() // _SAMPLES_PER_TASK)
-    in_tasks = (
-        windows.join(large, "link_id", "left_anti")
-        .repartition(tasks, "link_id")
-        .groupBy("link_id")
-        .applyInArrow(_fit_in_task(), _FITTED_SCHEMA)
-    )
-    parts = [materialize(in_tasks, "link-models")]
-    for link in large.toLocalIterator():
-        parts.append(_fit_on_cluster(filter_link(windows, link.link_id), seed))
-    fitted = reduce(DataFrame.unionByName, parts)
+    tasks = max(cores(windows.sparkSession), windows.count() // _SAMPLES_PER_TASK)
+    by_link = windows.repartition(tasks, "link_id").groupBy("link_id")
+    fitted = materialize(by_link.applyInArrow(_fit_in_task(), _FITTED_SCHEMA), "link-models")
     return LinkModels(fitted.drop("gains"), _importance(fitted, names))
 
 
@@ -95,18 +80,6 @@ def _fit_in_task() -> Callable[[pa.Table], pa.Table]:
     return fit_link
 
 
-def _fit_on_cluster(windows: DataFrame, seed: int) -> DataFrame:
-    samples = windows.withColumnRenamed("traffic", FEATURES)
-    train = training_rows(samples)
-    if train.isEmpty():
-        return samples.selectExpr(*_KEPT, f"NULL AS {PREDICTION}", "NULL AS gains")
-    model = fit(boosted_trees(seed=seed), train)
-    is_first = F.col("window_start") == train.agg(F.min("window_start")).first()[0]
-    gains = F.when(is_first, F.lit(model.featureImportances.toArray().tolist()))
-    scored = model.transform(as_vectors(samples)).select(*_KEPT, PREDICTION, gains.alias("gains"))
-    return materialize(scored, "link-models")
-
-
 def _importance(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
     total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
     gains = (

@@ -54,6 +54,22 @@ class PackedLinks:
         halves = ("traffic", "attributes")
         return joined.withColumn("features", F.concat(*halves)).drop(*halves)
 
+    def assemble_in_order(self, windows: DataFrame, tasks: int) -> DataFrame:
+        """The samples, hashed to ``tasks`` by link and window and sorted, on either join route.
+
+        A broadcast join moves no row, so then only the narrow windows need to be dealt out.
+        """
+        if self.small_enough_to_broadcast:
+            dealt = self.assemble(windows.repartition(tasks, *WINDOW_KEY))
+        else:
+            dealt = self.assemble(windows).repartition(tasks, *WINDOW_KEY)
+        return dealt.sortWithinPartitions(*WINDOW_KEY)
+
+    def count_samples(self, windows: DataFrame) -> int:
+        """How many samples the windows give, from one count per link."""
+        usable = windows.groupBy("link_id").count().join(self.usable, "link_id", "left_semi")
+        return usable.agg(F.sum("count")).first()[0] or 0
+
 
 def finite_windows(
     stats: DataFrame, features: FeatureSet = ALL_FEATURES, keep: Sequence[str] = ()

@@ -14,11 +14,6 @@ SEED = 41
 HOURLY_SEED = 11
 TRAIN_SHARE = 0.8
 
-# Keys are counted in this many buckets. One is crowded above both the share and the number of rows.
-_BUCKETS = 4096
-_CROWDED_SHARE = 0.002
-_CROWDED_ROWS = 16
-
 
 def train_test_split(
     rows: DataFrame,
@@ -32,24 +27,13 @@ def train_test_split(
     return rows.withColumn("is_test", draw_fraction(seed, *keys) >= train)
 
 
-def split_repeated_rows(
-    rows: DataFrame, keys: Sequence[str], train: float = TRAIN_SHARE, seed: int = SEED
-) -> DataFrame:
-    """``train_test_split`` for a table in which a key may occur any number of times.
+def split_keyless_rows(rows: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``is_test`` by one seeded draw per row, for a table whose rows may repeat at will.
 
-    Copies stay on one side, so that a model is not tested on rows it has seen. But one draw for a
-    key that holds a noticeable share of the table would tip the proportions, so such a key's rows
-    are drawn one by one. Those draws follow row order and are therefore written down.
+    No value has a say, so the shares hold even if a third of the rows are equal. The draws follow
+    the rows' places in their partitions, and are written down for all later steps to agree on.
     """
-    split = train_test_split(rows, train, seed, keys)
-    bucket = draw_integer(_BUCKETS, seed, *keys)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(_CROWDED_ROWS, _CROWDED_SHARE * sum(sizes.values()))
-    crowded = [number for number, size in sizes.items() if size > limit]
-    if not crowded:
-        return split
-    side = F.when(bucket.isin(crowded), F.rand(seed) >= train).otherwise(F.col("is_test"))
-    return materialize(split.withColumn("is_test", side), "split")
+    return materialize(rows.withColumn("is_test", F.rand(seed) >= train), "split")
 
 
 def three_way_split(

@@ -7,15 +7,16 @@ from typing import Literal, Self, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linktime.columns import ALL_FEATURES, LEVELS, WINDOW_KEY, FeatureSet
+from linktime.columns import ALL_FEATURES, LEVELS, FeatureSet
 from linktime.functions.clock import WINDOW_SECONDS, Duration, duration_seconds
 from linktime.functions.numbers import sub_array
-from linktime.learning.learners import Learner, Regressor, fit
+from linktime.learning.learners import Examples, Learner, Regressor, fit
 from linktime.learning.model import WindowModel
 from linktime.operators import training
 from linktime.operators.samples import PackedLinks, finite_windows, sample_counts
 from linktime.operators.windows import window_feature_stats
 from linktime.parallel import together
+from linktime.plans.runs import RunFolder
 from linktime.sources.scratch import materialize
 from linktime.sources.tables import scan_link_metadata, scan_traversals, write_table
 from linktime.sources.window_store import find_window_stats, write_window_stats
@@ -119,19 +120,26 @@ class TrainingData:
 
     def fit(self, learner: Learner, windows: DataFrame) -> WindowModel:
         """Fit a learner to the samples of some of the ``windows``."""
-        return WindowModel(self.fit_regressor(learner, windows), self.features, self.seconds)
+        count = self.links.count_samples(windows)
+        return WindowModel(self._fit(learner, windows, count), self.features, self.seconds, count)
 
     def fit_regressor(self, learner: Learner, windows: DataFrame, appended: int = 0) -> Regressor:
         """Like ``fit``, for windows that may have some values ``appended`` to their ``traffic``."""
-        # Attributes too large to broadcast are shuffled by link, and the windows must meet them.
-        keys = WINDOW_KEY if self.links.small_enough_to_broadcast else ["link_id"]
-        width = len(self.features.names) + appended
-        return fit(learner, windows, width, add_features=self.links.assemble, spread_by=keys)
+        return self._fit(learner, windows, self.links.count_samples(windows), appended)
 
     def predict(self, model: WindowModel, windows: DataFrame) -> DataFrame:
         """The samples of some of the ``windows``, with a prediction in place of their features."""
         return model.predict(self.links.assemble(windows))
 
+    def _fit(self, learner: Learner, windows: DataFrame, count: int, extra: int = 0) -> Regressor:
+        samples = Examples(
+            self.links.assemble(windows),
+            len(self.features.names) + extra,
+            count,
+            lambda tasks: self.links.assemble_in_order(windows, tasks),
+        )
+        return fit(learner, samples)
+
 
 def export_window_stats(
     spark: SparkSession,
@@ -145,19 +153,25 @@ def export_window_stats(
 ) -> DataFrame:
     """Store the window statistics of the traversals below ``output``, and return them from there.
 
-    With ``resume``, complete statistics of the same window length are reused without opening the
-    traversals, and any others are rebuilt.
+    With ``resume``, complete statistics of the same path and window length are reused without
+    opening the traversals, and any others are rebuilt.
     """
     if if_stored not in get_args(IfStored):
         raise ValueError(f"if_stored must be one of {', '.join(get_args(IfStored))}: {if_stored!r}")
     if if_stored == "resume":
-        stored = find_window_stats(spark, output, duration, levels)
+        stored = find_window_stats(spark, output, duration, levels, traversal_path)
         if stored is not None:
             log.info("reusing the window statistics below %s", output)
             return stored
     stats = window_feature_stats(scan_traversals(spark, traversal_path), duration, levels)
     return write_window_stats(
-        stats, output, duration, levels, single_file=single_file, replace=if_stored != "refuse"
+        stats,
+        output,
+        duration,
+        levels,
+        single_file=single_file,
+        replace=if_stored != "refuse",
+        source=traversal_path,
     )
 
 
@@ -169,16 +183,19 @@ def build_training_table(
     levels: int = LEVELS,
     *,
     write_to: str | None = None,
+    reports: str | None = None,
 ) -> DataFrame:
-    """The packed training table. Its row count is logged.
+    """The packed training table. Its ``row_count`` is written to a new folder below ``reports``.
 
     With ``write_to`` it is also written there, with one named column per statistic and attribute.
+    The traversals are read once.
     """
     metadata = scan_link_metadata(spark, metadata_path)
     stats = window_feature_stats(scan_traversals(spark, traversal_path), duration, levels)
+    stats = materialize(stats, "window-stats")
     if write_to:
-        stats = materialize(stats, "window-stats")
         write_table(training.training_table(stats, metadata, levels), write_to)
-    (row_count,) = training.training_row_count(stats, metadata).first()
-    log.info("the training table has %d rows", row_count)
+    folder = RunFolder(spark, "training-table", reports)
+    counted = folder.write_report("row_count", training.training_row_count(stats, metadata))
+    log.info("the training table has %d rows", counted.first().row_count)
     return training.packed_training_table(stats, metadata, levels)

@@ -10,7 +10,8 @@ from linktime.learning.features import NORMALIZED_FEATURES, assemble_features, a
 from linktime.learning.learners import fit_and_score, fit_linear, learner_named
 from linktime.operators.evaluation import preview_rows, regression_metrics
 from linktime.operators.hourly import clean_hourly, learnable_rows
-from linktime.operators.split import HOURLY_SEED, held_out_rows, split_repeated_rows, training_rows
+from linktime.operators.skew import on_all_cores
+from linktime.operators.split import HOURLY_SEED, held_out_rows, split_keyless_rows, training_rows
 from linktime.plans.runs import Run, RunFolder
 from linktime.sources.hourly_csv import scan_hourly_csv
 from linktime.sources.scratch import new_folder
@@ -42,8 +43,11 @@ def run_hourly_job(
 
 
 def convert_hourly_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
-    """Parse the CSV once into typed hourly averages, and return them as read back."""
-    return write_table(clean_hourly(scan_hourly_csv(spark, csv_path)), parquet_path)
+    """Parse the CSV once into typed hourly averages, and return them as read back.
+
+    Only one task can unzip a file, so the rows of a few files are dealt out before they are typed.
+    """
+    return write_table(clean_hourly(on_all_cores(scan_hourly_csv(spark, csv_path))), parquet_path)
 
 
 def train_hourly_model(
@@ -88,7 +92,7 @@ def train_hourly_model(
 
 def split_hourly_rows(hourly: DataFrame, seed: int = HOURLY_SEED) -> DataFrame:
     """The usable rows with ``is_test``. The label has no say in a row's side."""
-    return split_repeated_rows(learnable_rows(hourly), ["link", *HOURLY_FEATURES], seed=seed)
+    return split_keyless_rows(learnable_rows(hourly), seed=seed)
 
 
 def hourly_linear_coefficients(hourly: DataFrame) -> DataFrame:

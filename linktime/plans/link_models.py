@@ -97,4 +97,4 @@ def fit_listed_links(data: TrainingData, links: DataFrame, seed: int = SEED) ->
     """The models of ``train_per_link_models``, without reports."""
     usable = links.join(data.links.usable, "link_id", "left_semi")
     windows = train_test_split(restrict_to_links(data.windows, usable), seed=seed)
-    return fit_link_models(windows, data.features.traffic, seed)
+    return fit_link_models(windows, data.features.traffic)

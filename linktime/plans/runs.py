@@ -42,14 +42,15 @@ class RunFolder:
         """Write the predictions, and return them as read back for the reports to start from."""
         return write_table(predictions, files.join(self.path, "predictions"))
 
+    def write_report(self, name: str, report: DataFrame) -> DataFrame:
+        """Write a report to ``reports/{name}``, and return it as read back."""
+        path = files.join(self.path, "reports", name)
+        log.info("writing the report %s", path)
+        return write_table(report, path)
+
     def finish(
         self, predictions: DataFrame, reports: Mapping[str, DataFrame], model: Any = None
     ) -> Run:
-        """Write each report to ``reports/{name}``."""
-
-        def write(name: str) -> DataFrame:
-            return write_table(reports[name], files.join(self.path, "reports", name))
-
-        written = dict(zip(reports, side_by_side(self._spark, write, reports), strict=True))
-        log.info("wrote predictions and the reports %s to %s", ", ".join(reports), self.path)
-        return Run(self.path, predictions, written, model)
+        """Write all the reports."""
+        written = side_by_side(self._spark, lambda item: self.write_report(*item), reports.items())
+        return Run(self.path, predictions, dict(zip(reports, written, strict=True)), model)

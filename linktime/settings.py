@@ -26,9 +26,6 @@ MAX_BROADCAST_BYTES = Limit("spark.linktime.maxBroadcastBytes", 64 * 1024 * 1024
 # A key with no more rows than this is never worth splitting, whatever its share of the table.
 MIN_SPLIT_ROWS = Limit("spark.linktime.minSplitRows", 20_000)
 
-# A link with more samples than this has its own model fitted by the cluster, not inside a task.
-MAX_LINK_SAMPLES = Limit("spark.linktime.maxLinkSamples", 200_000)
-
 # A region of the map with more connections than this is split before routes are searched in it.
 MAX_REGION_ROWS = Limit("spark.linktime.maxRegionRows", 500_000)
 

@@ -1,9 +1,7 @@
 """Comparing results regardless of row order and of floating-point noise."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,10 +63,9 @@ def error_against_the_mean(rows: pd.DataFrame, label: str, prediction: str) -> f
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The formatted physical plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The formatted physical plan. ``explain`` prints it, which threads cannot capture safely."""
+    helper = rows.sparkSession._jvm.PythonSQLUtils
+    return helper.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

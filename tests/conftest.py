@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import odd_tables
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +57,24 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test. A read-back scan hides them."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))

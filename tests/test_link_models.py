@@ -4,11 +4,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, PREDICTION
+from linktime.learning.features import FEATURES, as_vectors
+from linktime.learning.learners import fit_gbt
 from linktime.learning.per_link import fit_link_models
 from linktime.learning.small_booster import SmallBooster
 from linktime.plans.link_models import run_per_link_job
 from linktime.queries.inputs import link_list_file
-from linktime.settings import MAX_LINK_SAMPLES
 from linktime.sources.link_list import scan_link_id_list
 from linktime.sources.tables import DataFolder, small_table
 from tests.comparing import assert_same_rows
@@ -52,11 +53,25 @@ def test_no_model_sees_other_links_or_held_out_labels(windows, models):
     assert_same_rows(after, before)
 
 
-def test_a_link_too_large_for_a_task_gets_the_same_model_from_mllib(configure, windows, models):
-    configure({MAX_LINK_SAMPLES.key: 100})
-    on_cluster = fit_link_models(windows, NAMES)
-    assert_same_rows(on_cluster.predictions, models.predictions)
-    assert_same_rows(on_cluster.importance, models.importance)
+def test_with_fewer_values_than_bins_the_model_is_that_of_mllib(windows, models):
+    """With more values the two choose other bin edges, and their trees differ."""
+    samples = as_vectors(windows.where("link_id = 1").withColumnRenamed("traffic", FEATURES))
+    scored = fit_gbt(samples.where("NOT is_test")).transform(samples)
+    assert_same_rows(models.predictions.where("link_id = 1"), scored.drop(FEATURES))
+
+
+def test_a_link_with_a_long_history_has_the_same_learner(spark):
+    rows = spark.range(200_001).selectExpr(
+        "1L AS link_id",
+        "100 * id AS window_start",
+        f"sqrt(id % 977) AS {LABEL}",
+        "false AS is_test",
+        "array(pow(id % 977, 2)) AS traffic",
+    )
+    fitted = fit_link_models(rows, ["load"]).predictions.toPandas().sort_values("window_start")
+    loads = np.arange(200_001.0)[:, None] % 977
+    booster = SmallBooster(loads**2, np.sqrt(loads[:, 0]), trees=20, depth=5, bins=32, step=0.1)
+    assert np.allclose(fitted[PREDICTION], booster.predict(loads**2))
 
 
 def test_equal_labels_give_no_splits():

@@ -14,6 +14,7 @@ from linktime.operators.split import held_out_rows, train_test_split, training_r
 from linktime.plans import network_model, scoring
 from linktime.plans.data import TrainingData
 from linktime.schemas import MissingColumnsError
+from linktime.sources import files
 from linktime.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, error_against_the_mean
 
@@ -36,9 +37,11 @@ def run(spark, tables, output):
 
 @pytest.fixture(scope="module")
 def resumed(spark, tables, output, run):
-    """The samples of a second run, which finds the statistics but not the traversals."""
-    paths = tables.path("link_metadata"), "no such traversals"
-    return TrainingData.from_paths(spark, *paths, 100, output, if_stored="resume")
+    """The samples of a second run, which finds the statistics and cannot open the traversals."""
+    paths = tables.path("link_metadata"), tables.path("traversals")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr("linktime.plans.data.scan_traversals")
+        return TrainingData.from_paths(spark, *paths, 100, output, if_stored="resume")
 
 
 @pytest.fixture(scope="module")
@@ -111,12 +114,13 @@ def test_least_squares_reaches_the_best_fit_despite_collinear_features(resumed):
 
     best = np.linalg.lstsq(design, train[LABEL])[0]
     ours, least = (np.sqrt(np.mean((design @ x - train[LABEL]) ** 2)) for x in (coefficients, best))
-    assert ours <= least + 0.01 * train[LABEL].std()
+    assert ours <= least + 1e-6 * train[LABEL].std()
 
 
-def test_the_histogram_booster_is_reported_by_gain_and_splits(resumed, monkeypatch):
-    monkeypatch.setattr(learners, "HISTOGRAM_TREES", 2)
-    run = network_model.train_network_model(resumed.narrowed(FeatureSet(0)), "histogram")
+def test_the_histogram_booster_is_accurate_and_reported_by_gain_and_splits(resumed):
+    run = network_model.train_network_model(resumed, "histogram")
+    assert (run.model.regressor.getNumTrees, run.model.regressor.numFeatures) == (100, 366)
+    assert error_against_the_mean(run.predictions.toPandas(), LABEL, PREDICTION) < 0.4
     for name in ("gain", "splits"):
         values = run.reports[name].toPandas()[name]
         assert values.is_monotonic_decreasing and values.min() > 0
@@ -131,18 +135,29 @@ def test_held_out_labels_and_file_layout_do_not_move_the_model(resumed):
     assert_same_rows(*(model.predict(data.samples) for model in models))
 
 
-def test_attributes_that_are_shuffled_give_the_model_of_those_that_are_broadcast(resumed):
-    data, learner = resumed.narrowed(FeatureSet(0)), learners.boosted_trees(trees=1, depth=3)
+def test_attributes_that_are_shuffled_give_the_model_of_those_that_are_broadcast(spark, large_dir):
+    """Above 10,000 rows MLlib takes its bins from a sample, which depends on their layout."""
+    tables, learner = DataFolder(spark, large_dir), learners.boosted_trees(trees=3)
+    data = TrainingData.from_traversals(tables.traversals, tables.link_metadata, 100, FeatureSet(0))
     shuffled = replace(data, links=replace(data.links, small_enough_to_broadcast=False))
     models = [each.fit(learner, each.windows) for each in (data, shuffled)]
+    assert data.links.small_enough_to_broadcast and models[0].training_rows > 50_000
     assert_same_rows(*(model.predict(data.samples) for model in models))
 
 
-def test_a_period_without_samples_gives_empty_reports(resumed):
+def test_a_period_without_samples_gives_empty_reports_and_a_marked_model(
+    spark, tables, resumed, tmp_path, caplog
+):
     nothing = replace(resumed, windows=resumed.windows.where("window_start < 0"))
     empty = network_model.train_network_model(nothing)
     assert empty.predictions.isEmpty() and empty.reports["importance"].isEmpty()
     assert empty.reports["metrics"].first().rmse is None
+    assert empty.reports["row_counts"].first().training_rows == 0
+
+    paths = tables.path("link_metadata"), tables.path("traversals"), tmp_path / "scores"
+    scoring.run_scoring_job(spark, empty.model.save(spark, tmp_path / "model"), *paths)
+    assert files.read_json(spark, tmp_path / "scores/_model.json")["untrained"]
+    assert "has learned from no rows" in caplog.text
 
 
 def test_a_saved_model_predicts_what_it_did_before(spark, tables, run, saved, tmp_path):

@@ -86,13 +86,19 @@ class TestExport:
             return export_window_stats(spark, path, seconds, tmp_path, 0, if_stored="resume")
 
         first = resume(data.path("traversals"), 100)
-        assert resume("no such traversals", 100).inputFiles() == first.inputFiles()
-        assert resume(data.path("traversals"), 300).count() < first.count()
+        rows = first.collect()
+        assert resume(data.path("traversals") + "/", 100).inputFiles() == first.inputFiles()
+        assert resume(data.path("traversals"), 300).count() < len(rows)
 
-        next(tmp_path.glob(f"*_100_seconds/*/{MANIFEST}")).unlink()
+        next(tmp_path.glob(f"*_100_seconds/{MANIFEST}")).unlink()
         rebuilt = resume(data.path("traversals"), 100)
         assert rebuilt.inputFiles() != first.inputFiles()
-        assert_same_rows(rebuilt, first)
+        assert_same_rows(rebuilt, rows)
+
+    def test_resuming_rebuilds_the_statistics_of_other_traversals(self, spark, data, tmp_path):
+        export_window_stats(spark, data.path("traversals"), 100, tmp_path, 0)
+        building.traversals(spark, [{}]).write.parquet(other := f"{tmp_path}/other")
+        assert export_window_stats(spark, other, 100, tmp_path, 0, if_stored="resume").count() == 1
 
 
 class TestLinkAttributes:
@@ -178,9 +184,9 @@ class TestSplit:
         assert_same_rows(three.drop("is_validation"), split.train_test_split(keys))
         assert split.training_rows(three).count() == pytest.approx(12_000, rel=0.03)
 
-    def test_copies_share_a_side_unless_they_would_tip_the_shares(self, spark):
-        rows = spark.range(9000).selectExpr("if(id < 3000, -1, id div 2) AS key")
-        sides = split.split_repeated_rows(rows, ["key"])
-        assert split.held_out_rows(sides).count() == pytest.approx(1800, rel=0.1)
-        on_both_sides = sides.distinct().groupBy("key").count().where("count > 1").collect()
-        assert -1 in dict(on_both_sides) and len(on_both_sides) < 5
+    def test_rows_without_a_key_are_split_by_one_rule_whatever_their_values(self, spark):
+        rows = spark.range(9000)
+        tables = (rows.selectExpr("id", f"{key} AS key") for key in ("id", "greatest(id, 3000)"))
+        distinct, repeated = (split.split_keyless_rows(table).drop("key") for table in tables)
+        assert split.held_out_rows(repeated).count() == pytest.approx(1800, rel=0.1)
+        assert_same_rows(repeated, distinct)
