@@ -44,7 +44,7 @@ def congestion_clusters(
     clusters = members.groupBy("hour", "label").agg(
         F.min("link_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, clusters, ["hour", "label"]).select(
+    return lookup(members, materialize(clusters, "clusters"), ["hour", "label"]).select(
         "hour", "link_id", "cluster_id", "cluster_size"
     )
 

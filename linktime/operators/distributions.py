@@ -1,21 +1,54 @@
 """The spread of travel times, exact and approximate, and the vehicles behind them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktime.columns import LABEL
 from linktime.functions.clock import hour_number
+from linktime.functions.draws import draw_integer
 from linktime.functions.numbers import is_finite, is_positive
 from linktime.operators.skew import find_heavy_keys, with_running_total
 from linktime.operators.traversals import timed
+from linktime.sources.scratch import materialize
 
-# A sketched quantile is off by at most 1/2,000 of its group's rows.
-SKETCH_ACCURACY = 2000
+# No task merges the sketches of more than this many others, or of more than its share of the links.
+_TASKS_PER_PART = 256
+_LINK_GROUPS = 256
 
-# A distinct count keeps the 2**13 smallest hashes: exact up to there, and about 1.1% off beyond.
-_DISTINCT_SKETCH_BITS = 13
+
+@dataclass(frozen=True)
+class Sketch:
+    """A mergeable summary: the aggregates that ``build`` and ``merge`` it, and its ``size``."""
+
+    build: Callable[[str, int], Column]
+    merge: Callable[[str, int], Column]
+    size: int
+
+    def in_parts(self, rows: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
+        """Several ``sketch`` rows per key, each counting the ``rows`` of a few hundred tasks."""
+        part = F.floor(F.spark_partition_id() / _TASKS_PER_PART)
+        groups = rows.withColumn("part", part).groupBy(*keys, "part")
+        return groups.agg(F.count("*").alias("rows"), self.build(value, self.size).alias("sketch"))
+
+    def merged(self, parts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """One ``sketch`` and count of ``rows`` per key."""
+        sketch = self.merge("sketch", self.size).alias("sketch")
+        return parts.groupBy(*keys).agg(F.sum("rows").alias("rows"), sketch)
+
+
+# Exact up to its size, and beyond it off by about 1/3,000 of the rows.
+QUANTILE_SKETCH = Sketch(F.kll_sketch_agg_double, F.kll_merge_agg_double, 8192)
+
+# Keeps the 2**13 smallest hashes: exact up to there, and about 1.1% off beyond.
+DISTINCT_SKETCH = Sketch(F.theta_sketch_agg, F.theta_union_agg, 13)
+
+
+def sketched_quantiles(shares: Iterable[float]) -> Column:
+    """An array of quantiles from the ``sketch`` column of a ``QUANTILE_SKETCH``."""
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares)))
 
 
 def exact_quantiles(
@@ -37,7 +70,8 @@ def exact_quantiles(
         return below + F.max(place - F.floor(place)) * (above - below)
 
     counts = rows.groupBy(key, value).agg(F.count("*").alias("copies"))
-    ranked = with_running_total(counts, [key], [value], copies, find_heavy_keys(rows, [key]))
+    counts = materialize(counts, "value-counts")
+    ranked = with_running_total(counts, [key], [value], copies, find_heavy_keys(counts, [key]))
     return ranked.groupBy(key).agg(
         F.sum(copies).alias("row_count"),
         (F.sum(copies * F.col(value)) / F.sum(copies)).alias("mean"),
@@ -58,8 +92,9 @@ def travel_time_reliability(traversals: DataFrame) -> DataFrame:
 def approx_travel_time_quantiles(traversals: DataFrame) -> DataFrame:
     """Sketched ``p50``, ``p90`` and ``p99`` for every link, every hour and the whole network."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sketch = F.percentile_approx(LABEL, list(shares.values()), SKETCH_ACCURACY)
-    return _by_scope(timed(traversals), *(sketch[i].alias(name) for i, name in enumerate(shares)))
+    quantiles = sketched_quantiles(shares.values())
+    named = {name: quantiles[place] for place, name in enumerate(shares)}
+    return _by_scope(timed(traversals), LABEL, QUANTILE_SKETCH).withColumns(named).drop("sketch")
 
 
 def approx_distinct_vehicles(traversals: DataFrame) -> DataFrame:
@@ -68,25 +103,18 @@ def approx_distinct_vehicles(traversals: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of ids, so repeats and row order cannot move it.
     """
     known = traversals.where(is_finite("leave_time") & (F.col("vehicle_id") != ""))
-    sketch = F.theta_sketch_agg("vehicle_id", _DISTINCT_SKETCH_BITS)
-    return _by_scope(known, F.theta_sketch_estimate(sketch).alias("vehicle_count"))
+    sketched = _by_scope(known, "vehicle_id", DISTINCT_SKETCH)
+    return sketched.withColumn("vehicle_count", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
-def _by_scope(traversals: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate per link, per hour and overall.
+def _by_scope(traversals: DataFrame, value: str, sketch: Sketch) -> DataFrame:
+    """A sketch per link, per hour and overall, all merged from one pass by link and hour.
 
-    The three are kept apart on purpose. Spark sorts its input once it has many sketches to hold, so
-    one pass over all scopes would sort every row three times; this way only the links' pass sorts.
+    Hours and the network are first merged within groups of links, so no task gets all sketches.
     """
-    scopes = {
-        "link": F.col("link_id"),
-        "hour": hour_number("leave_time"),
-        "network": F.lit(0),
-    }
-    by_link, by_hour, overall = (
-        traversals.groupBy(F.lit(scope).alias("scope"), key.cast("bigint").alias("scope_id")).agg(
-            F.count("*").alias("traversal_count"), *measures
-        )
-        for scope, key in scopes.items()
-    )
-    return by_link.union(by_hour).union(overall)
+    hour = hour_number("leave_time").alias("hour")
+    scopes = "stack(3, 'link', bigint(link_id), 'hour', hour, 'network', 0L) AS (scope, scope_id)"
+    parts = sketch.in_parts(traversals, ["link_id", hour], value).selectExpr("*", scopes)
+    keys = ["scope", "scope_id"]
+    groups = sketch.merged(parts, [*keys, draw_integer(_LINK_GROUPS, 0, "link_id")])
+    return sketch.merged(groups, keys).withColumnRenamed("rows", "traversal_count")

@@ -1,5 +1,9 @@
 """Judging models by the predictions that they have logged."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from linktime.columns import LABEL, PREDICTION, WINDOW_KEY
 from linktime.functions.clock import hour_number
 from linktime.functions.draws import draw_integer
 from linktime.functions.numbers import zero_if_missing
-from linktime.operators.distributions import SKETCH_ACCURACY
+from linktime.operators.distributions import QUANTILE_SKETCH, sketched_quantiles
 from linktime.operators.evaluation import extreme_errors, near_extremes, scorable, with_errors
 from linktime.operators.split import SEED
 from linktime.settings import cores
@@ -19,6 +23,7 @@ RESAMPLES = 1000
 
 _LINKS_PER_STRATUM = 512
 _STRATA_PER_TASK = 256
+_PICKS_SCHEMA = "model_name string, stratum array<bigint>, resample int, picks array<bigint>"
 
 
 def logged_errors(log: DataFrame) -> DataFrame:
@@ -112,20 +117,16 @@ def compare_models_paired(log: DataFrame) -> DataFrame:
 def approx_error_quantiles(log: DataFrame) -> DataFrame:
     """The ``ERROR_PERCENTILES`` of each model's absolute and percent errors, from sketches."""
     shares = [percentile / 100 for percentile in ERROR_PERCENTILES]
+    errors = logged_errors(log).unpivot("model_name", ["absErr", "percentErr"], "measure", "error")
+    keys = ["model_name", "measure"]
+    parts = QUANTILE_SKETCH.in_parts(errors.where(F.col("error").isNotNull()), keys, "error")
     return (
-        logged_errors(log)
-        .unpivot("model_name", ["absErr", "percentErr"], "measure", "error")
-        .where(F.col("error").isNotNull())
-        .groupBy("model_name", "measure")
-        .agg(
-            F.lit(list(ERROR_PERCENTILES)).alias("percentile"),
-            F.count("*").alias("value_count"),
-            F.percentile_approx("error", shares, SKETCH_ACCURACY).alias("error_value"),
-        )
+        QUANTILE_SKETCH.merged(parts, keys)
+        .withColumn("percentile", F.lit(list(ERROR_PERCENTILES)))
+        .withColumn("error_value", sketched_quantiles(shares))
         .select(
-            "model_name",
-            "measure",
-            "value_count",
+            *keys,
+            F.col("rows").alias("value_count"),
             F.inline(F.arrays_zip("percentile", "error_value")),
         )
         .select("model_name", "measure", "percentile", "value_count", "error_value")
@@ -138,9 +139,9 @@ def bootstrap_error_intervals(
     """A confidence interval for each model's mean absolute error.
 
     Errors on one link are alike, so a resample draws whole links, with replacement. To share out
-    the work, a model's links are dealt at random into strata of a few hundred, and each stratum
-    redraws its own number. That is exact for a model with a single stratum, and otherwise narrows
-    the interval by about a thousandth.
+    the work, a model's links are dealt at random into strata of a few hundred, and one multinomial
+    draw says how many of a resample's picks fall into each. Every pick is thus uniform over all
+    the links, however many there are.
     """
     links = materialize(
         logged_errors(log)
@@ -170,14 +171,40 @@ def _redrawn_links(links: DataFrame, models: DataFrame, resamples: int, seed: in
     stratum = draw_integer(F.ceil(F.col("link_count") / _LINKS_PER_STRATUM), seed, "link_id")
     members = F.col("members")
     drawn = draw_integer(F.size(members), seed, "stratum", "resample", "draw").cast("int")
+    dealt = links.join(models.select("model_name", "link_count"), "model_name")
+    dealt, key = dealt.withColumn("stratum", stratum), ["model_name", "stratum"]
+    picks = _picks(dealt.groupBy(key).count(), resamples, seed).repartition(tasks, *key)
+    plans = picks.groupBy(key).agg(F.collect_list(F.struct("resample", "picks")).alias("plan"))
     return (
-        links.join(models.select("model_name", "link_count"), "model_name")
-        .withColumn("stratum", stratum)
-        .repartition(tasks, "model_name", "stratum")
-        .groupBy("model_name", "stratum")
+        dealt.repartition(tasks, *key)
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("link_id", "errors", "rows"))).alias("members"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size(members))))
+        .join(plans.hint("merge"), key)
+        .select(*key, "members", F.inline("plan"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "picks")))
         .select("model_name", "resample", F.get(members, drawn).alias("link"))
         .select("model_name", "resample", "link.errors", "link.rows")
     )
+
+
+def _picks(strata: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """How many ``picks`` of each resample fall into each stratum of ``count`` links, if any."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = (sizes.values.to_numpy() for sizes in batch["sizes"])
+            picks = [
+                np.random.default_rng([abs(seed), resample]).multinomial(own.sum(), own / own.sum())
+                for resample, own in zip(batch["resample"].to_pylist(), shares, strict=True)
+            ]
+            yield batch.drop_columns("sizes").append_column("picks", pa.array(picks))
+
+    listed = F.sort_array(F.collect_list(F.struct("stratum", "count")))
+    return (
+        strata.groupBy("model_name")
+        .agg(listed["stratum"].alias("stratum"), listed["count"].alias("sizes"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .mapInArrow(draw, _PICKS_SCHEMA)
+        .select("model_name", "resample", F.inline(F.arrays_zip("stratum", "picks")))
+        .where(F.col("picks") > 0)
+    )

@@ -85,7 +85,8 @@ def lookup(
 
     A small dimension is broadcast. Of a large one only the rows of the heavy keys are, and the
     other keys are shuffled. Adaptive execution cannot stand in for this: it leaves a skewed join
-    alone when an aggregate on the same key feeds or follows it.
+    alone when an aggregate on the same key feeds or follows it. The dimension is counted
+    first, so one that is costly to compute should be a stored table.
     """
     on = list(keys)
     if fits_broadcast(dimension):

@@ -7,6 +7,7 @@ from linktime.columns import HOURLY_LABEL
 from linktime.functions.clock import hour_number, window_number
 from linktime.functions.numbers import is_finite
 from linktime.operators.skew import lookup
+from linktime.sources.scratch import materialize
 
 # A vehicle that is off the road for longer than this many seconds starts a new trip.
 TRIP_GAP = 300
@@ -94,7 +95,7 @@ def trip_time_estimates(traversals: DataFrame, hourly: DataFrame, gap: int = TRI
         .agg(F.avg(HOURLY_LABEL).alias("estimate"))
     )
     timed = _traceable(traversals).withColumn("hour", hour_number("leave_time"))
-    estimated = lookup(timed, estimates, ["link_id", "hour"], "left")
+    estimated = lookup(timed, materialize(estimates, "hourly-times"), ["link_id", "hour"], "left")
     taken = F.when(F.col("estimate").isNotNull(), F.col("leave_time") - F.col("enter_time"))
     sums = {
         "crossing_count": F.count("*"),

@@ -18,24 +18,28 @@ STATEMENTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
+@pytest.fixture
+def check(spark, written_plans):
+    def compare(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        plans = "".join([*written_plans, plan_of(result)])
+        assert not [step for step in UNSCALABLE_STEPS if step in plans]
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+    return compare
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(check, odd_dir, name):
+    check(name, odd_dir)
 
 
 @pytest.mark.parametrize(
     "name",
     ["build_training_table", "convert_hourly_csv", "regression_metrics", "turn_travel_times"],
 )
-def test_on_recorded_traffic(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_recorded_traffic(check, small_dir, name):
+    check(name, small_dir)
 
 
 @pytest.mark.parametrize(
@@ -50,15 +54,42 @@ def test_on_recorded_traffic(spark, small_dir, name):
         "trip_time_estimates",
     ],
 )
-def test_when_nothing_fits_a_broadcast_and_busy_keys_are_split(spark, configure, odd_dir, name):
+def test_when_nothing_fits_a_broadcast_and_busy_keys_are_split(check, configure, odd_dir, name):
     configure({MAX_BROADCAST_BYTES.key: 0, MIN_SPLIT_ROWS.key: 1})
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    check(spark, name, odd_dir)
+    check(name, odd_dir)
 
 
 @pytest.mark.parametrize(
     "name", ["cast_hourly_columns", "project_traversals", "prediction_errors", "window_travel_time"]
 )
-def test_without_ansi_mode_in_another_time_zone(spark, configure, odd_dir, name):
+def test_without_ansi_mode_in_another_time_zone(check, configure, odd_dir, name):
     configure({"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Asia/Kathmandu"})
-    check(spark, name, odd_dir)
+    check(name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_distinct_vehicles",
+        "approx_travel_time_quantiles",
+        "build_training_table",
+        "travel_time_reliability",
+    ],
+)
+def test_the_traversals_are_read_once(spark, configure, odd_dir, monkeypatch, written_plans, name):
+    def spy_on(action):
+        original = getattr(frame, action)
+
+        def note_and_run(rows):
+            written_plans.append(plan_of(rows))
+            return original(rows)
+
+        monkeypatch.setattr(frame, action, note_and_run)
+
+    frame = type(spark.range(0))
+    spy_on("count")
+    spy_on("collect")
+    configure({MIN_SPLIT_ROWS.key: 1})
+    QUERIES[name](spark, odd_dir).collect()
+    assert "".join(written_plans).count("traversals.parquet") == 1
