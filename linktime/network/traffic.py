@@ -78,7 +78,7 @@ def _vehicles_in_reach(
     asked = windows.groupBy("side", "anchor", block).agg(F.collect_set("tick").alias("asked"))
     vehicles = F.col("counts")[F.col("index")]
     return (
-        around.reach.join(offered.hint("merge"), ["side", "gateway"])
+        around.in_reach(offered.hint("merge"))
         .join(asked.hint("merge"), ["side", "anchor", "block"])
         .select("*", F.posexplode("ticks").alias("index", "tick"))
         .where(F.array_contains("asked", F.col("tick")))

@@ -7,16 +7,18 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linktime.network import attributes, contraction, routing
+from linktime.network.levels import Neighbourhoods
 from linktime.queries import network
 from linktime.schemas import metadata_schema
-from linktime.settings import MAX_REGION_ROWS
+from linktime.settings import MAX_BROADCAST_BYTES, MAX_REGION_ROWS
 from linktime.sources.scratch import WorkFolder
 from linktime.sources.tables import small_table
 from tests import building
 from tests.building import crossing
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def is_positive(value):
@@ -137,3 +139,27 @@ def test_rebuilt_metadata_has_the_trainers_layout_and_leaves_a_link_out_of_its_o
     stats = {link: values for link, *values in rebuilt.select("link_id", *names).collect()}
     assert stats[1] == pytest.approx([0.9, 0.1, 0.6, 0.2, 0.3, math.sqrt(0.07)])
     assert stats[2] == [0.0, None, None, None, None, None]
+
+
+def test_a_large_junction_is_spread_over_tasks_and_loses_nothing(spark, configure, tmp_path):
+    configure({MAX_BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    ends = {link: (link, 0) if link % 2 else (0, link) for link in range(1, 241)} | {241: (2, 1)}
+    values = {link: {"length": 10.0 + link, "lanes": 1 + link % 3} for link in ends}
+    tables = {
+        "link_nodes": building.link_nodes(spark, ends),
+        "link_metadata": building.metadata(spark, values),
+        "traversals": building.traversals(spark, [crossing(n, n, n + 150) for n in ends]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    around = Neighbourhoods.of(tables["link_nodes"])
+    joined = around.in_reach(around.ends.drop("anchor")).withColumn("task", F.spark_partition_id())
+    at_hub = dict(joined.where("gateway = 0 AND side = 0").groupBy("task").count().collect())
+    assert len(at_hub) >= 4 and max(at_hub.values()) < sum(at_hub.values()) / 2
+
+    for query, statement in (
+        (network.rebuild_link_metadata, network.REBUILD_LINK_METADATA_SQL),
+        (network.neighbourhood_traffic_by_level, network.NEIGHBOURHOOD_TRAFFIC_BY_LEVEL_SQL),
+    ):
+        assert_matches_sql(query(spark, str(tmp_path)), statement, str(tmp_path))
