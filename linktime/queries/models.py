@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linktime.functions.clock import WINDOW_SECONDS
 from linktime.learning import explain
-from linktime.plans import forecast, link_models, network_model, scoring, studies
-from linktime.plans.data import IfStored, export_window_stats
+from linktime.operators.traversals import restrict_to_links
+from linktime.plans import forecast, link_models, network_model, road_changes, scoring, studies
+from linktime.plans.data import IfStored, TrainingData, export_window_stats
 from linktime.plans.runs import Run
 from linktime.queries.inputs import link_list_file
 from linktime.queries.windows import training_data
@@ -60,7 +61,9 @@ def train_per_link_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_link_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed link, the traffic features by their share in its own model's gains."""
-    data, links = training_data(spark, data_dir), _listed_links(spark, data_dir)
+    tables, links = DataFolder(spark, data_dir), _listed_links(spark, data_dir)
+    listed = restrict_to_links(tables.traversals, links)
+    data = TrainingData.from_traversals(listed, tables.link_metadata)
     return link_models.fit_listed_links(data, links).importance
 
 
@@ -143,6 +146,14 @@ def window_duration_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.window_duration_study(data.traversals, data.link_metadata)
 
 
+def what_if_road_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link's predicted travel time before and after the planned road changes."""
+    data = DataFolder(spark, data_dir)
+    return road_changes.what_if_road_changes(
+        data.traversals, data.link_nodes, data.link_metadata, data.road_changes
+    )
+
+
 def _listed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_links(parse_list_lines(DataFolder(spark, data_dir).link_list))
 

@@ -112,3 +112,8 @@ class DataFolder:
     def past_predictions(self) -> DataFrame:
         """See ``scan_prediction_log``."""
         return scan_prediction_log(self.spark, self.path("past_predictions"))
+
+    @cached_property
+    def road_changes(self) -> DataFrame:
+        """A planner's scenario: the links to widen or to close."""
+        return _scan(self.spark, self.path("road_changes"), "link_id", "added_lanes", "closed")

@@ -22,7 +22,7 @@ NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
 
 
 def write(folder: Path, seed: int = 5) -> str:
-    """Write all seven tables, and return the folder."""
+    """Write all eight tables, and return the folder."""
     draw = random.Random(seed)
     tables = {
         "traversals": (_traversals(draw), to_arrow_schema(schemas.traversal_schema())),
@@ -32,6 +32,7 @@ def write(folder: Path, seed: int = 5) -> str:
         "hourly_raw": (_hourly_raw(draw), None),
         "hourly_typed": (_hourly_typed(draw), _hourly_schema()),
         "past_predictions": (_predictions(draw), to_arrow_schema(schemas.prediction_log_schema())),
+        "road_changes": (_road_changes(), None),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -168,3 +169,9 @@ def _predictions(draw):
         for _ in range(900)
     ]
     return _with_repeats(draw, rows)
+
+
+def _road_changes():
+    rows = [(1, 1, False), (1, 1, False), (2, None, True), (2, 2, None), (3, -9, False)]
+    rows += [(99, 1, True)]
+    return [dict(zip(("link_id", "added_lanes", "closed"), row, strict=True)) for row in rows]

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from linktime.columns import LABEL, PREDICTION, WINDOW_KEY, FeatureSet
 from linktime.learning.model import WindowModel
+from linktime.operators.congestion import is_congested
 from linktime.operators.evaluation import regression_metrics
+from linktime.operators.metadata import free_flow_times
 from linktime.operators.split import held_out_rows, link_folds, three_way_split
+from linktime.operators.traversals import plausible
 from linktime.plans import forecast, link_models, road_changes, studies
 from linktime.plans.data import TrainingData
+from linktime.queries import models
 from linktime.sources.tables import DataFolder
 from tests import building
 from tests.comparing import assert_same_rows, error_against_the_mean
@@ -40,6 +44,15 @@ def test_a_links_own_labels_never_reach_its_predictions(data):
     assert_same_rows(*(each.predictions.where("fold = 0").drop(LABEL) for each in (run, again)))
 
 
+def test_five_folds_predict_unseen_links_better_than_the_mean(spark, large_dir):
+    rows = models.cross_validate_unseen_links(spark, large_dir).toPandas()
+    shares = rows.groupby("fold").link_id.nunique() / rows.link_id.nunique()
+    assert rows.link_id.nunique() > 1000 and list(shares.index) == list(range(5))
+    assert shares.between(0.05, 0.4).all()
+    blind = (rows[LABEL] - rows[LABEL].mean()).abs().mean()
+    assert (rows[LABEL] - rows[PREDICTION]).abs().mean() < 0.8 * blind
+
+
 def test_tuning_tests_and_saves_the_best_setting(spark, data, tmp_path):
     trials = studies.tune_boosted_trees(data, str(tmp_path), (1, 3), (1, 3)).collect()
     best = min(trials, key=lambda trial: trial.validation_rmse)
@@ -119,7 +132,7 @@ def test_a_wider_road_is_quicker_and_only_its_neighbours_are_touched(spark, tmp_
     nodes = building.link_nodes(spark, apart | {9: (apart[8][1], 19)})
     roads = {link: {"lanes": count, "capacity": 900 * count} for link, count in lanes.items()}
     rows = [building.crossing(link, 0, 60 / count) for link, count in lanes.items()]
-    (tmp_path / "changes.csv").write_text("link_id,added_lanes,closed\n0,1,\n8,,true\n")
+    (tmp_path / "changes.csv").write_text("link_id,added_lanes,closed\n0,1,\n0,1,\n8,,true\n")
     changes = road_changes.scan_road_changes(spark, tmp_path / "changes.csv")
     inputs = building.traversals(spark, rows, 1), nodes, building.metadata(spark, roads), changes
     found = road_changes.what_if_road_changes(*inputs, features=FeatureSet(1))
@@ -129,3 +142,21 @@ def test_a_wider_road_is_quicker_and_only_its_neighbours_are_touched(spark, tmp_
     assert outcomes.pop(8) == ("closed", None)
     assert outcomes.pop(9) == ("neighbourhood_changed", 0)
     assert set(outcomes.values()) == {("none", 0)}
+
+
+def test_in_the_planned_scenario_only_closed_links_lack_a_time(spark, small_dir):
+    links = models.what_if_road_changes(spark, small_dir).collect()
+    assert len(links) == len({row.link_id for row in links})
+    assert {"closed", "lanes_changed"} <= {row.effect for row in links}
+    for row in (row for row in links if row.baseline_time is not None):
+        assert (row.scenario_time is None) == (row.effect == "closed")
+        assert row.effect != "none" or row.time_change == 0
+
+
+def test_slow_links_get_quicker_with_another_lane(tables):
+    means = plausible(tables.traversals).groupBy("link_id").agg(F.avg(LABEL).alias(LABEL))
+    slow = means.join(free_flow_times(tables.link_metadata), "link_id").where(is_congested(2.5))
+    changes = slow.selectExpr("link_id", "1 AS added_lanes", "false AS closed")
+    inputs = tables.traversals, tables.link_nodes, tables.link_metadata, changes
+    links = road_changes.what_if_road_changes(*inputs).toPandas().dropna()
+    assert (links[links.effect == "lanes_changed"].time_change < 0).mean() > 0.8
