@@ -1,15 +1,12 @@
 """Reports on the errors in the log of past predictions."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linktime.operators import evaluation, prediction_log
+from linktime.plans.runs import RunFolder
 from linktime.queries import sql
 from linktime.sources.tables import DataFolder
 
-log = logging.getLogger(__name__)
-
 _ABS_ERR = "abs(travel_time - Predictedtravel_time) AS absErr"
 _PERCENT_ERR = "100 * (travel_time - Predictedtravel_time) / nullif(travel_time, 0) AS percentErr"
 _ERRORS = f"""(
@@ -54,12 +51,11 @@ def percent_error(spark: SparkSession, data_dir: str) -> DataFrame:
 PERCENT_ERROR_SQL = f"SELECT *, {_PERCENT_ERR} FROM past_predictions"
 
 
-def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged prediction with both its errors. A preview of 50 rows is logged."""
+def prediction_errors(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Every logged prediction with both its errors. 50 of them are written as a ``preview``."""
     errors = evaluation.with_errors(_log(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        preview = evaluation.preview_rows(errors, evaluation.REPORT_COLUMNS)
-        log.info("some of the errors:\n%s", preview.toPandas().to_string(index=False))
+    preview = evaluation.preview_rows(errors, evaluation.REPORT_COLUMNS)
+    RunFolder(spark, "prediction-errors", reports).write_report("preview", preview)
     return errors
 
 

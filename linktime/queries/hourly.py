@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linktime.columns import HOURLY_FEATURES, HOURLY_LABEL, HOURLY_PREDICTION
 from linktime.functions.numbers import is_finite
-from linktime.learning import explain, features, learners
+from linktime.learning import explain, features, learners, volume_delay
 from linktime.learning.clustering import cluster_profiles
 from linktime.learning.features import FEATURES, NORMALIZED_FEATURES
 from linktime.operators import hourly
@@ -232,6 +232,11 @@ def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.split_importance(_hourly_booster(spark, data_dir), HOURLY_FEATURES)
 
 
+def calibrate_volume_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road class's best volume-delay curve, and its error beside that of the textbook's."""
+    return volume_delay.calibrate_volume_delay(DataFolder(spark, data_dir).hourly_typed)
+
+
 def cluster_link_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in eight groups, by the shape of their day."""
     return cluster_profiles(hourly.daily_profiles(DataFolder(spark, data_dir).hourly_typed))

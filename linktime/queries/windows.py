@@ -1,25 +1,22 @@
 """Window statistics, and the training table that is built from them."""
 
-import logging
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from linktime import columns
 from linktime.columns import ALL_FEATURES, LABEL, WINDOW_KEY
 from linktime.functions.clock import WINDOW_SECONDS
-from linktime.learning import features
+from linktime.learning import features, selection
 from linktime.learning.features import FEATURES, NORMALIZED_FEATURES
 from linktime.operators import profiling, samples, split, training, windows
 from linktime.plans import data as preparation
 from linktime.plans.data import TrainingData
+from linktime.plans.runs import RunFolder
 from linktime.queries import inputs, sql
 from linktime.sources import window_store
 from linktime.sources.scratch import new_folder
 from linktime.sources.tables import DataFolder
 
-log = logging.getLogger(__name__)
-
 _TRAINING_TABLE = f"{sql.window_stats()} JOIN {sql.FILLED_METADATA} USING (link_id)"
 
 
@@ -101,11 +98,13 @@ def join_link_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_LINK_METADATA_SQL = f"SELECT * FROM {_TRAINING_TABLE}"
 
 
-def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_table(
+    spark: SparkSession, data_dir: str, reports: str | None = None
+) -> DataFrame:
     """The training table, with its statistics and its attributes each packed into an array."""
     data = DataFolder(spark, data_dir)
     paths = data.path("link_metadata"), data.path("traversals")
-    return preparation.build_training_table(spark, *paths)
+    return preparation.build_training_table(spark, *paths, reports=reports)
 
 
 BUILD_TRAINING_TABLE_SQL = f"""
@@ -148,11 +147,12 @@ TRAINING_ROWS_WITH_NULLS_SQL = """
 )
 
 
-def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample's label and 366 features, named by ``ALL_FEATURES.names``. Drops are logged."""
+def assemble_feature_vectors(
+    spark: SparkSession, data_dir: str, reports: str | None = None
+) -> DataFrame:
+    """Every sample's label and 366 named features. Drops are reported as ``row_counts``."""
     data = training_data(spark, data_dir)
-    counts = data.counts.first()
-    log.info("%d of %d windows are unusable and dropped", counts.dropped_rows, counts.joined_rows)
+    RunFolder(spark, "feature-vectors", reports).write_report("row_counts", data.counts)
     return data.samples.withMetadata(FEATURES, {"names": data.features.names})
 
 
@@ -204,3 +204,14 @@ FEATURE_LABEL_PROFILE_SQL = f"""
         FROM ({ASSEMBLE_FEATURE_VECTORS_SQL})
     ) GROUP BY feature
 """
+
+
+def prune_redundant_features(
+    spark: SparkSession, data_dir: str, reports: str | None = None
+) -> DataFrame:
+    """Which features are constants or near copies. The others are reported as ``kept_features``."""
+    data = training_data(spark, data_dir)
+    verdicts = selection.prune_redundant_features(data.samples, data.features.names)
+    folder = RunFolder(spark, "feature-pruning", reports)
+    folder.write_report("kept_features", selection.kept_features(verdicts))
+    return verdicts

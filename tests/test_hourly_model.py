@@ -4,6 +4,8 @@ import pytest
 from linktime.columns import HOURLY_FEATURES, HOURLY_LABEL, HOURLY_PREDICTION
 from linktime.learning import learners
 from linktime.learning.clustering import cluster_profiles
+from linktime.learning.features import assemble_features
+from linktime.learning.volume_delay import calibrate_volume_delay
 from linktime.operators.hourly import learnable_rows
 from linktime.plans import hourly_model
 from linktime.queries import hourly
@@ -48,6 +50,18 @@ def test_the_booster_is_accurate_and_reports_all_five_features(spark, medium_dir
     assert run.reports["input_preview"].count() == run.reports["preview"].count() == 100
 
 
+@pytest.mark.parametrize(
+    ("fit", "trees"), [(learners.fit_gbt, 20), (learners.fit_histogram_gbt, 100)]
+)
+def test_each_booster_fits_assembled_rows(spark, medium_dir, fit, trees):
+    split = hourly_model.split_hourly_rows(DataFolder(spark, medium_dir).hourly_typed)
+    rows = assemble_features(split, HOURLY_FEATURES)
+    model = fit(rows.where("NOT is_test"), HOURLY_LABEL)
+    scored = model.transform(rows).drop("features").toPandas()
+    assert model.getNumTrees == trees
+    assert error_against_the_mean(scored, HOURLY_LABEL, HOURLY_PREDICTION) < 0.35
+
+
 def test_the_histogram_booster_is_longer_and_finer():
     booster = learners.learner_named("histogram")
     assert (booster.getMaxIter(), booster.getMaxBins(), booster.getStepSize()) == (100, 255, 0.1)
@@ -114,3 +128,30 @@ def test_all_groups_are_used_even_if_nearly_all_links_are_alike(spark):
     profiles = spark.range(3000).selectExpr("id AS link", "array(1 + least(id, 8) * 1e-9D) profile")
     groups = cluster_profiles(profiles).select("profile", "cluster_id").distinct().toPandas()
     assert len(groups) == 9 and set(groups.cluster_id) == set(range(8))
+
+
+def test_no_curve_on_a_fine_grid_beats_the_calibrated_one(spark, medium_dir):
+    rows = DataFolder(spark, medium_dir).hourly_typed.toPandas()
+    rows = rows[(rows[[HOURLY_LABEL, "length", "capacity"]] > 0).all(axis=1) & (rows.volume >= 0)]
+    curves = hourly.calibrate_volume_delay(spark, medium_dir).collect()
+    assert {curve.freespeed for curve in curves} == set(rows.freespeed[rows.freespeed > 0])
+    for curve in curves:
+        own = rows[rows.freespeed == curve.freespeed]
+        free_flow, load = (own.length / own.freespeed).values, (own.volume / own.capacity).values
+        delay = own[HOURLY_LABEL].values - free_flow
+        shapes = free_flow * load ** np.linspace(1, 10, 901)[:, None]
+        best = (shapes @ delay / (shapes**2).sum(1)).clip(0)[:, None] * shapes
+        fitted, textbook = curve.alpha * load**curve.beta, 0.15 * load**4
+        rmse = np.sqrt(((delay - [free_flow * fitted, free_flow * textbook, *best]) ** 2).mean(1))
+        assert (curve.row_count, *curve[-2:]) == pytest.approx((len(own), *rmse[:2]))
+        assert curve.rmse <= rmse.min() + 1e-9
+
+
+def test_an_exact_curve_is_recovered_and_roads_without_delay_get_none(spark):
+    rows = [(10, volume, 10 * (1 + 0.7 * (volume / 50) ** 2.3456)) for volume in range(120)]
+    rows += [(20, 0, 8), (25, 50, 3), (0, 1, 1), (30, None, 1)]
+    table = small_table(spark, rows, "freespeed double, volume double, traveltime double")
+    curves = calibrate_volume_delay(table.selectExpr("*", "100D AS length", "50D AS capacity"))
+    exact, idle, quick = sorted(curves.drop("textbook_rmse").collect())
+    assert exact == pytest.approx((10, 120, 0.7, 2.3456, 0), abs=1e-4)
+    assert (idle, quick) == ((20, 1, 0, 1, 3), (25, 1, 0, 1, 1))
