@@ -107,10 +107,7 @@ def style_trees(parsed: DataFrame) -> DataFrame:
     ``content`` is one minus the mean entropy with which its blocks spread over the site's pages,
     relative to the site's most varied node. Either makes a node important; links count against it.
     """
-    unmarked = F.filter("features", lambda own: ~F.col("nodes")[own["owner"]]["is_furniture"])
-    version = F.xxhash64(unmarked["hash"]).alias("version")
-    pages = parsed.select("site", "nodes", "features", version)
-    pages = materialize(pages.dropDuplicates(["site", "version"]), "distinct-pages")
+    pages = materialize(_distinct_pages(parsed), "distinct-pages")
     nodes = materialize(_styles(pages).join(_contents(pages), _NODE, "left"), "style-nodes")
     sites = nodes.groupBy("site").agg(
         F.log1p(F.max("pages")).alias("most_spread"),
@@ -177,6 +174,17 @@ def _parsed_row(html: str) -> tuple[list[tuple], list[int], list[str]]:
     return nodes, page.owners, page.texts
 
 
+def _distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One page for each ``version``: a layout with the same text in all but its furniture."""
+    unmarked = F.filter("features", lambda own: ~F.col("nodes")[own["owner"]]["is_furniture"])
+    page = F.struct("nodes", "features")
+    return (
+        parsed.groupBy("site", F.xxhash64("layout", unmarked).alias("version"))
+        .agg(F.min_by(page, F.xxhash64(page)).alias("page"))
+        .select("site", "version", "page.*")
+    )
+
+
 def _styles(pages: DataFrame) -> DataFrame:
     """Each node's pages, text and styles, and the entropy of those."""
     by_style = (

@@ -98,5 +98,11 @@ def test_odd_rows(spark):
     )
 
 
+def test_pages_with_one_text_may_differ_in_layout(spark):
+    layouts = ["<p>same", "<nav>menu</nav><div></div><section><p>same</section>"]
+    rows = [(n, "//example.org", html) for n, html in enumerate(layouts)]
+    assert_same_rows(extract_main_text(pages(spark, rows)).drop("url"), [(0, "same"), (1, "same")])
+
+
 def test_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
