@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from linktime.functions.draws import draw_fraction
 from linktime.llm.documents import WORD, row_key, whole_text
-from linktime.settings import MAX_BROADCAST_BYTES
+from linktime.llm.expressions import let
 from linktime.operators.skew import join_side
+from linktime.settings import MAX_BROADCAST_BYTES
 from linktime.sources.scratch import materialize
 
 BLOCK_WORDS = 2048
@@ -66,7 +67,7 @@ class Mix:
 
             return F.transform("pieces", with_text)
 
-        pieces = F.transform(F.array(spaced_words), cut)[0]
+        pieces = let(spaced_words, cut)
         joined = wanted.join(texts.hint("merge"), "row_key")
         return joined.select("row_key.doc_id", F.inline_outer(pieces))
 
@@ -111,9 +112,8 @@ def mix_sources(
     count, slots, name_bytes = sources.agg(
         F.count("*"), F.sum("blocks"), F.sum(F.octet_length("source"))
     ).first()
-    is_small = count * _SOURCE_BYTES + (name_bytes or 0) <= MAX_BROADCAST_BYTES.of(
-        docs.sparkSession
-    )
+    source_bytes = count * _SOURCE_BYTES + (name_bytes or 0)
+    is_small = source_bytes <= MAX_BROADCAST_BYTES.of(docs.sparkSession)
 
     named = join_side(sources.withColumnRenamed("source", "name"), is_small)
     documents = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -154,14 +154,11 @@ def _quotas(
 
     # Sources run out in the order of cap over weight. Supposing that all before a source have, the
     # rest get this many words per unit of weight. The highest of these levels is the true one.
-    running_out, everything = (
-        Window.orderBy(F.try_divide(cap, "weight"), "position"),
-        Window.partitionBy(),
-    )
-    level = F.try_divide(
-        share * F.sum("source_size").over(everything) - _before(cap, running_out),
-        F.sum("weight").over(running_out.rowsBetween(0, Window.unboundedFollowing)),
-    )
+    running_out = Window.orderBy(F.try_divide(cap, "weight"), "position")
+    everything = Window.partitionBy()
+    last_first = Window.orderBy(F.try_divide(cap, "weight").desc(), F.desc("position"))
+    words_left = share * F.sum("source_size").over(everything) - _before(cap, running_out)
+    level = F.try_divide(words_left, F.sum("weight").over(last_first))
     target = F.least(cap, F.col("weight") * F.max("level").over(everything))
     return (
         sources.withColumn("level", level)
