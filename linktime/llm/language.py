@@ -128,9 +128,10 @@ def language_of(text: Column, model: LanguageModel, penalty: float = SWITCH_PENA
     return identify.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, whose text has a language with at least ``min_score``.
 
+    The default keeps a text that is evenly split between three known languages.
     An empty model cannot judge, and drops only the texts without a letter.
     """
     if not model.languages:
