@@ -40,17 +40,25 @@ def hub_node(traversals: DataFrame, link_nodes: DataFrame) -> DataFrame:
     return busiest.select(F.col("to_node").alias("node_id"))
 
 
-def all_day_connections(
-    traversals: DataFrame, link_nodes: DataFrame, metadata: DataFrame
-) -> DataFrame:
+def all_day_costs(traversals: DataFrame, link_nodes: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every link at its mean travel time, or else its free-flow time. Without either it is shut."""
     means = traversals.where(is_positive(LABEL)).groupBy("link_id").agg(F.avg(LABEL).alias(LABEL))
     return (
         link_nodes.join(means, "link_id", "left")
         .join(free_flow_times(metadata), "link_id", "left")
-        .withColumns({"opens": F.lit(-math.inf), "closes": F.lit(math.inf)})
         .withColumn("cost", F.coalesce(LABEL, "free_flow_time"))
         .where(F.col("cost").isNotNull())
+        .select("link_id", "from_node", "to_node", "cost")
+    )
+
+
+def all_day_connections(
+    traversals: DataFrame, link_nodes: DataFrame, metadata: DataFrame
+) -> DataFrame:
+    """The links at their ``all_day_costs``, as connections that never close."""
+    return (
+        all_day_costs(traversals, link_nodes, metadata)
+        .withColumns({"opens": F.lit(-math.inf), "closes": F.lit(math.inf)})
         .select(*CONNECTION_COLUMNS)
     )
 

@@ -83,6 +83,24 @@ def vehicle_trips(traversals: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
     return describe_trips(join_trip_pieces(pieces, gap))
 
 
+def trips_over_links(traversals: DataFrame, links: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
+    """The trips that cross a ``link_id`` of ``links``, with their start, origin and destination."""
+    listed = links.select("link_id", F.lit(True).alias("is_listed")).distinct()
+    crossings = lookup(_traceable(traversals), listed, ["link_id"], "left")
+    pieces = _by_slot(crossings, gap).agg(
+        F.min("enter_time").alias("trip_start"),
+        F.max("leave_time").alias("trip_end"),
+        F.min(F.struct(*CROSSING_ORDER)).alias("first"),
+        F.max(F.struct(*CROSSING_ORDER)).alias("last"),
+        F.bool_or("is_listed").alias("is_listed"),
+    )
+    trips = _by_trip(pieces, gap).agg(
+        *(F.min(name).alias(name) for name in ("trip_start", "first")),
+        *(F.max(name).alias(name) for name in ("last", "is_listed")),
+    )
+    return describe_trips(trips.where("is_listed")).drop("trip", "is_listed")
+
+
 def trip_time_estimates(traversals: DataFrame, hourly: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
     """Add up hourly link times along each trip, beside the time that the trip really took.
 

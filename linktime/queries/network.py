@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linktime import columns
 from linktime.columns import DIRECTIONS, NODE_SIZES, OWN_VALUES
 from linktime.functions.numbers import double_array
-from linktime.network import jams, routing, traffic
+from linktime.network import detours, jams, routing, traffic
 from linktime.plans import publishing
 from linktime.queries import sql
 from linktime.sources.scratch import new_folder
@@ -143,6 +143,14 @@ def earliest_arrival_at_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.earliest_arrivals(ways, hub, routing.MORNING_PEAK)
 
 
+def reroute_trips_around_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the scenario's closures hit, with their fastest times before and after."""
+    data = DataFolder(spark, data_dir)
+    return detours.reroute_trips(
+        data.traversals, data.link_nodes, data.link_metadata, data.road_changes
+    )
+
+
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's congested links, grouped into connected jams."""
     data = DataFolder(spark, data_dir)
