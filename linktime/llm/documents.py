@@ -33,8 +33,12 @@ def whole_text(rows: DataFrame, column: str = "text") -> Column:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """What identifies a document. Spark compares structs null-safely, so a null id joins too."""
-    return F.struct(doc_id(docs), F.xxhash64(docs["text"]).alias("text_hash")).alias("row_key")
+    """What identifies a document. Spark compares structs null-safely, so a null id joins too.
+
+    It has the very type of a stored key. Otherwise a join would cast it, and so shuffle again the
+    texts that are already partitioned by it.
+    """
+    return F.struct(doc_id(docs), F.xxhash64(docs["text"])).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def matching(docs: DataFrame, stored: DataFrame, how: str = "left_semi") -> DataFrame:
