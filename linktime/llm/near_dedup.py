@@ -8,6 +8,9 @@ No pair of documents is ever a row, and no bucket is capped:
    groups with those of the other blocks, and so on. A huge group of near copies costs linear work.
 3. A bucket is settled if its documents are connected or have met in one block. In the others, each
    block with a document outside the bucket's largest group meets every block of that bucket.
+
+Tables of hashes and labels are counted, and broadcast only if they are small. Otherwise the same
+joins are shuffled, with the same result.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from linktime.functions.draws import draw_integer
 from linktime.llm.documents import kept_once, matching, row_key, whole_text
 from linktime.llm.minhash import Similarity, merge_labels, sketches
 from linktime.network.contraction import connected_components
+from linktime.operators.skew import fits_broadcast, join_side
 from linktime.sources.scratch import WorkFolder, materialize
 
 BLOCK_BYTES = 2 * 1024 * 1024
@@ -28,6 +32,9 @@ BLOCK_BYTES = 2 * 1024 * 1024
 _MAX_BLOCK_DOCUMENTS = 1024
 _MIN_BLOCK_DOCUMENTS = 8
 
+# The widest row of hashes and labels, in 64-bit values.
+_LABEL_VALUES = 12
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -43,9 +50,12 @@ def near_duplicates(
         sketched = work.save(sketches(docs, similarity))
         nodes = sketched.where(F.col("n_shingles") > 0)
         buckets = _shared_buckets(nodes, work)
-        linker = _Linker(_candidates(docs, nodes, buckets, work), similarity, block_bytes, work)
-        labels = linker.link_open_buckets(buckets, linker.link_families())
-        labelled = sketched.join(labels.select("node", "label"), "node", "left").select(
+        families = work.save(buckets.groupBy("node").agg(F.min("lowest").alias("family")))
+        are_few = fits_broadcast(families, _LABEL_VALUES)
+        candidates = _with_texts(nodes.join(join_side(families, are_few), "node"), docs, work)
+        linker = _Linker(candidates, are_few, similarity, block_bytes, work)
+        labels = linker.link_open_buckets(buckets, linker.link_families()).select("node", "label")
+        labelled = sketched.join(join_side(labels, are_few), "node", "left").select(
             "row_key", "n_shingles", F.coalesce("label", "node").alias("label")
         )
         rows = materialize(labelled, "near-duplicates")
@@ -60,7 +70,7 @@ def near_duplicates(
         .select("label", "leader")
     )
     leader = F.coalesce("leader", key)
-    return rows.join(materialize(leaders, "group-leaders"), "label", "left").select(
+    return rows.join(_counted(materialize(leaders, "group-leaders")), "label", "left").select(
         "row_key.doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
@@ -85,15 +95,12 @@ def _shared_buckets(nodes: DataFrame, work: WorkFolder) -> DataFrame:
     )
     spread = banded.groupBy("band").agg(F.min("tag").alias("lowest"), F.max("tag").alias("highest"))
     shared = work.save(spread.where(F.col("lowest") != F.col("highest")).drop("highest"))
-    return work.save(banded.drop("tag").join(shared, "band"))
+    return work.save(banded.drop("tag").join(_counted(shared), "band"))
 
 
-def _candidates(
-    docs: DataFrame, nodes: DataFrame, buckets: DataFrame, work: WorkFolder
-) -> DataFrame:
-    """One sketch and one ``text`` for each node in the buckets, and its ``family``."""
-    families = buckets.groupBy("node").agg(F.min("lowest").alias("family"))
-    wanted = work.save(nodes.dropDuplicates(["node"]).join(families, "node"))
+def _with_texts(nodes: DataFrame, docs: DataFrame, work: WorkFolder) -> DataFrame:
+    """One row for each distinct node, with a ``text`` of it and that text's ``bytes``."""
+    wanted = work.save(nodes.dropDuplicates(["node"]))
     texts = matching(docs, wanted).select(row_key(docs), whole_text(docs))
     joined = texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
     return work.save(joined.withColumn("bytes", F.octet_length("text")))
@@ -101,9 +108,13 @@ def _candidates(
 
 @dataclass(frozen=True)
 class _Linker:
-    """Gives candidates a ``label``. Equal labels always mean that links connect them."""
+    """Gives candidates a ``label``. Equal labels always mean that links connect them.
+
+    If they ``are_few``, any table with at most a row of labels for each of them can be broadcast.
+    """
 
     candidates: DataFrame
+    are_few: bool
     similarity: Similarity
     block_bytes: int
     work: WorkFolder
@@ -115,10 +126,10 @@ class _Linker:
         while most_blocks:
             tiles = placed.withColumns({"tile": F.col("block"), "label": F.col("node")})
             merges = self.work.save(self._merges(tiles))
-            labels = _relabelled(labels, merges)
+            labels = self._relabelled(labels, merges)
             if most_blocks == 1:
                 break
-            led = merges.select(F.col("label").alias("node"))
+            led = self._side(merges.select(F.col("label").alias("node")))
             leaders = placed.where(F.col("blocks") > 1).join(led, "node", "left_anti")
             leaders = leaders.withColumn("blocks_before", F.col("blocks"))
             placed, _ = self._in_blocks(leaders, ["family", "blocks_before"])
@@ -129,10 +140,11 @@ class _Linker:
 
     def link_open_buckets(self, buckets: DataFrame, labels: DataFrame) -> DataFrame:
         """The labels after step 3, which are equal exactly within components."""
-        open_bands, count = self.work.save_and_count(_open_bands(buckets.join(labels, "node")))
+        labelled = buckets.join(self._side(labels), "node")
+        open_bands, count = self.work.save_and_count(_open_bands(labelled))
         if not count:
             return labels
-        entries = buckets.join(open_bands, "band").join(labels, "node")
+        entries = labelled.join(_counted(open_bands), "band")
         outside = (F.col("label") != F.col("largest")).alias("outside")
         entries = self.work.save(
             entries.select("band", "node", "label", "family", "bytes", outside)
@@ -141,7 +153,7 @@ class _Linker:
         nodes = entries.groupBy("node", "label", "family", "bytes").agg(any_outside)
         placed, _ = self._in_blocks(nodes, ["family", "outside"], "label")
 
-        present = entries.join(placed.select("node", "block"), "node")
+        present = entries.join(self._side(placed.select("node", "block")), "node")
         present = self.work.save(present.groupBy("band", "block").agg(any_outside))
         tiles = (
             present.where("outside")
@@ -150,12 +162,13 @@ class _Linker:
             .select(F.array_distinct(F.sort_array(F.array("visitor", "block"))).alias("tile"))
             .distinct()
             .select("tile", F.explode("tile").alias("block"))
+            .join(self._side(placed), "block")
         )
-        merges, count = self.work.save_and_count(self._merges(tiles.join(placed, "block")))
+        merges, count = self.work.save_and_count(self._merges(self.work.save(tiles)))
         if not count:
             return labels
         components = connected_components(merges.toDF("from_node", "to_node"))
-        return _relabelled(labels, components.select("node", "label").toDF("label", "merged"))
+        return self._relabelled(labels, components.select("node", "label").toDF("label", "merged"))
 
     def _in_blocks(
         self, nodes: DataFrame, group: list[str], *carried: str
@@ -167,7 +180,7 @@ class _Linker:
         )
         sizes = self.work.save(nodes.groupBy(group).agg(F.ceil(F.sum(weight)).alias("blocks")))
         block = F.xxhash64(*group, draw_integer(F.col("blocks"), 0, "node"))
-        placed = nodes.select("node", "bytes", *group, *carried).join(sizes, group)
+        placed = nodes.select("node", "bytes", *group, *carried).join(self._side(sizes), group)
         return self.work.save_and_measure(placed.withColumn("block", block), F.max("blocks"))
 
     def _merges(self, tiles: DataFrame) -> DataFrame:
@@ -177,10 +190,17 @@ class _Linker:
         def merge(tile: pa.Table) -> pa.Table:
             return merge_labels(tile, similarity, lowest_estimate)
 
-        texts = self.candidates.select("node", "signature", "bands", "text").hint("merge")
-        loaded = tiles.select("tile", "block", "label", "node").join(texts, "node")
+        texts = self.candidates.select("node", "signature", "bands", "text")
+        loaded = texts.join(_counted(tiles.select("tile", "block", "label", "node")), "node")
         return loaded.groupBy("tile").applyInArrow(merge, "label binary, merged binary")
 
+    def _relabelled(self, labels: DataFrame, merges: DataFrame) -> DataFrame:
+        joined = labels.join(self._side(merges), "label", "left")
+        return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+
+    def _side(self, per_candidate: DataFrame) -> DataFrame:
+        return join_side(per_candidate, self.are_few)
+
 
 def _open_bands(entries: DataFrame) -> DataFrame:
     """The bands with several labels and blocks, each with the label of its ``largest`` group."""
@@ -194,6 +214,5 @@ def _open_bands(entries: DataFrame) -> DataFrame:
     return bands.where("is_open").drop("is_open")
 
 
-def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    joined = labels.join(merges, "label", "left")
-    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+def _counted(stored: DataFrame) -> DataFrame:
+    return join_side(stored, fits_broadcast(stored, _LABEL_VALUES))

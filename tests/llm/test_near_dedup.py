@@ -7,6 +7,7 @@ import pytest
 from linktime.llm import near_dedup, queries
 from linktime.llm.minhash import Similarity, sketches
 from linktime.llm.near_dedup import drop_near_duplicates, near_duplicates
+from linktime.settings import MAX_BROADCAST_BYTES
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, edited, prose, with_clashing_columns
 
@@ -35,7 +36,9 @@ def test_the_query_finds_what_comparing_all_pairs_does(spark, small_dir):
     assert_same_rows(queries.near_copy_groups(spark, small_dir), expected)
 
 
-def test_no_link_is_lost_between_small_blocks(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, MAX_BROADCAST_BYTES.default])
+def test_no_link_is_lost_between_small_blocks(spark, configure, broadcast_bytes):
+    configure({MAX_BROADCAST_BYTES.key: str(broadcast_bytes)})
     draw, original, passage = random.Random(1), prose(1, 120), prose(2, 70)
     around_the_threshold = [
         edited(original, draw.sample(range(120), draw.randint(1, 4)), f"v{n}") for n in range(90)
