@@ -147,11 +147,13 @@ class _Linker:
         entries = labelled.join(_counted(open_bands), "band")
         outside = (F.col("label") != F.col("largest")).alias("outside")
         entries = self.work.save(
-            entries.select("band", "node", "label", "family", "bytes", outside)
+            entries.select("band", "node", "label", "bytes", "largest", "size", outside)
         )
         any_outside = F.bool_or("outside").alias("outside")
-        nodes = entries.groupBy("node", "label", "family", "bytes").agg(any_outside)
-        placed, _ = self._in_blocks(nodes, ["family", "outside"], "label")
+        # All that surround one large group share blocks, so that few blocks have to visit it.
+        nearby = F.max_by("largest", F.struct("size", "largest")).alias("nearby")
+        nodes = self.work.save(entries.groupBy("node", "label", "bytes").agg(any_outside, nearby))
+        placed, _ = self._in_blocks(nodes, ["nearby", "outside"], "label")
 
         present = entries.join(self._side(placed.select("node", "block")), "node")
         present = self.work.save(present.groupBy("band", "block").agg(any_outside))
@@ -203,12 +205,13 @@ class _Linker:
 
 
 def _open_bands(entries: DataFrame) -> DataFrame:
-    """The bands with several labels and blocks, each with the label of its ``largest`` group."""
+    """The bands with several labels and blocks, with their ``largest`` label and its ``size``."""
     groups = entries.groupBy("band", "label").agg(
         F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     bands = groups.groupBy("band").agg(
         F.max_by("label", F.struct("size", "label")).alias("largest"),
+        F.max("size").alias("size"),
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
     )
     return bands.where("is_open").drop("is_open")
