@@ -8,18 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"{_HEX}{{1,4}}+"
 
 # The kinds of entity that have a fixed shape, in order of precedence.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+    "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
+    "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:\)?[ -]?\(?\d){7,14}(?!\.\d)",
 }
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
-DIGIT_KINDS = ("card", "ssn", "phone")
+DIGIT_KINDS = ("iban", "card", "ssn", "phone")
+HEX_KINDS = ("ipv6", "mac")
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -38,13 +44,17 @@ GIVEN_NAMES = {
 # Forms of address that a name follows.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra Srta"
 
+# Phrases with which people give their name.
+INTRODUCTIONS = "my name is|mein Name ist|ich heiße|je m'appelle|me llamo|меня зовут"
+
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _SHAPED = "|".join(PATTERNS.values())
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_TITLE = rf"(?:(?:{'|'.join(TITLES.split())})\.? )"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(TITLES.split())})\.? ){{1,3}}+"
-    rf"|(?=(?:{'|'.join(_ALL_GIVEN)}) {_NAME_WORD}))({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})"
+    rf"(?:(?iu:{INTRODUCTIONS}) {_TITLE}{{0,3}}+|(?=\p{{Lu}})(?:{_TITLE}{{1,3}}+"
+    rf"|(?=(?:{'|'.join(_ALL_GIVEN)}) {_NAME_WORD})))({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})"
 )
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|\d)"
 
@@ -57,8 +67,8 @@ def has_mentions(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """A pattern for all mentions in this text.
 
-    A person is known by a title or a listed given name. Each word of that name is then a mention
-    wherever it stands in the text, also alone.
+    A person is known by a title, an introduction or a listed given name. Each word of that name is
+    then a mention wherever it stands in the text, also alone.
     """
     people = F.regexp_extract_all(text, F.lit(f"{_BEFORE}{_PERSON}{_AFTER}"), 1)
     words = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
@@ -79,6 +89,6 @@ def country_code(mention: Column) -> Column:
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """A number's digits without its country code, and anything else in lower case."""
-    own_digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin(*DIGIT_KINDS), own_digits).otherwise(F.lower(mention))
+    """A number without its punctuation and dialling code, and anything else in lower case."""
+    bare = F.regexp_replace(mention, f"{_COUNTRY_CODE}|[^0-9A-Z]", "")
+    return F.when(kind.isin(*DIGIT_KINDS), bare).otherwise(F.lower(mention))

@@ -10,6 +10,7 @@ Only the documents that hold personal data are stored or shuffled. The intermedi
 
 import hashlib
 import hmac
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,22 @@ from linktime.sources.scratch import WorkFolder, materialize
 _STAND_INS = (
     ("[0-9]", "0123456789"),
     ("[aeiouyà-æè-ïò-öø-ü]", "aeiou"),
+    (r"\p{IsLatin}", "bcdfghjklmnprstvwz"),
     ("[аеёиоуыэюя]", "аеиоуя"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхш"),
     ("[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνξπρστφχ"),
+    (r"\p{IsHebrew}", "בגדהזחטכלמנסעפקרשת"),
+    (r"\p{IsArabic}", "بتجحدرسشعفقكلمنه"),
+    (r"\p{IsDevanagari}", "कखगचजटतदनपबमयरलवसह"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปพมรลวส"),
+    (r"\p{IsHangul}", "가나도라민서수영우재준지하현"),
+    (r"\p{IsHiragana}", "あかきこさしたなのはまみゆり"),
+    (r"\p{IsKatakana}", "アカキコサシタナノハマミユリ"),
+    (r"\p{IsHan}", "丁中何周安山文方明林江田石金高"),
     (r"[\p{L}\p{N}]", "bcdfghjklmnprstvwz"),
 )
+_HEX_STAND_INS = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
 
 # Endings of family names that show gender in Slavic languages and in Greek.
 _GENDERED_ENDING = "(?<=..)(?:[oe]v[aá]?|sk[aiy]|[ое]ва?|ина?|ая|[иыо]й|[οόηήαά]ς|ο[υύ])$"
@@ -48,9 +59,9 @@ _MAX_PASSES = 32
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """All rows, with surrogates in ``text`` and their ``start``, ``end`` and ``kind`` as ``spans``.
 
-    Numbers keep their punctuation, country code and card network, and cards pass the Luhn check.
-    Names keep script, gender and capitals; given names are permuted within their list. Spans count
-    code points of the new text, end exclusive.
+    Numbers keep their punctuation, country code and card network, and the check digits of cards and
+    bank accounts come out right. Names keep script, gender and capitals; given names are permuted
+    within their list. Spans count code points of the new text, end exclusive.
 
     A null or empty text, like any without personal data, stays as it is. No other column is read
     or changed, but one called ``spans`` is replaced. Repeated rows all stay and come out equal.
@@ -141,6 +152,8 @@ def _draws(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
         .when(kind == entities.FAMILY_NAME, _scrambled_before(shape, _GENDERED_ENDING, seed))
         .when(kind == "email", _scrambled_before(shape, r"\.[^.]+$", seed))
         .when(kind == "ipv4", _address(identity, seed, keep_widths=not extra))
+        .when(kind.isin(*entities.HEX_KINDS), _scrambled(shape, seed, _HEX_STAND_INS))
+        .when(kind == "iban", _bank_account(identity, seed))
         .when(kind == "card", _card(shape, seed))
         .otherwise(_scrambled(shape, seed))
     )
@@ -166,11 +179,13 @@ def _permuted_given_names(secret: str) -> Column:
     return F.str_to_map(F.lit(",".join(map(":".join, pairs))))
 
 
-def _scrambled(text: Column, seed: Column) -> Column:
+def _scrambled(
+    text: Column, seed: Column, stand_ins: Sequence[tuple[str, str]] = _STAND_INS
+) -> Column:
     """Every letter and digit drawn anew from its own class. Punctuation stays."""
 
     def drawn(character: Column, place: Column) -> Column:
-        pools = (F.when(character.rlike(members), pool) for members, pool in _STAND_INS)
+        pools = (F.when(character.rlike(members), pool) for members, pool in stand_ins)
         return let(
             F.coalesce(*pools, character),
             lambda pool: F.substr(pool, _pick(seed, place, F.length(pool)) + 1, F.lit(1)),
@@ -210,11 +225,27 @@ def _card(real: Column, seed: Column) -> Column:
     return let(F.concat(F.left(real, F.lit(1)), drawn), completed)
 
 
-def _with_digits(mention: Column, digits: Column) -> Column:
-    """The mention with these digits in place of its own. Any to spare follow at the end."""
-    code = entities.country_code(mention)
+def _bank_account(real: Column, seed: Column) -> Column:
+    """An IBAN with the same letters, drawn digits, and the check digits that those need."""
+
+    def remainder(so_far: Column, symbol: Column) -> Column:
+        value = F.conv(symbol, 36, 10).cast("int")
+        return (so_far * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    def completed(account: Column) -> Column:
+        country = F.left(real, F.lit(2))
+        rest = F.aggregate(characters(F.concat(account, country, F.lit("00"))), F.lit(0), remainder)
+        return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+    bank, number = (F.regexp_extract(real, r"^.{4}(.*?)(\d+)$", group) for group in (1, 2))
+    return let(F.concat(bank, _scrambled(number, seed)), completed)
+
+
+def _with_digits(mention: Column, surrogate: Column) -> Column:
+    """The mention with the surrogate's digits for its own. Any to spare follow at the end."""
+    code, digits = entities.country_code(mention), F.regexp_extract_all(surrogate, F.lit(r"\d"), 0)
     between = F.split(F.substr(mention, F.length(code) + 1), r"\d")
-    woven = F.zip_with(between, characters(digits), lambda gap, digit: F.concat_ws("", gap, digit))
+    woven = F.zip_with(between, digits, lambda gap, digit: F.concat_ws("", gap, digit))
     return F.concat_ws("", code, woven)
 
 
