@@ -38,7 +38,7 @@ def key(seed, encoding, length):
 
 def shaped(text):
     found = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -62,6 +62,22 @@ def test_known_shapes_are_those_of_a_plain_search_also_in_odd_rows(spark, tmp_pa
     assert_same_rows(found.drop("spans", "n_random"), expected)
 
 
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value(spark):
+    texts = [
+        "😀 my_Token = 'not-real-key'",
+        "password:0123456789abcdef",
+        "password   =   short-value",
+        "\u017fecret=not-real-key to\u212aen=not-real-key \x00apikey=not-real-key",
+    ]
+    found = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in found] == [
+        [(5, 26, "assign")],
+        [(0, 25, "assign"), (9, 25, "hex")],
+        [],
+        [(40, 59, "assign")],
+    ]
+
+
 def test_random_tokens_of_every_encoding_are_added_and_names_are_not(spark):
     keys = [key(n, name, 24 + n % 40) for n, name in enumerate(list(ALPHABETS) * 40)]
     docs = documents(spark, enumerate(f"use {token} here" for token in [*keys, *NOT_RANDOM * 10]))
