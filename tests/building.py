@@ -1,5 +1,7 @@
 """Small tables for single tests. Columns that a row leaves out get a harmless value."""
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linktime import schemas
@@ -34,6 +36,19 @@ def metadata(spark: SparkSession, links: dict[int, dict], levels: int = 0) -> Da
     return small_table(spark, (complete(*entry) for entry in links.items()), schema.toDDL())
 
 
+def busy_roads(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Traversals and metadata to learn from. Link 0 has no metadata, and link 1 has two rows."""
+    draw, rows = random.Random(1), []
+    links = {link: {"length": draw.uniform(50, 900), "lanes": 1.0 + link % 3} for link in range(60)}
+    for link in draw.choices(range(58), k=3000):
+        enter, load = draw.uniform(38_000, 48_000), draw.expovariate(0.2)
+        time = links[link]["length"] / 10 * (1 + load / 20 / links[link]["lanes"]) + draw.random()
+        rows.append(crossing(link, enter, enter + time, vehicles_on_road=load))
+    del links[0]
+    known = metadata(spark, links).union(metadata(spark, {1: {"length": 333.0}}))
+    return traversals(spark, rows), known
+
+
 def link_nodes(spark: SparkSession, links: dict[int, tuple[int, int]]) -> DataFrame:
     """A map from each link's start and end node."""
     rows = ((link, *ends) for link, ends in links.items())
