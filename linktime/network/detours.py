@@ -4,15 +4,19 @@ All trips are routed at once, over the regions of bounded size that ``routing``
 between the same two nodes share a *search*. Between passes a search remembers only its times at the
 borders of regions, and once it has reached its destination it follows no slower way. The searches
 of a busy region are dealt into batches, each with its own copy of that region's roads.
+
+A short trip should cost little on any size of map. So a search that may have to leave its region
+keeps within a *horizon*, which widens with every pass, and one whose destination lies in a small
+enclave without its origin ends there and then. Neither changes a time.
 """
 
 import heapq
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,14 +26,30 @@ from linktime.network.contraction import compact_regions
 from linktime.network.routing import all_day_costs
 from linktime.operators.skew import lookup
 from linktime.operators.trips import trips_over_links
-from linktime.settings import MAX_REGION_ROWS
+from linktime.settings import MAX_REGION_ROWS, cores
 from linktime.sources.scratch import WorkFolder, materialize
 
 _ENDS = ["origin", "destination"]
 _SEARCH = [*_ENDS, "avoids_closed"]
-_REACHED = "origin bigint, destination bigint, avoids_closed boolean, node bigint, offer double"
+_REACHED = (
+    "origin bigint, destination bigint, avoids_closed boolean, node bigint, offer double, "
+    "unfinished boolean"
+)
+
+# Every batch copies its region, so within these sizes there are only enough to fill the cluster.
+_MIN_BATCH_ENTRIES = 100
+_MAX_BATCH_ENTRIES = 50_000
+_BATCHES_PER_CORE = 2
+
+# The first horizon in roads of average cost, and its growth from pass to pass.
+_FIRST_HORIZON = 8
+_HORIZON_GROWTH = 1.5
+
+# A destination that more nodes than this can reach is left to the search from its origin.
+_ENCLAVE_NODES = 100
 
-_ENTRIES_PER_BATCH = 500
+# The time at a destination that is known to be out of reach. As a bound it ends the search.
+_CUT_OFF = -1.0
 
 
 def reroute_trips(
@@ -66,19 +86,23 @@ def fastest_times(roads: DataFrame, pairs: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("avoids_closed", F.explode(F.lit([False, True])))
     )
-    starts = searches.select("*", F.col("origin").alias("node"), F.lit(0.0).alias("offer"))
     with WorkFolder(roads.sparkSession, "detours") as work:
         roads, homes = _in_regions(roads, work)
-        offers = starts.withColumn("time", F.lit(None).cast("double"))
+        horizon = _FIRST_HORIZON * (roads.agg(F.avg("cost")).first()[0] or math.inf)
+        offers = _with_a_way_in(searches, roads).selectExpr(
+            *_SEARCH, "origin AS node", "0D AS offer", "double(NULL) AS time", "false AS unfinished"
+        )
         known, pending = work.save_and_measure(_best_times(offers), F.count_if("news"))
         while pending:
-            reached = _search_regions(roads, known.where("news").join(homes, "node"), work)
+            entries = known.where("news").join(homes, "node")
+            reached = _search_regions(roads, entries, pending, horizon, work)
             offers = known.unionByName(reached, allowMissingColumns=True)
             known, pending = work.save_and_measure(_best_times(offers), F.count_if("news"))
+            horizon *= _HORIZON_GROWTH
 
         time, avoids = F.col("time"), F.col("avoids_closed")
-        arrivals = known.where(F.col("node") == F.col("destination")).groupBy(_ENDS)
-        times = arrivals.agg(
+        arrivals = known.where((F.col("node") == F.col("destination")) & (time != _CUT_OFF))
+        times = arrivals.groupBy(_ENDS).agg(
             F.min(F.when(~avoids, time)).alias("time_before"),
             F.min(F.when(avoids, time)).alias("time_after"),
         )
@@ -86,31 +110,51 @@ def fastest_times(roads: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _in_regions(roads: DataFrame, work: WorkFolder) -> tuple[DataFrame, DataFrame]:
-    """The roads by ``region``, marked if they lead into another, and each node's regions."""
-    roads = roads.select("from_node", "to_node", "cost", "closed")
-    roads = work.save(compact_regions(roads, MAX_REGION_ROWS.of(roads.sparkSession), work))
+    """The roads by ``region``, marked if they lead into another, and each node's regions.
+
+    A road also tells how many roads of the whole map lead into each of its two nodes.
+    """
+    limit = MAX_REGION_ROWS.of(roads.sparkSession)
+    roads, size = work.save_and_count(roads.select("from_node", "to_node", "cost", "closed"))
+    ways_in = roads.groupBy("to_node").count()
+    if size > limit:
+        roads = work.save(compact_regions(roads, limit, work))
+    else:
+        roads = roads.withColumn("region", F.lit(0).cast("bigint"))
     homes = work.save(roads.select("region", F.col("from_node").alias("node")).distinct())
     onward = homes.groupBy(F.col("node").alias("to_node")).agg(
         F.min("region").alias("least"), F.max("region").alias("greatest")
     )
     is_exit = (F.col("least") != F.col("region")) | (F.col("greatest") != F.col("region"))
     marked = roads.join(onward, "to_node", "left").select(*roads.columns, is_exit.alias("is_exit"))
+    for node in ("from_node", "to_node"):
+        marked = marked.join(ways_in.toDF(node, f"into_{node}"), node, "left")
     return work.save(marked), homes
 
 
+def _with_a_way_in(searches: DataFrame, roads: DataFrame) -> DataFrame:
+    """The searches that start at their destination, or may use some road that ends there."""
+    ends = roads.groupBy(F.col("to_node").alias("destination"))
+    shut = ends.agg(F.bool_and(F.col("closed").eqNullSafe(True)).alias("shut"))
+    has_way_in = F.col("shut").isNotNull() & ~(F.col("shut") & F.col("avoids_closed"))
+    known = lookup(searches, shut, ["destination"], "left")
+    return known.where(has_way_in | (F.col("origin") == F.col("destination")))
+
+
 def _best_times(offers: DataFrame) -> DataFrame:
     """Lower each known ``time`` to the best ``offer``, and flag the ``news`` to search on from.
 
     ``bound`` is the best time at the destination so far. A search without news keeps only that.
     """
     known, offer, search = F.min("time"), F.min("offer"), Window.partitionBy(_SEARCH)
+    is_better = F.coalesce(offer < known, known.isNull())
     arrived = F.col("node") == F.col("destination")
     bound = F.min(F.when(arrived, F.col("time")).otherwise(math.inf)).over(search)
     return (
         offers.groupBy(*_SEARCH, "node")
         .agg(
             F.least(known, offer).alias("time"),
-            F.coalesce(offer < known, known.isNull()).alias("news"),
+            (is_better | (F.count_if("unfinished") > 0)).alias("news"),
         )
         .withColumn("bound", bound)
         .withColumn("news", F.col("news") & (F.col("time") < F.col("bound")))
@@ -120,49 +164,84 @@ def _best_times(offers: DataFrame) -> DataFrame:
     )
 
 
-def _search_regions(roads: DataFrame, entries: DataFrame, work: WorkFolder) -> DataFrame:
-    """Each search's ``offer`` for its destination and for the exits of the regions it enters."""
-    batches = F.ceil(F.count("*") / _ENTRIES_PER_BATCH).alias("batches")
-    loads = work.save(entries.groupBy("region").agg(batches))
+def _search_regions(
+    roads: DataFrame, entries: DataFrame, pending: int, horizon: float, work: WorkFolder
+) -> DataFrame:
+    """Each search's ``offer`` for its destination and for the exits of the regions it enters.
+
+    Where the horizon has stopped it, its entries come back as ``unfinished``.
+    """
+    share = pending // (_BATCHES_PER_CORE * cores(roads.sparkSession))
+    size = min(max(share, _MIN_BATCH_ENTRIES), _MAX_BATCH_ENTRIES)
+    batches = F.ceil(F.count("*") / size).alias("batches")
+    loads, tasks = work.save_and_measure(entries.groupBy("region").agg(batches), F.sum("batches"))
     batch = draw_integer(F.col("batches"), 0, *_SEARCH).cast("bigint")
     dealt = work.save(lookup(entries, loads, ["region"]).withColumn("batch", batch))
     every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
-    return (
-        roads.join(loads, "region")
-        .withColumn("batch", every_batch)
-        .groupBy("region", "batch")
-        .cogroup(dealt.groupBy("region", "batch"))
-        .applyInArrow(_batch_search(), _REACHED)
-    )
+    copies = roads.join(loads, "region").withColumn("batch", every_batch)
+
+    # Searching costs far more than the bytes suggest, so Spark must not merge the batches.
+    def by_batch(rows: DataFrame) -> GroupedData:
+        return rows.repartition(2 * (tasks or 1), "region", "batch").groupBy("region", "batch")
+
+    return by_batch(copies).cogroup(by_batch(dealt)).applyInArrow(_batch_search(horizon), _REACHED)
 
 
-def _batch_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _batch_search(horizon: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Dijkstra's searches of one region, as a closure so that they travel with their tasks."""
     schema = to_arrow_schema(StructType.fromDDL(_REACHED))
+    fields = ("from_node", "to_node", "cost", "closed", "into_from_node", "into_to_node")
 
     def search(roads: pa.Table, entries: pa.Table) -> pa.Table:
-        leaving, starts, found = defaultdict(list), defaultdict(dict), []
+        all_ways, open_ways, entering = defaultdict(list), defaultdict(list), defaultdict(list)
+        ways_in, starts, found = {}, defaultdict(dict), []
         exits = set(roads["to_node"].filter(roads["is_exit"]).to_pylist())
-        ways = (roads[name].to_pylist() for name in ("from_node", "to_node", "cost", "closed"))
-        for start, *way in zip(*ways, strict=True):
-            leaving[start].append(way)
+        reach = horizon if exits else math.inf
+        ways = (roads[name].to_pylist() for name in fields)
+        for start, end, cost, closed, into_start, into_end in zip(*ways, strict=True):
+            ways_in[start], ways_in[end] = into_start or 0, into_end
+            entering[end].append((start, closed))
+            all_ways[start].append((end, cost))
+            if not closed:
+                open_ways[start].append(all_ways[start][-1])
         for row in entries.to_pylist():
             starts[tuple(row[name] for name in (*_SEARCH, "bound"))][row["node"]] = row["time"]
 
-        for (origin, destination, avoids_closed, bound), best in starts.items():
+        def is_cut_off(origin: int, destination: int, avoids_closed: bool) -> bool:
+            """Whether all nodes that reach the destination are known, and none is the origin."""
+            enclave, waiting = {destination}, deque([destination])
+            while waiting and origin not in enclave and len(enclave) <= _ENCLAVE_NODES:
+                node = waiting.popleft()
+                if len(entering[node]) != ways_in.get(node):
+                    return False
+                for start, closed in entering[node]:
+                    if start not in enclave and not (closed and avoids_closed):
+                        enclave.add(start)
+                        waiting.append(start)
+            return not waiting
+
+        for (*key, bound), entered in starts.items():
+            _, destination, avoids_closed = key
+            if is_cut_off(*key):
+                found.append((*key, destination, _CUT_OFF, False))
+                continue
+            leaving, best = open_ways if avoids_closed else all_ways, dict(entered)
             queue = sorted((time, node) for node, time in best.items())
             while queue and queue[0][0] < bound:
                 time, node = heapq.heappop(queue)
                 if time > best[node]:
                     continue
+                if time > reach:
+                    found += [(*key, *entry, True) for entry in entered.items()]
+                    break
                 if node == destination:
                     bound = time
                 if node == destination or node in exits:
-                    found.append((origin, destination, avoids_closed, node, time))
-                for end, cost, closed in leaving[node]:
-                    if time + cost < best.get(end, bound) and not (closed and avoids_closed):
-                        best[end] = time + cost
-                        heapq.heappush(queue, (time + cost, end))
+                    found.append((*key, node, time, False))
+                for end, cost in leaving[node]:
+                    if (arrival := time + cost) < best.get(end, bound):
+                        best[end] = arrival
+                        heapq.heappush(queue, (arrival, end))
 
         columns = list(zip(*found, strict=True))
         return pa.table(columns, schema=schema) if found else schema.empty_table()

@@ -4,6 +4,8 @@ import math
 import random
 from itertools import product
 
+import pytest
+
 from linktime.network import detours
 from linktime.settings import MAX_REGION_ROWS
 from linktime.sources.tables import small_table
@@ -61,6 +63,42 @@ def test_routes_across_regions_and_batches_are_the_fastest(spark, configure):
     assert_same_rows(times, [(*pair, time, after.get(pair)) for pair, time in before.items()])
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass over the regions, the nodes that searches go on from."""
+    entered, search = [], detours._search_regions
+
+    def note_and_search(roads, entries, *rest):
+        entered.append({row.node for row in entries.collect()})
+        return search(roads, entries, *rest)
+
+    monkeypatch.setattr(detours, "_search_regions", note_and_search)
+    return entered
+
+
+def long_street(spark, *more):
+    roads = [(*ends, 1.0, False) for n in range(300) for ends in ((n, n + 1), (n + 1, n))]
+    schema = "from_node bigint, to_node bigint, cost double, closed boolean"
+    return small_table(spark, [*roads, *more], schema)
+
+
+def test_a_map_within_the_size_of_a_region_takes_one_pass(spark, passes):
+    pairs = small_table(spark, [(0, 60)], "origin bigint, destination bigint")
+    assert_same_rows(detours.fastest_times(long_street(spark), pairs), [(0, 60, 60.0, 60.0)])
+    assert passes == [{0}]
+
+
+def test_trips_that_are_cut_off_do_not_search_the_whole_map(spark, configure, passes):
+    configure({MAX_REGION_ROWS.key: "400"})
+    yard = [(0, 400, 1.0, True), (400, 400, 1.0, False), (0, 500, 1.0, True)]
+    pairs = [(0, 400), (0, 500), (0, 600), (100, 125)]
+    times = detours.fastest_times(
+        long_street(spark, *yard), small_table(spark, pairs, "origin bigint, destination bigint")
+    )
+    assert_same_rows(times, [(0, 400, 1.0, None), (0, 500, 1.0, None), (100, 125, 25.0, 25.0)])
+    assert max(map(max, passes)) < 200
+
+
 def test_no_pairs_give_no_times(spark):
     schema = "from_node bigint, to_node bigint, cost double, closed boolean"
     roads = small_table(spark, [(1, 2, 1.0, None)], schema)
