@@ -53,6 +53,12 @@ class TestWindowStats:
             alone = windows.window_feature_stats(data.traversals, seconds, levels=0)
             assert_same_rows(both.where(F.col("duration") == seconds).drop("duration"), alone)
 
+    def test_more_traversals_get_more_tasks_for_their_lengths(self, spark, monkeypatch):
+        monkeypatch.setattr(windows, "_PIECES_PER_TASK", 40)
+        rows = [{"link_id": link, "leave_time": 0.0} for link in range(300)]
+        stats = windows.window_stats_by_duration(building.traversals(spark, rows), levels=0)
+        assert stats.rdd.getNumPartitions() >= 30 and stats.count() == 1200
+
     def test_fourteen_columns_are_read_and_shuffled_once_as_partial_sums(self, data):
         plan = plan_of(windows.window_feature_stats(data.traversals))
         assert len(re.search(r"ReadSchema: struct<(.*)>", plan)[1].split(",")) == 14
