@@ -49,3 +49,9 @@ def test_every_fold_is_predicted(data):
     assert len(rows) == data.samples.count()
     blind = (rows[LABEL] - rows[LABEL].mean()).abs().mean()
     assert (rows[LABEL] - rows[PREDICTION]).abs().mean() < 0.5 * blind
+
+
+def test_every_depth_is_fitted_to_all_samples(tables, data):
+    rows = studies.neighbourhood_depth_study(*tables, levels=0).collect()
+    assert [row.sample_count for row in rows] == [data.samples.count()] * 2
+    assert all(row.mae < row.baseline_mae / 2 for row in rows)
