@@ -55,3 +55,14 @@ def test_every_depth_is_fitted_to_all_samples(tables, data):
     rows = studies.neighbourhood_depth_study(*tables, levels=0).collect()
     assert [row.sample_count for row in rows] == [data.samples.count()] * 2
     assert all(row.mae < row.baseline_mae / 2 for row in rows)
+
+
+def test_the_histogram_booster_keeps_its_trees_and_leaf_sizes(data):
+    run = network_model.train_network_model(data, "histogram")
+    booster = run.model.regressor.setLeafCol("leaves")
+    assert (booster.getNumTrees, booster.getMaxBins()) == (100, 255)
+    rows = run.predictions.select(*WINDOW_KEY, "is_test").where("NOT is_test")
+    scored = run.model.predict(data.samples.join(rows, list(WINDOW_KEY))).collect()
+    for leaves in np.stack([row.leaves.toArray() for row in scored]).T.astype(int):
+        assert leaves.max() < 32 and np.bincount(leaves).min() >= 20
+    assert error_against_the_mean(run.predictions.toPandas(), LABEL, PREDICTION) < 0.4
