@@ -66,3 +66,25 @@ def test_the_histogram_booster_keeps_its_trees_and_leaf_sizes(data):
     for leaves in np.stack([row.leaves.toArray() for row in scored]).T.astype(int):
         assert leaves.max() < 32 and np.bincount(leaves).min() >= 20
     assert error_against_the_mean(run.predictions.toPandas(), LABEL, PREDICTION) < 0.4
+
+
+def test_a_scenario_scores_only_the_windows_of_affected_links_again(spark, monkeypatch):
+    scored, mean_times = {}, road_changes._Roads.mean_times
+
+    def note_and_score(roads, model, stats, name):
+        scored[name] = roads.windows(stats, model.features).count()
+        return mean_times(roads, model, stats, name)
+
+    monkeypatch.setattr(road_changes._Roads, "mean_times", note_and_score)
+    lanes = {link: 1.0 + link % 2 for link in range(10)}
+    rows = [building.crossing(link, 0, 60 / count) for link, count in lanes.items()]
+    found = road_changes.what_if_road_changes(
+        building.traversals(spark, rows, 1),
+        building.link_nodes(spark, {link: (2 * link, 2 * link + 1) for link in lanes}),
+        building.metadata(spark, {link: {"lanes": count} for link, count in lanes.items()}),
+        small_table(spark, [(0, 1, False)], "link_id bigint, added_lanes int, closed boolean"),
+        features=FeatureSet(1),
+    )
+    assert scored == {"baseline_time": 10, "new_time": 1}
+    changes = {row.link_id: row.time_change for row in found.collect()}
+    assert changes == dict.fromkeys(lanes, 0) | {0: pytest.approx(-30)}
