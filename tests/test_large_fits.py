@@ -88,3 +88,9 @@ def test_a_scenario_scores_only_the_windows_of_affected_links_again(spark, monke
     assert scored == {"baseline_time": 10, "new_time": 1}
     changes = {row.link_id: row.time_change for row in found.collect()}
     assert changes == dict.fromkeys(lanes, 0) | {0: pytest.approx(-30)}
+
+
+def test_every_window_length_is_fitted(tables, data):
+    short, long = studies.window_duration_study(*tables, [100, 900], FEATURES).collect()
+    assert long.sample_count < short.sample_count == data.samples.count()
+    assert all(row.mae < row.baseline_mae / 2 for row in (short, long))
