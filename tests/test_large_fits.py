@@ -94,3 +94,12 @@ def test_every_window_length_is_fitted(tables, data):
     short, long = studies.window_duration_study(*tables, [100, 900], FEATURES).collect()
     assert long.sample_count < short.sample_count == data.samples.count()
     assert all(row.mae < row.baseline_mae / 2 for row in (short, long))
+
+
+def test_gains_add_up_to_the_squared_error_that_a_tree_removes(data):
+    model = data.fit(learners.histogram_trees().setMaxIter(1), data.windows)
+    ranked = explain.gain_and_split_importance(model.regressor, FEATURES.names).toPandas()
+    rows = model.predict(data.samples).toPandas()
+    left = ((rows[LABEL] - rows[PREDICTION]) ** 2).sum()
+    assert ranked.gain.sum() == pytest.approx(rows[LABEL].var(ddof=0) * len(rows) - left)
+    assert ranked.splits.sum() == rows[PREDICTION].nunique() - 1
