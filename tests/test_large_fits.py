@@ -103,3 +103,9 @@ def test_gains_add_up_to_the_squared_error_that_a_tree_removes(data):
     left = ((rows[LABEL] - rows[PREDICTION]) ** 2).sum()
     assert ranked.gain.sum() == pytest.approx(rows[LABEL].var(ddof=0) * len(rows) - left)
     assert ranked.splits.sum() == rows[PREDICTION].nunique() - 1
+
+
+def test_tuning_grows_and_saves_deep_trees(spark, data, tmp_path):
+    trials = studies.tune_boosted_trees(data, str(tmp_path), (1, 7), (2,)).collect()
+    assert [(trial.max_depth, trial.chosen) for trial in trials] == [(1, False), (7, True)]
+    assert [tree.depth for tree in WindowModel.load(spark, tmp_path).regressor.trees] == [7, 7]
