@@ -109,3 +109,13 @@ def test_tuning_grows_and_saves_deep_trees(spark, data, tmp_path):
     trials = studies.tune_boosted_trees(data, str(tmp_path), (1, 7), (2,)).collect()
     assert [(trial.max_depth, trial.chosen) for trial in trials] == [(1, False), (7, True)]
     assert [tree.depth for tree in WindowModel.load(spark, tmp_path).regressor.trees] == [7, 7]
+
+
+def test_stored_statistics_give_the_trees_of_an_unbroken_run(
+    spark, paths, data, tmp_path, monkeypatch
+):
+    export_window_stats(spark, paths[1], 100, str(tmp_path), FEATURES.levels)
+    monkeypatch.delattr("linktime.plans.data.scan_traversals")
+    resumed = TrainingData.from_paths(spark, *paths, 100, str(tmp_path), FEATURES, "resume")
+    models = [each.fit(learners.boosted_trees(trees=2), each.windows) for each in (data, resumed)]
+    assert explain.tree_nodes(models[0].regressor) == explain.tree_nodes(models[1].regressor)
