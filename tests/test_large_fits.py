@@ -119,3 +119,11 @@ def test_stored_statistics_give_the_trees_of_an_unbroken_run(
     resumed = TrainingData.from_paths(spark, *paths, 100, str(tmp_path), FEATURES, "resume")
     models = [each.fit(learners.boosted_trees(trees=2), each.windows) for each in (data, resumed)]
     assert explain.tree_nodes(models[0].regressor) == explain.tree_nodes(models[1].regressor)
+
+
+def test_contributions_add_up_in_tasks_of_bounded_size(data, monkeypatch):
+    monkeypatch.setattr(network_model, "_EXPLAINED_PER_TASK", 10)
+    parts = network_model.explain_held_out_predictions(data)
+    totals = parts.groupBy(*WINDOW_KEY, PREDICTION).sum("contribution").collect()
+    assert [row[-1] for row in totals] == pytest.approx([row[PREDICTION] for row in totals])
+    assert parts.rdd.getNumPartitions() >= len(totals) // 10 > 30
