@@ -127,3 +127,10 @@ def test_contributions_add_up_in_tasks_of_bounded_size(data, monkeypatch):
     totals = parts.groupBy(*WINDOW_KEY, PREDICTION).sum("contribution").collect()
     assert [row[-1] for row in totals] == pytest.approx([row[PREDICTION] for row in totals])
     assert parts.rdd.getNumPartitions() >= len(totals) // 10 > 30
+
+
+def test_the_network_model_is_compared_on_all_windows_of_the_listed_links(spark, data):
+    links = small_table(spark, [(5,), (6,)], "link_id bigint")
+    run = link_models.network_versus_per_link_models(data, links)
+    listed = data.samples.join(links, "link_id").select(*WINDOW_KEY, LABEL)
+    assert_same_rows(run.predictions.dropna().select(listed.columns), listed)
