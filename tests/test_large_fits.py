@@ -134,3 +134,8 @@ def test_the_network_model_is_compared_on_all_windows_of_the_listed_links(spark,
     run = link_models.network_versus_per_link_models(data, links)
     listed = data.samples.join(links, "link_id").select(*WINDOW_KEY, LABEL)
     assert_same_rows(run.predictions.dropna().select(listed.columns), listed)
+
+
+def test_the_training_error_falls_through_all_twenty_trees(data):
+    curve = studies.boosting_error_curve(data).toPandas().sort_values("tree_count")
+    assert len(curve) == 20 and (curve.train_rmse.diff().dropna() < 0).all()
