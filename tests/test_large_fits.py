@@ -139,3 +139,10 @@ def test_the_network_model_is_compared_on_all_windows_of_the_listed_links(spark,
 def test_the_training_error_falls_through_all_twenty_trees(data):
     curve = studies.boosting_error_curve(data).toPandas().sort_values("tree_count")
     assert len(curve) == 20 and (curve.train_rmse.diff().dropna() < 0).all()
+
+
+def test_importances_sum_to_one_and_leave_out_constant_features(data):
+    booster = data.fit(learners.boosted_trees(trees=2), data.windows).regressor
+    ranked = explain.gbt_feature_importance(booster, FEATURES.names).toPandas()
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.feature[0] == "length" and "free_speed" not in set(ranked.feature)
