@@ -146,3 +146,10 @@ def test_importances_sum_to_one_and_leave_out_constant_features(data):
     ranked = explain.gbt_feature_importance(booster, FEATURES.names).toPandas()
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.feature[0] == "length" and "free_speed" not in set(ranked.feature)
+
+
+def test_a_stream_is_scored_like_a_batch(spark, paths, tables, data, tmp_path):
+    model = data.fit(learners.boosted_trees(trees=2), data.windows)
+    saved = model.save(spark, tmp_path / "model")
+    table = LiveWindowScores(spark, tmp_path / "live", saved, tables[1])
+    assert_same_rows(replay_as_stream(table, paths[1], batches=2), model.predict(data.samples))
