@@ -153,3 +153,7 @@ def test_a_stream_is_scored_like_a_batch(spark, paths, tables, data, tmp_path):
     saved = model.save(spark, tmp_path / "model")
     table = LiveWindowScores(spark, tmp_path / "live", saved, tables[1])
     assert_same_rows(replay_as_stream(table, paths[1], batches=2), model.predict(data.samples))
+
+
+def test_ranges_hold_nine_in_ten_held_out_times(data):
+    assert 0.86 <= forecast.prediction_intervals(data).reports["coverage"].first().coverage <= 0.94
