@@ -157,3 +157,10 @@ def test_a_stream_is_scored_like_a_batch(spark, paths, tables, data, tmp_path):
 
 def test_ranges_hold_nine_in_ten_held_out_times(data):
     assert 0.86 <= forecast.prediction_intervals(data).reports["coverage"].first().coverage <= 0.94
+
+
+def test_a_stored_morning_model_scores_as_it_did_before(spark, paths, tables, data, tmp_path):
+    model = scoring.train_until(*tables, features=FEATURES)
+    saved = model.save(spark, tmp_path / "model")
+    scores = scoring.run_scoring_job(spark, saved, *paths, tmp_path / "scores", since=scoring.NOON)
+    assert_same_rows(scores, model.predict(data.samples.where(f"window_start >= {scoring.NOON}")))
