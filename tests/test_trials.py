@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from linktime.columns import FeatureSet
+from linktime.columns import LABEL, PREDICTION, FeatureSet
 from linktime.learning import boosting
 from linktime.learning.halves import BinnedSamples
 from linktime.learning.learners import boosted_trees
@@ -57,6 +57,22 @@ def binning(times):
     assert binned.call_count == times
 
 
+def scored_alone(data, windows, learner):
+    model = data.fit(learner, split.training_rows(windows))
+    rows = model.predict(data.links.assemble(windows)).toPandas()
+    return rows.assign(miss=rows[LABEL] - rows[PREDICTION])
+
+
+def rmse(rows):
+    return (rows.miss**2).mean() ** 0.5
+
+
+def errors_alone(data):
+    rows = scored_alone(data, split.train_test_split(data.windows), short_booster())
+    tested, mean = rows[rows.is_test], rows[~rows.is_test][LABEL].mean()
+    return len(rows), rmse(tested), tested.miss.abs().mean(), (tested[LABEL] - mean).abs().mean()
+
+
 def test_folds_share_their_samples_but_not_their_bin_edges(spark, data):
     cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     with binning(1):
@@ -74,3 +90,19 @@ def test_trials_with_too_many_edges_between_them_are_binned_apart(data):
     with trials(data, learner, data.windows, even, ~even) as (trial, _):
         model = trial.fit(learner)
         assert_same_rows(trial.predict(model), model.predict(data.samples))
+
+
+def test_depths_share_their_samples_but_see_only_their_own_features(spark):
+    links = {link: {"length": link % 3, "L1_MaxLanes_InLinks": link % 4} for link in range(12)}
+    rows = [
+        building.crossing(link, 100 * slot, 100 * slot + time, L1_TotalVeh_InLinks=slot % 7)
+        for link, road in links.items()
+        for slot in range(30)
+        for time in [slot % 7 + 9 * sum(road.values())]
+    ]
+    tables = building.traversals(spark, rows, 1), building.metadata(spark, links, 1)
+    with binning(1):
+        narrow, wide, _ = studies.neighbourhood_depth_study(*tables, levels=1).collect()
+    assert wide.mae < narrow.mae / 2
+    alone = TrainingData.from_traversals(*tables, 100, FEATURES)
+    assert narrow[3:] == pytest.approx(errors_alone(alone))
