@@ -106,3 +106,10 @@ def test_depths_share_their_samples_but_see_only_their_own_features(spark):
     assert wide.mae < narrow.mae / 2
     alone = TrainingData.from_traversals(*tables, 100, FEATURES)
     assert narrow[3:] == pytest.approx(errors_alone(alone))
+
+
+def test_each_window_length_is_tested_on_the_bins_that_it_learned_from(spark, data):
+    tables = building.busy_roads(spark)
+    with binning(2):
+        short, _ = studies.window_duration_study(*tables, [100, 900], FEATURES).collect()
+    assert short[1:] == pytest.approx(errors_alone(data))
