@@ -58,6 +58,19 @@ def test_tasks_blocks_and_lineage_do_not_move_a_tree(data, configure, monkeypatc
     assert explain.tree_nodes(dealt.regressor) == explain.tree_nodes(plain.regressor)
 
 
+def test_only_the_first_root_counts_its_samples(data, configure, monkeypatch):
+    rows_by_root, histograms = [], boosting._histograms
+
+    def note_and_sum(blocks, splits, *settings, **named):
+        found = histograms(blocks, splits, *settings, **named)
+        rows_by_root.extend([] if splits else map(len, found.values()))
+        return found
+
+    monkeypatch.setattr(boosting, "_histograms", note_and_sum)
+    in_halves(data, learners.histogram_trees().setMaxIter(3), configure)
+    assert rows_by_root == [2, 1, 1]
+
+
 def test_equal_labels_need_no_split(data, configure):
     flat = replace(data, windows=data.windows.withColumn("travel_time", data.windows.link_id * 0.0))
     model = in_halves(flat, learners.boosted_trees(trees=2), configure).regressor
