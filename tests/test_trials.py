@@ -113,3 +113,11 @@ def test_each_window_length_is_tested_on_the_bins_that_it_learned_from(spark, da
     with binning(2):
         short, _ = studies.window_duration_study(*tables, [100, 900], FEATURES).collect()
     assert short[1:] == pytest.approx(errors_alone(data))
+
+
+def test_tuning_learns_validates_and_tests_on_the_same_bins(data, tmp_path):
+    with binning(1):
+        _, deep = studies.tune_boosted_trees(data, str(tmp_path), (1, 9), (2,)).collect()
+    rows = scored_alone(data, split.three_way_split(data.windows), short_booster(depth=9))
+    expected = (9, 2, len(rows), rmse(rows[rows.is_validation]), True, rmse(rows[rows.is_test]))
+    assert_same_rows([deep], [expected])
