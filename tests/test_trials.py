@@ -13,7 +13,7 @@ from linktime.learning.halves import BinnedSamples
 from linktime.learning.learners import boosted_trees
 from linktime.learning.model import WindowModel
 from linktime.operators import split
-from linktime.plans import studies
+from linktime.plans import network_model, studies
 from linktime.plans.data import TrainingData
 from linktime.plans.trials import trials
 from linktime.settings import MAX_ASSEMBLED_ROWS, MAX_BROADCAST_BYTES
@@ -121,3 +121,11 @@ def test_tuning_learns_validates_and_tests_on_the_same_bins(data, tmp_path):
     rows = scored_alone(data, split.three_way_split(data.windows), short_booster(depth=9))
     expected = (9, 2, len(rows), rmse(rows[rows.is_validation]), True, rmse(rows[rows.is_test]))
     assert_same_rows([deep], [expected])
+
+
+def test_the_main_job_predicts_from_the_bins_that_it_learned_from(data):
+    with binning(1):
+        run = network_model.train_network_model(data)
+    assert run.model.nodes == network_model.fit_network_model(data).nodes
+    expected = run.model.predict(split.train_test_split(data.samples))
+    assert_same_rows(run.predictions.drop("absErr", "percentErr"), expected)
