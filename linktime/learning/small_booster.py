@@ -21,7 +21,7 @@ class SmallBooster:
         self, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, bins: int, step: float
     ):
         self._cells, self._features, self._thresholds = _bin(rows, bins)
-        self._earlier_features = np.unique(self._features, return_inverse=True)[1]
+        self._next_features = np.unique(self._features, return_index=True)[1][1:]
         self._least_gain = _NOISE * float(labels @ labels)
         self._trees: list[tuple[list[_Splits], np.ndarray]] = []
         self.gains = np.zeros(rows.shape[1])
@@ -56,18 +56,28 @@ class SmallBooster:
         """The best split of each node. One not worth splitting sends all its rows to the left.
 
         A node's offsets from its mean sum to zero over each feature's cells, so one running sum
-        over all cells gives the left side of every possible split.
+        over all cells gives the left side of every possible split. Only nodes of several rows get
+        cells, as many nodes of a small tree are empty or down to one.
         """
-        width = len(self._features)
-        cells = (self._cells + node * width).ravel()
-        offsets = np.tile(target - _means(node, target, nodes)[node], len(self._cells))
-        left_sum = np.bincount(cells, offsets, nodes * width).reshape(nodes, width).cumsum(1)
-        passed = np.bincount(cells, None, nodes * width).reshape(nodes, width).cumsum(1)
-        size = np.bincount(node, None, nodes)[:, None]
-        left_rows = passed - size * self._earlier_features
-        gain = left_sum**2 / np.maximum(left_rows * (size - left_rows), 1)
-
-        best, best_gain = gain.argmax(1), gain.max(1) * size[:, 0]
+        size, width = np.bincount(node, None, nodes), len(self._features)
+        offsets = target - (np.bincount(node, target, nodes) / np.maximum(size, 1))[node]
+        best, best_gain = np.zeros(nodes, np.intp), np.zeros(nodes)
+        if (is_open := size > 1).any():
+            rows, size = is_open[node].nonzero()[0], size[is_open, None]
+            cells = self._cells.take(rows, 0)
+            cells += ((is_open.cumsum() - 1) * width)[node[rows], None]
+            offsets, cells = offsets[rows].repeat(cells.shape[1]), cells.ravel()
+            gain = np.bincount(cells, offsets, len(size) * width).reshape(-1, width)
+            left_rows = np.bincount(cells, None, len(size) * width).reshape(-1, width)
+            left_rows[:, self._next_features] -= size
+            # Working in place keeps the cells in the processor's cache.
+            np.square(gain.cumsum(1, out=gain), out=gain)
+            left_rows.cumsum(1, out=left_rows)
+            left_rows *= size - left_rows
+            gain /= np.maximum(left_rows, 1, out=left_rows)
+            best[is_open] = found = gain.argmax(1)
+            best_gain[is_open] = gain[np.arange(len(size)), found] * size[:, 0]
+
         feature, worthwhile = self._features[best], best_gain > self._least_gain
         self.gains += np.bincount(feature, best_gain * worthwhile, len(self.gains))
         return feature, np.where(worthwhile, self._thresholds[best], np.inf)
@@ -87,7 +97,7 @@ def _bin(rows: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
             cells[binned.tobytes()] = len(edges) + binned
             features += [feature] * (len(cuts) + 1)
             edges += [*cuts, np.inf]
-    return np.stack(list(cells.values())), np.array(features), np.array(edges)
+    return np.stack(list(cells.values()), axis=1), np.array(features), np.array(edges)
 
 
 def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:

@@ -107,3 +107,18 @@ def test_the_job_needs_its_list(spark, small_dir, tmp_path):
     paths = tables.path("link_metadata"), tables.path("traversals"), tmp_path / "no list"
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_per_link_job(spark, *paths, 100, str(tmp_path))
+
+
+def test_a_small_booster_sums_only_for_nodes_that_can_be_split(monkeypatch):
+    cells, bincount = [], np.bincount
+
+    def note_and_count(values, weights, length):
+        cells.append(length)
+        return bincount(values, weights, length)
+
+    rows = np.random.default_rng(1).normal(size=(32, 40))
+    labels = 1.0 * (rows[:, 0] == rows[:, 0].max())
+    monkeypatch.setattr(np, "bincount", note_and_count)
+    booster = SmallBooster(rows, labels, trees=1, depth=5, bins=32, step=0.1)
+    assert booster.predict(rows) == pytest.approx(labels)
+    assert max(cells) == rows.size
