@@ -129,3 +129,12 @@ def test_the_main_job_predicts_from_the_bins_that_it_learned_from(data):
     assert run.model.nodes == network_model.fit_network_model(data).nodes
     expected = run.model.predict(split.train_test_split(data.samples))
     assert_same_rows(run.predictions.drop("absErr", "percentErr"), expected)
+
+
+def test_the_error_curve_is_that_of_ever_longer_boosters(data):
+    with binning(1):
+        curve = studies.boosting_error_curve(data).collect()
+    for trees, point in zip((1, 2), curve, strict=True):
+        rows = scored_alone(data, split.train_test_split(data.windows), boosted_trees(trees=trees))
+        errors = rmse(rows[~rows.is_test]), rmse(rows[rows.is_test])
+        assert_same_rows([point], [(trees, len(rows), *errors)])
