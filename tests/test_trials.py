@@ -13,6 +13,7 @@ from linktime.learning.halves import BinnedSamples
 from linktime.learning.learners import boosted_trees
 from linktime.learning.model import WindowModel
 from linktime.operators import split
+from linktime.operators.windows import window_feature_stats
 from linktime.plans import network_model, studies
 from linktime.plans.data import TrainingData
 from linktime.plans.trials import trials
@@ -138,3 +139,10 @@ def test_the_error_curve_is_that_of_ever_longer_boosters(data):
         rows = scored_alone(data, split.train_test_split(data.windows), boosted_trees(trees=trees))
         errors = rmse(rows[~rows.is_test]), rmse(rows[rows.is_test])
         assert_same_rows([point], [(trees, len(rows), *errors)])
+
+
+def test_a_statistic_with_two_names_is_stored_once(spark, data):
+    expected = window_feature_stats(building.busy_roads(spark)[0], 100, FEATURES.levels)
+    assert data.stats.columns == expected.columns
+    assert_same_rows(data.stats, expected)
+    assert "mean_vehicles_on_road" not in spark.read.parquet(*data.stats.inputFiles()).columns
