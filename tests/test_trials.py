@@ -18,6 +18,8 @@ from linktime.plans import network_model, studies
 from linktime.plans.data import TrainingData
 from linktime.plans.trials import trials
 from linktime.settings import MAX_ASSEMBLED_ROWS, MAX_BROADCAST_BYTES
+from linktime.sources.versioned import Delivery
+from linktime.streaming.windows import LiveWindowScores
 from tests import building
 from tests.comparing import assert_same_rows
 
@@ -146,3 +148,14 @@ def test_a_statistic_with_two_names_is_stored_once(spark, data):
     assert data.stats.columns == expected.columns
     assert_same_rows(data.stats, expected)
     assert "mean_vehicles_on_road" not in spark.read.parquet(*data.stats.inputFiles()).columns
+
+
+def test_live_batches_are_scored_from_bins(spark, data, tmp_path):
+    traversals, metadata = building.busy_roads(spark)
+    model = data.fit(short_booster(), data.windows)
+    saved = model.save(spark, tmp_path / "model")
+    table = LiveWindowScores(spark, tmp_path / "live", saved, metadata.where("link_id != 1"))
+    with binning(2):
+        for number, part in enumerate(["vehicles_on_road < 3", "vehicles_on_road >= 3"]):
+            table.apply(traversals.where(part), Delivery("roads", number))
+    assert_same_rows(table.read(), model.predict(data.samples.where("link_id != 1")))
