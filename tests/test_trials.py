@@ -14,7 +14,7 @@ from linktime.learning.learners import boosted_trees
 from linktime.learning.model import WindowModel
 from linktime.operators import split
 from linktime.operators.windows import window_feature_stats
-from linktime.plans import network_model, studies
+from linktime.plans import forecast, network_model, studies
 from linktime.plans.data import TrainingData
 from linktime.plans.trials import trials
 from linktime.settings import MAX_ASSEMBLED_ROWS, MAX_BROADCAST_BYTES
@@ -159,3 +159,12 @@ def test_live_batches_are_scored_from_bins(spark, data, tmp_path):
         for number, part in enumerate(["vehicles_on_road < 3", "vehicles_on_road >= 3"]):
             table.apply(traversals.where(part), Delivery("roads", number))
     assert_same_rows(table.read(), model.predict(data.samples.where("link_id != 1")))
+
+
+def test_ranges_are_set_around_predictions_from_the_bins(data):
+    with binning(1):
+        run = forecast.prediction_intervals(data)
+    windows = split.three_way_split(data.windows)
+    alone = data.fit(short_booster(), split.training_rows(windows))
+    expected = alone.predict(data.links.assemble(windows)).drop("is_validation")
+    assert_same_rows(run.predictions.select(expected.columns), expected)
