@@ -14,7 +14,7 @@ from linktime.learning.learners import boosted_trees
 from linktime.learning.model import WindowModel
 from linktime.operators import split
 from linktime.operators.windows import window_feature_stats
-from linktime.plans import forecast, network_model, studies
+from linktime.plans import forecast, network_model, scoring, studies
 from linktime.plans.data import TrainingData
 from linktime.plans.trials import trials
 from linktime.settings import MAX_ASSEMBLED_ROWS, MAX_BROADCAST_BYTES
@@ -168,3 +168,13 @@ def test_ranges_are_set_around_predictions_from_the_bins(data):
     alone = data.fit(short_booster(), split.training_rows(windows))
     expected = alone.predict(data.links.assemble(windows)).drop("is_validation")
     assert_same_rows(run.predictions.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("depth", [0, 1])
+def test_scoring_shuffles_only_the_features_that_a_stored_model_tests(spark, data, tmp_path, depth):
+    model = data.fit(boosted_trees(trees=1, depth=depth), data.windows)
+    loaded = WindowModel.load(spark, model.save(spark, tmp_path / "model"))
+    with binning(1) as binned:
+        scores = scoring.score_windows(loaded, data.stats, data.links)
+    assert list(binned.call_args.args[2]) == ["min_vehicles_on_road", "length"]
+    assert_same_rows(scores, model.predict(data.samples))
