@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linktime.operators.ranking import top_rows
+from linktime.settings import shuffle_tasks
 from linktime.sources import files
 from linktime.sources.scratch import WorkFolder
 from linktime.sources.tables import write_parquet
@@ -62,7 +63,8 @@ class VersionedTable:
     """The table at ``path`` with the columns ``ddl``, split by the whole number ``partition``.
 
     ``combine`` merges the rows of each key, which must lie in one partition. Applying it to some of
-    the rows first must not change its result.
+    the rows first must not change its result. Splitting a batch takes a shuffle, so a table that is
+    only ever read whole is better off with a ``partition`` of None.
     """
 
     def __init__(
@@ -70,23 +72,34 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         ddl: str,
-        partition: Column,
+        partition: Column | None,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._path = str(path)
         self._schema = StructType.fromDDL(ddl)
-        number = F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0))
-        self._partition = number.cast("int")
+        self._is_split = partition is not None
+        number = F.pmod(partition, F.lit(MAX_PARTITIONS)) if self._is_split else F.lit(0)
+        self._partition = F.coalesce(number, F.lit(0)).cast("int")
         self._combine = combine
         self._known = _Commit()
         self._last_needed: dict[str, int] = {}
 
     def read(
-        self, partitions: Collection[int] | None = None, among: DataFrame | None = None
+        self,
+        partitions: Collection[int] | None = None,
+        among: DataFrame | None = None,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
-        """The newest commit's rows: all, or those of some partitions whose keys are ``among``."""
+        """The newest commit's rows: all, or those of some partitions whose keys are ``among``.
+
+        Where a batch holds each key once, combining ahead of the shuffle only fills memory. With
+        the key as ``spread_by`` the rows are shuffled first. Both steps of an aggregate then share
+        a task, so there are twice as many tasks, unless the table has too few files to need them.
+        """
         rows = self._scan(self._folders(partitions))
+        if spread_by and (stored := rows.inputFiles()):
+            rows = rows.repartition(2 * min(len(stored), shuffle_tasks(self._spark)), *spread_by)
         return self._combine(rows if among is None else rows.join(among, among.columns, "semi"))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -113,7 +126,9 @@ class VersionedTable:
 
         version = previous.version + 1
         update = f"data/{version:010d}-{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition)
+        if self._is_split:
+            placed = placed.hint("rebalance", _PARTITION)
         write_parquet(placed, files.join(self._path, update), _PARTITION)
 
         folders = {key: old[: len(old) - len(due[key])] for key, old in previous.folders.items()}
@@ -189,10 +204,14 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, stored, partition, latest)
 
     def read(
-        self, partitions: Collection[int] | None = None, among: DataFrame | None = None
+        self,
+        partitions: Collection[int] | None = None,
+        among: DataFrame | None = None,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
         """The current rows; see ``VersionedTable.read``."""
-        return super().read(partitions, among).where("NOT withdrawn").drop("version", "withdrawn")
+        latest = super().read(partitions, among, spread_by)
+        return latest.where("NOT withdrawn").drop("version", "withdrawn")
 
     def revise(
         self, rows: DataFrame, delivery: Delivery, outdated: DataFrame | None = None

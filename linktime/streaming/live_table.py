@@ -70,7 +70,7 @@ class LiveTable(ABC):
         self,
         name: str,
         ddl: str,
-        partition: Column,
+        partition: Column | None,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> VersionedTable:
         return VersionedTable(self.spark, files.join(self.folder, name), ddl, partition, combine)

@@ -25,7 +25,11 @@ _KEY_DDL = "link_id bigint, window_start bigint"
 
 
 class LiveWindowStats(LiveTable):
-    """Window statistics. Each batch stores its own summaries, which readers add up."""
+    """Window statistics. Each batch stores its own summaries, which readers add up.
+
+    The tasks that sum a batch also write it. Storing it ``by_hour`` takes a second shuffle, which
+    pays only where single hours are read back.
+    """
 
     def __init__(
         self,
@@ -33,6 +37,7 @@ class LiveWindowStats(LiveTable):
         folder: str,
         duration: Duration = WINDOW_SECONDS,
         levels: int = LEVELS,
+        by_hour: bool = False,
     ):
         inputs = ["link_id", "leave_time", LABEL, *traffic_columns(levels)]
         super().__init__(spark, folder, traversal_schema(levels), inputs)
@@ -40,7 +45,7 @@ class LiveWindowStats(LiveTable):
         self._summaries = self._table(
             "summaries",
             windows.summary_schema(levels),
-            hour_number("window_start"),
+            hour_number("window_start") if by_hour else None,
             partial(windows.combine_summaries, levels=levels),
         )
 
@@ -51,7 +56,7 @@ class LiveWindowStats(LiveTable):
 
     def read(self) -> DataFrame:
         """The statistics of all traversals so far."""
-        return self._finished(self._summaries.read())
+        return self._finished(self._summaries.read(spread_by=WINDOW_KEY))
 
     def _finished(self, summaries: DataFrame) -> DataFrame:
         return windows.finish_summaries(summaries, self._seconds, self._levels).drop("window_end")
@@ -62,7 +67,8 @@ class LiveWindowScores(LiveWindowStats):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, metadata: DataFrame):
         self._model = WindowModel.load(spark, model_path)
-        super().__init__(spark, folder, self._model.seconds, self._model.features.levels)
+        levels = self._model.features.levels
+        super().__init__(spark, folder, self._model.seconds, levels, by_hour=True)
         self._links = PackedLinks.of(metadata, self._model.features)
         self._predictions = self._keyed(
             "predictions",
