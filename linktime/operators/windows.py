Shuffle stored window summaries by statistic

Symptom: merge_late_traversals shuffled 242 MB for 0.07 GB of traversals.
Evidence: Adding up the stored summaries moved 121 MB of that. Their counts, sums, minima and maxima alternated column by column, so values that repeat within a row compressed poorly.
Fix: Read the summaries with like statistics side by side. Stored tables and task counts stay as they are. So does each delivery's own shuffle, where smaller rows would make Spark put more windows into a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 768 s, shuffle 3.50 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 151 MB; at 6 GB of input CPU 2976 -> 2672 s, shuffle 21.33 -> 11.85 GB, spill 6.02 -> 4.49 GB, read 6.11 -> 6.22 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 724 -> 745 s, shuffle 2.99 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 143 MB.

@@ -104,12 +104,17 @@ def finish_summaries(
     return summaries.selectExpr(*_finished(str(duration_seconds(duration)), levels))
 
 
-def summary_schema(levels: int = LEVELS) -> str:
-    """The columns of a summary, as DDL."""
-    parts = [
-        f"{stat}_{name} {'bigint' if stat == 'count' else 'double'}"
-        for stat, name in _summary_parts(levels)
-    ]
+def summary_schema(levels: int = LEVELS, by_statistic: bool = False) -> str:
+    """The columns of a summary, as DDL.
+
+    ``by_statistic`` lists all counts, then all sums, minima and maxima. Shuffled rows compress far
+    better that way: the counts differ only by nulls, and in a quiet window the other three are
+    one run of values, repeated.
+    """
+    pairs = _summary_parts(levels)
+    if by_statistic:
+        pairs.sort(key=lambda pair: ("count", "sum", "min", "max").index(pair[0]))
+    parts = [f"{stat}_{name} {'bigint' if stat == 'count' else 'double'}" for stat, name in pairs]
     return ", ".join(["link_id bigint", "window_start bigint", "traversal_count bigint", *parts])
 
 

@@ -42,12 +42,16 @@ class LiveWindowStats(LiveTable):
         inputs = ["link_id", "leave_time", LABEL, *traffic_columns(levels)]
         super().__init__(spark, folder, traversal_schema(levels), inputs)
         self._seconds, self._levels = duration_seconds(duration), levels
-        self._summaries = self._table(
+        open_summaries = partial(
+            self._table,
             "summaries",
-            windows.summary_schema(levels),
-            hour_number("window_start") if by_hour else None,
-            partial(windows.combine_summaries, levels=levels),
+            partition=hour_number("window_start") if by_hour else None,
+            combine=partial(windows.combine_summaries, levels=levels),
         )
+        self._summaries = open_summaries(windows.summary_schema(levels))
+        # Only a read sets its number of tasks. Spark sizes those of a batch by compressed bytes, so
+        # there the more compact order would put more windows into the memory of each.
+        self._by_statistic = open_summaries(windows.summary_schema(levels, by_statistic=True))
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         """Update the windows that the traversals reach, and insert the new ones."""
@@ -56,7 +60,7 @@ class LiveWindowStats(LiveTable):
 
     def read(self) -> DataFrame:
         """The statistics of all traversals so far."""
-        return self._finished(self._summaries.read(spread_by=WINDOW_KEY))
+        return self._finished(self._by_statistic.read(spread_by=WINDOW_KEY))
 
     def _finished(self, summaries: DataFrame) -> DataFrame:
         return windows.finish_summaries(summaries, self._seconds, self._levels).drop("window_end")

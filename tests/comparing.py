@@ -1,6 +1,7 @@
 """Comparing results regardless of row order and of floating-point noise."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -68,6 +69,12 @@ def plan_of(rows: DataFrame) -> str:
     return helper.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(plan: str) -> list[list[str]]:
+    """For each shuffle of a ``plan_of``, the names of the columns that it moves, in their order."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind).split("[")[0]

@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from linktime.streaming.trips import LiveTrips
 from linktime.streaming.windows import LiveCongestionAlerts, LiveWindowScores, LiveWindowStats
 from tests import building
 from tests.building import crossing
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of, shuffled_columns
 
 
 @pytest.fixture
@@ -74,6 +75,44 @@ def test_a_delivery_applied_twice_counts_once(spark, tmp_path):
     assert LiveWindowStats(spark, tmp_path, levels=0).read().first().traversal_count == 2
 
 
+def shuffled_statistics(stats):
+    """The runs of like statistics in the one shuffle of a read, after the key and its row count."""
+    (columns,) = shuffled_columns(plan_of(stats))
+    return [stat for stat, _ in groupby(name.partition("_")[0] for name in columns[3:])]
+
+
+def test_stored_summaries_are_shuffled_with_like_statistics_together(spark, tmp_path):
+    table = LiveWindowStats(spark, tmp_path, levels=1)
+    table.apply(building.traversals(spark, [crossing(1, 0, 10)], levels=1), Delivery("monday"))
+    assert shuffled_statistics(table.read()) == ["count", "sum", "min", "max"]
+
+
+ODD_BATCHES = [
+    [crossing(1, 0, 10, vehicles_on_road=None), crossing(2, 0, 10, vehicles_on_road=None)],
+    [],
+    [*[crossing(1, 0, 40, vehicles_on_road=3)] * 2, crossing(3, 0, 10), crossing(None, 0, 10)],
+    [
+        crossing(3, 0, 10, vehicles_on_road=math.nan, travel_time=None),
+        crossing(None, 0, 30),
+        *({"leave_time": time} for time in (None, math.nan, math.inf)),
+    ],
+]
+ODD_BATCH_STATS = [
+    (1, 0, 3, 30.0, 3.0, 3.0, 3.0, 3.0, 6.0),
+    (2, 0, 1, 10.0, *[None] * 5),
+    (3, 0, 2, 10.0, 1.0, *[math.nan] * 4),
+    (None, 0, 2, 20.0, 1.0, 1.0, 1.0, 1.0, 2.0),
+]
+
+
+def test_deliveries_with_nulls_repeats_or_no_rows_add_up(spark, tmp_path):
+    table = LiveWindowStats(spark, tmp_path, levels=0)
+    assert table.read().collect() == []
+    for number, rows in enumerate(ODD_BATCHES):
+        table.apply(building.traversals(spark, rows), Delivery("feed", number))
+    assert_same_rows(table.read(), ODD_BATCH_STATS)
+
+
 def test_a_late_row_counts_but_does_not_replace_a_newer_state(feed):
     feed(LiveLinkState, [crossing(1, 500, 520)])
     links = feed(LiveLinkState, [crossing(1, 0, 10), crossing(2, 0, 5)], stop_after="links").read()
