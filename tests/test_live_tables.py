@@ -113,6 +113,16 @@ def test_deliveries_with_nulls_repeats_or_no_rows_add_up(spark, tmp_path):
     assert_same_rows(table.read(), ODD_BATCH_STATS)
 
 
+def test_a_resumed_stream_of_odd_rows_is_added_up_with_like_statistics_together(feed):
+    def table(spark, folder):
+        return LiveWindowStats(spark, folder, levels=0)
+
+    for rows in ODD_BATCHES:
+        stats = feed(table, rows).read()
+    assert shuffled_statistics(stats) == ["count", "sum", "min", "max"]
+    assert_same_rows(stats, ODD_BATCH_STATS)
+
+
 def test_a_late_row_counts_but_does_not_replace_a_newer_state(feed):
     feed(LiveLinkState, [crossing(1, 500, 520)])
     links = feed(LiveLinkState, [crossing(1, 0, 10), crossing(2, 0, 5)], stop_after="links").read()
