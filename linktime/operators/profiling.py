Pair traffic with later windows without a self-join

Symptom: traffic_lead_correlation shuffled 180 MB for 0.08 GB of input.
Evidence: Every window was copied seven times, once per lead, and joined back to the windows. That join read 136 MB and 7.0 million rows.
Fix: Look ahead within each link's ordered windows, in a shuffle that the join with the link metadata shares. The windows are now needed once, so only the small result is stored. Traversals are still averaged first, which keeps busy links small.
Effect: at 1 GB of input CPU 496 -> 370 s, shuffle 1.92 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 1864 -> 1239 s, shuffle 11.50 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.36 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 439 -> 403 MB; with hot keys, at 1 GB of input CPU 482 -> 348 s, shuffle 1.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktime.columns import ALL_FEATURES, LABEL, LEVELS, FeatureSet, traffic_columns
@@ -91,28 +91,26 @@ def traffic_lead_correlation(
     """
     names = traffic_columns(levels)
     means = [F.avg(F.when(is_finite(name), F.col(name))).alias(name) for name in names]
-    windows = materialize(
+    windows = (
         timed(traversals)
         .groupBy("link_id", window_number("leave_time", duration).alias("window"))
         .agg(F.avg(LABEL).alias(LABEL), *means)
-        .join(free_flow_times(metadata), "link_id")
-        .select("link_id", "window", slowdown(), *names),
-        "window-slowdowns",
     )
-    leads = F.explode(F.sequence(F.lit(0), F.lit(max_lead))).alias("lead_windows")
-    outcomes = windows.select("link_id", "window", "slowdown", leads).withColumn(
-        "window", F.try_subtract("window", "lead_windows")
-    )
-    found = (
-        windows.drop("slowdown")
-        .join(outcomes.hint("merge"), ["link_id", "window"])
+    # Both windows of a pair count once for every row that the metadata has for their link.
+    free_flow = free_flow_times(metadata)
+    links = free_flow.join(free_flow.select("link_id").hint("shuffle_hash"), "link_id")
+    found = materialize(
+        _with_later_travel_times(windows, max_lead)
+        .join(links.hint("shuffle_hash"), "link_id")
+        .select("lead_windows", slowdown(), *names)
         .unpivot(["lead_windows", "slowdown"], names, "traffic_column", "traffic")
         .where(F.col("traffic").isNotNull())
         .groupBy("traffic_column", "lead_windows")
         .agg(
             F.count("*").alias("pair_count"),
             correlation("traffic", "slowdown").alias("correlation"),
-        )
+        ),
+        "lead-correlations",
     )
     wanted = small_table(
         traversals.sparkSession,
@@ -120,3 +118,25 @@ def traffic_lead_correlation(
         "traffic_column string, lead_windows int",
     )
     return wanted.join(found, ["traffic_column", "lead_windows"], "left").na.fill(0, "pair_count")
+
+
+def _with_later_travel_times(windows: DataFrame, max_lead: int) -> DataFrame:
+    """Each window's traffic beside its link's travel time 0 to ``max_lead`` windows later.
+
+    Those windows are among the link's next ``max_lead`` rows, so the pairs form after one shuffle
+    by link. However busy a link is, it has just one row per window by then.
+    """
+    in_time = Window.partitionBy("link_id").orderBy("window")
+    ahead = [
+        F.struct(
+            F.try_subtract(F.lead("window", step).over(in_time), "window").alias("lead_windows"),
+            F.lead(LABEL, step).over(in_time).alias(LABEL),
+        )
+        for step in range(max_lead + 1)
+    ]
+    return (
+        windows.withColumn("ahead", F.array(*ahead))
+        .select(*windows.drop(LABEL).columns, F.inline("ahead"))
+        .where(F.col("lead_windows") <= max_lead)
+        .withColumn("lead_windows", F.col("lead_windows").cast("int"))
+    )

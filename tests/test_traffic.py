@@ -1,12 +1,15 @@
+import math
+from statistics import correlation
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linktime.operators import congestion, skew, trips
+from linktime.operators import congestion, profiling, skew, trips
 from linktime.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS
 from tests import building
 from tests.building import crossing
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, shuffled_columns
 
 
 def test_a_quiet_or_a_free_window_ends_a_jam(spark):
@@ -50,6 +53,50 @@ def test_a_trip_ends_only_after_all_its_crossings_and_more_than_the_gap(spark):
     )
 
 
+class TestLeadCorrelation:
+    @pytest.fixture
+    def correlate(self, spark):
+        """Takes rows of link, leave time, traffic and travel time, and looks two windows ahead."""
+
+        def run(rows, links):
+            names = ("link_id", "leave_time", "vehicles_on_road", "travel_time")
+            rows = building.traversals(spark, [dict(zip(names, row, strict=True)) for row in rows])
+            found = profiling.traffic_lead_correlation(rows, links, levels=0, max_lead=2)
+            return found.drop("traffic_column")
+
+        return run
+
+    def test_pairs_are_summed_without_being_shuffled(self, spark, correlate, written_plans):
+        found = correlate([(1, 0, 1, 10), (1, 100, 2, 20)], building.metadata(spark, {1: {}}))
+        plans = "\n".join([*written_plans, plan_of(found)])
+        assert "SortMergeJoin" not in plans
+        assert not any("slowdown" in columns for columns in shuffled_columns(plans))
+
+    def test_leads_count_windows_and_not_rows(self, spark, correlate):
+        rows = [(1, 0, 1, 10), (1, 200, 5, 40), (1, 300, None, 20), (1, 400, 2, 30), (2, 100, 3, 5)]
+        assert_same_rows(
+            correlate(rows, building.metadata(spark, {1: {}, 2: {"length": 10.0}})),
+            [(0, 4, correlation([1, 5, 2, 3], [1, 4, 3, 5])), (1, 1, None), (2, 2, -1.0)],
+        )
+
+    def test_odd_rows_make_no_false_pairs(self, spark, correlate):
+        wild = [(1, -1e300, 1, 10), (1, 1e300, 2, 20), (1, 1e300, 2, 20), (1, 1e300, math.nan, 20)]
+        unusable = [(None, 0, 1, 10), (1, None, 1, 10), (1, 0, 1, math.inf), (2, 0, 1, 10)]
+        links = building.metadata(spark, {1: {}, 2: {"free_speed": 0.0}, None: {}})
+        assert_same_rows(
+            correlate(wild + unusable, links), [(0, 2, 1.0), (1, 0, None), (2, 0, None)]
+        )
+        assert_same_rows(correlate([], links), [(lead, 0, None) for lead in range(3)])
+
+    def test_a_link_that_is_listed_twice_doubles_both_ends_of_a_pair(self, spark, correlate):
+        shorter = building.metadata(spark, {1: {"length": 50.0}})
+        links = building.metadata(spark, {1: {}}).union(shorter)
+        assert_same_rows(
+            correlate([(1, 0, 1, 10), (1, 100, 2, 30)], links),
+            [(0, 8, correlation([1, 1, 2, 2], [1, 2, 3, 6])), (1, 4, None), (2, 0, None)],
+        )
+
+
 class TestBusyKeys:
     @pytest.fixture
     def rows(self, spark, configure):
